@@ -8,6 +8,7 @@ with the run's single ``as_of`` time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,13 +68,14 @@ def silver_products(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFram
     )
 
 
-def silver_sales(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_sales(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF, keep: Sequence[str] = ()) -> DataFrame:
     """Parsed dates and repaired amount and price; no line is dropped.
 
     Both repairs read the raw values in one projection, never each other's result.
+    ``keep`` names extra input columns (such as lineage) passed through in front.
     """
     return raw.select(
-        "sls_ord_num", "sls_prd_key",
+        *keep, "sls_ord_num", "sls_prd_key",
         F.col("sls_cust_id").cast("long").alias("sls_cust_id"),
         parse_int_date("sls_order_dt").alias("sls_order_dt"),
         parse_int_date("sls_ship_dt").alias("sls_ship_dt"),
