@@ -28,9 +28,11 @@ def assign_dense_key(df: DataFrame, key: str, order: Sequence[Column],
     are still tied are exact duplicates, so their relative order does not matter.
     """
     spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(num_partitions, *order)
+    # Without a fixed count, adaptive execution sizes the range partitions from the data;
+    # coalesced partitions keep their order, so partition ids still follow the key order.
+    ranged = (df.repartitionByRange(*order) if num_partitions is None
+              else df.repartitionByRange(num_partitions, *order))
+    staged = (ranged
               .sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()

@@ -12,7 +12,7 @@ import time
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.plans.checks import gold_quality_report, silver_quality_report
@@ -48,20 +48,28 @@ def new_run_id() -> str:
 # ---------------------------------------------------------------- bronze
 
 
-def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str) -> dict:
+def landing_file_counts(lines: DataFrame) -> dict[str, int]:
+    """Number of landing files of each source table, from one pass over the file names."""
+    names = [r["file"] for r in lines.select("file").distinct().collect()]
+    return {t: sum(1 for n in names if n.startswith(p)) for t, p in LANDING_PREFIX.items()}
+
+
+def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str,
+                 done: dict | None = None, files: dict[str, int] | None = None) -> dict:
     """Parse one table's landing lines, stage accepted and rejected lines, commit on success.
 
     Lines are parsed once and written once, split by outcome into two folders:
     accepted rows become the bronze table, rejected lines its quarantine.  The
     bronze table switches only when no file has more than
-    :data:`MAX_REJECTS_PER_FILE` rejected lines.
+    :data:`MAX_REJECTS_PER_FILE` rejected lines.  ``done`` and ``files`` let a
+    caller loading several tables read the commit log and file names once.
     """
     start = time.perf_counter()
-    done = wh.committed("bronze", table, run_id)
-    files = lines.where(F.col("file").startswith(LANDING_PREFIX[table])).select("file").distinct().count()
-    if done is not None:
-        rejected = wh.committed("quarantine", table, run_id)
-        return dict(table_name=table, files=files, rows_loaded=done.row_count,
+    done = wh.run_versions(run_id) if done is None else done
+    files = landing_file_counts(lines) if files is None else files
+    if ("bronze", table) in done:
+        rejected = done.get(("quarantine", table))
+        return dict(table_name=table, files=files[table], rows_loaded=done[("bronze", table)].row_count,
                     rows_rejected=rejected.row_count if rejected else 0, status="loaded",
                     seconds=time.perf_counter() - start)
     cols = [f.name for f in BRONZE[table].fields]
@@ -71,9 +79,11 @@ def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: s
     stage = wh.write("bronze_stage", table, run_id, parsed, partition_by=["rejected"])
     # Partition discovery reads the flag back as text.
     staged = spark.read.parquet(stage).withColumn("rejected", F.col("rejected").cast("boolean"))
-    counts = {r["rejected"]: r["n"] for r in staged.groupBy("rejected").agg(F.count(F.lit(1)).alias("n")).collect()}
-    worst = staged.where(F.col("rejected")).groupBy("file").count().agg(F.max("count")).first()[0] or 0
-    loaded, rejected = counts.get(False, 0), counts.get(True, 0)
+    # One small row per landing file and outcome.
+    per_file = staged.groupBy("file", "rejected").agg(F.count(F.lit(1)).alias("n")).collect()
+    loaded = sum(r["n"] for r in per_file if not r["rejected"])
+    rejected = sum(r["n"] for r in per_file if r["rejected"])
+    worst = max([r["n"] for r in per_file if r["rejected"]], default=0)
     ok = worst <= MAX_REJECTS_PER_FILE
 
     def part(flag: bool, n: int, columns: list[str]) -> str:
@@ -86,7 +96,7 @@ def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: s
         wh.commit([Version("bronze", table, run_id, part(False, loaded, ["file", "line_no", *cols]), loaded),
                    Version("quarantine", table, run_id,
                            part(True, rejected, ["file", "line_no", "line", "reason"]), rejected)])
-    return dict(table_name=table, files=files, rows_loaded=loaded, rows_rejected=rejected,
+    return dict(table_name=table, files=files[table], rows_loaded=loaded, rows_rejected=rejected,
                 status="loaded" if ok else "failed", seconds=time.perf_counter() - start)
 
 
@@ -106,8 +116,9 @@ def load_bronze(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: st
     says 'failed', the report is written, and :class:`LoadError` is raised.
     """
     rows = []
+    done, files = wh.run_versions(run_id), landing_file_counts(lines)
     for table in SOURCE_TABLES:
-        row = ingest_table(spark, lines, wh, run_id, table)
+        row = ingest_table(spark, lines, wh, run_id, table, done, files)
         rows.append(row)
         if row["status"] == "failed":
             report = _write_report(spark, wh, "load_bronze", run_id, rows, BRONZE_REPORT)
@@ -131,16 +142,15 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], wh: Warehouse
                 as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rebuild the six silver tables with one ``as_of``, stopping at the first failure."""
     rows, total = [], time.perf_counter()
+    done = wh.run_versions(run_id)
     for table in SOURCE_TABLES:
         start = time.perf_counter()
-        done = wh.committed("silver", table, run_id)
-        if done is not None:
-            rows.append(dict(table_name=table, rows_written=done.row_count, status="loaded",
+        if ("silver", table) in done:
+            rows.append(dict(table_name=table, rows_written=done[("silver", table)].row_count, status="loaded",
                              seconds=time.perf_counter() - start))
             continue
         try:
-            path = wh.write("silver", table, run_id, BUILDERS[table](bronze[table], as_of))
-            n = spark.read.parquet(path).count()
+            path, n = write_counted(wh, "silver", table, run_id, BUILDERS[table](bronze[table], as_of))
             wh.commit([Version("silver", table, run_id, path, n)])
             rows.append(dict(table_name=table, rows_written=n, status="loaded",
                              seconds=time.perf_counter() - start))
@@ -153,6 +163,13 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], wh: Warehouse
     return _write_report(spark, wh, "load_silver", run_id, rows, SILVER_REPORT)
 
 
+def write_counted(wh: Warehouse, layer: str, table: str, run_id: str, df: DataFrame) -> tuple[str, int]:
+    """Write a new version and count its rows during the same job."""
+    seen = Observation(f"{layer}_{table}_{uuid.uuid4().hex[:6]}")
+    path = wh.write(layer, table, run_id, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return path, int(seen.get["rows"])
+
+
 def read_silver(wh: Warehouse) -> dict[str, DataFrame]:
     return {t: wh.read("silver", t).select(*SILVER_COLUMNS[t]) for t in SOURCE_TABLES}
 
@@ -162,14 +179,14 @@ def read_silver(wh: Warehouse) -> dict[str, DataFrame]:
 
 def load_gold(spark: SparkSession, silver: dict[str, DataFrame], wh: Warehouse, run_id: str) -> dict[str, int]:
     """Build and write the star schema; its three objects are committed together."""
-    versions = [wh.committed("gold", name, run_id) for name in GOLD_COLUMNS]
-    if all(v is not None for v in versions):
-        return {v.table_name: v.row_count for v in versions}
+    done = wh.run_versions(run_id)
+    if all(("gold", name) in done for name in GOLD_COLUMNS):
+        return {name: done[("gold", name)].row_count for name in GOLD_COLUMNS}
     gold = build_gold(silver)
     new = []
     for name, df in gold.objects().items():
-        path = wh.write("gold", name, run_id, df)
-        new.append(Version("gold", name, run_id, path, spark.read.parquet(path).count()))
+        path, n = write_counted(wh, "gold", name, run_id, df)
+        new.append(Version("gold", name, run_id, path, n))
     wh.commit(new)
     return {v.table_name: v.row_count for v in new}
 
@@ -191,11 +208,14 @@ def warehouse_refresh(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_
                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Landing lines to bronze, silver and gold; rerunning ``run_id`` resumes where it stopped."""
     load_bronze(spark, lines, wh, run_id)
-    bronze = {t: read_bronze(wh, t) for t in SOURCE_TABLES}
+    done = wh.run_versions(run_id)
+    bronze = {t: spark.read.parquet(done[("bronze", t)].path).select(*[f.name for f in BRONZE[t].fields])
+              for t in SOURCE_TABLES}
     load_silver(spark, bronze, wh, run_id, as_of)
     gold_counts = load_gold(spark, read_silver(wh), wh, run_id)
-    rows = [("bronze", t, wh.committed("bronze", t, run_id).row_count) for t in SOURCE_TABLES]
-    rows += [("silver", t, wh.committed("silver", t, run_id).row_count) for t in SOURCE_TABLES]
+    done = wh.run_versions(run_id)
+    rows = [("bronze", t, done[("bronze", t)].row_count) for t in SOURCE_TABLES]
+    rows += [("silver", t, done[("silver", t)].row_count) for t in SOURCE_TABLES]
     rows += [("gold", n, gold_counts[n]) for n in GOLD_COLUMNS]
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 

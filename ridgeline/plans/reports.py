@@ -218,12 +218,18 @@ def _with_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 
 def sales_rollup_year_country_category(gold: Gold) -> DataFrame:
-    """Revenue by year, country and category with subtotals and a grand total."""
-    enriched = _with_category(_with_country(gold.fact_sales, gold.dim_customers), gold.dim_products)
-    rolled = enriched.rollup(F.year("order_date").alias("order_year"), "country", "category").agg(
+    """Revenue by year, country and category with subtotals and a grand total.
+
+    The fact is first reduced to one row per (year, customer, product), so the
+    dimension lookups and the rollup see far fewer rows than the fact holds.
+    """
+    reduced = gold.fact_sales.groupBy(F.year("order_date").alias("order_year"), "customer_key", "product_key").agg(
+        F.sum("sales_amount").alias("_sales"), F.count(F.lit(1)).alias("_lines"))
+    enriched = _with_category(_with_country(reduced, gold.dim_customers), gold.dim_products)
+    rolled = enriched.rollup("order_year", "country", "category").agg(
         F.grouping_id().alias("_gid"),
-        _sum_long("sales_amount").alias("total_sales"),
-        F.count(F.lit(1)).cast("long").alias("line_count"))
+        F.sum("_sales").cast("long").alias("total_sales"),
+        F.sum("_lines").cast("long").alias("line_count"))
     level = (F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1)
              .when(F.col("_gid") == 3, 2).otherwise(3))
     return rolled.select(level.cast("int").alias("grouping_level"), "order_year", "country",
@@ -274,9 +280,14 @@ def running_total_monthly_sales(fact: DataFrame) -> DataFrame:
 
 
 def sales_by_country(gold: Gold) -> DataFrame:
-    """Revenue, orders and customers per customer country."""
-    return _with_country(gold.fact_sales, gold.dim_customers).groupBy("country").agg(
-        _sum_long("sales_amount").alias("total_sales"),
+    """Revenue, orders and customers per customer country.
+
+    The fact is first reduced to one row per (customer, order) before the
+    customer lookup, so the join moves orders rather than order lines.
+    """
+    reduced = gold.fact_sales.groupBy("customer_key", "order_number").agg(F.sum("sales_amount").alias("_sales"))
+    return _with_country(reduced, gold.dim_customers).groupBy("country").agg(
+        F.sum("_sales").cast("long").alias("total_sales"),
         F.countDistinct("order_number").cast("long").alias("order_count"),
         F.countDistinct("customer_key").cast("long").alias("customer_count"))
 

@@ -36,10 +36,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` (a file or folder) can be listed."""
+    """True when ``path`` (a file, folder or glob) matches something.
+
+    Resolving a text source only lists the path on the driver; no job runs.
+    """
     from pyspark.errors import AnalysisException
     try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+        spark.read.format("text").load(path)
         return True
     except AnalysisException:
         return False

@@ -16,7 +16,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeline.sources.scratch import path_exists
 
 COMMIT_SCHEMA = ("layer string, table_name string, run_id string, path string, "
                  "row_count bigint, committed_at timestamp_ntz")
@@ -62,9 +61,19 @@ class Warehouse:
     # ------------------------------------------------------------ reading
 
     def log(self) -> DataFrame:
-        if not path_exists(self.spark, self.log_path):
+        """Every commit so far (empty before the first one)."""
+        from pyspark.errors import AnalysisException
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+        except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+
+    def run_versions(self, run_id: str) -> dict[tuple[str, str], Version]:
+        """Newest committed version of each (layer, table) written by ``run_id``, in one read."""
+        rows = (self.log().where(F.col("run_id") == run_id)
+                .orderBy("committed_at", "path").collect())
+        return {(r["layer"], r["table_name"]): Version(r["layer"], r["table_name"], r["run_id"], r["path"],
+                                                       r["row_count"]) for r in rows}
 
     def committed(self, layer: str, table_name: str, run_id: str | None = None) -> Version | None:
         """The newest committed version of a table (optionally of one run)."""
