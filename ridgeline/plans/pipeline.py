@@ -331,6 +331,13 @@ def csv_rejected_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("quarantine", "landing_lines")
 
 
+def load_bronze_from_files(spark: SparkSession, landing_dir: str, wh: Warehouse, run_id: str) -> DataFrame:
+    """Full bronze reload from a landing folder of CSV files (``source_crm/...``, ``source_erp/...``)."""
+    from ridgeline.sources.text_files import read_numbered_lines
+    lines = read_numbered_lines(spark, f"{landing_dir.rstrip('/')}/*/*", base=landing_dir)
+    return load_bronze(spark, lines, wh, run_id)
+
+
 def load_bronze_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full bronze reload from the landing lines; returns the load report."""
     return load_bronze(spark, read_table(spark, source_dir, "landing_lines"), _fresh_warehouse(spark), new_run_id())

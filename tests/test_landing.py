@@ -88,3 +88,29 @@ def test_too_many_rejects_fail_the_load(spark):
     report = {r.table_name: r for r in err.value.report.collect()}
     assert report["crm_cust_info"].status == "failed" and report["crm_cust_info"].rows_rejected == 11
     assert wh.committed("bronze", "crm_cust_info") is None
+
+
+def test_text_files_round_trip(spark, small_dir, scratch_dir):
+    import os
+
+    from ridgeline.sources.text_files import read_numbered_lines
+
+    lines = read_table(spark, small_dir, "landing_lines")
+    root = os.path.join(scratch_dir, "landing-files")
+    files = {}
+    for r in lines.collect():
+        files.setdefault(r.file, []).append((r.line_no, r.line))
+    for name, rows in files.items():
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "w", newline="") as handle:
+            handle.write("\n".join(line for _, line in sorted(rows)) + "\n")
+    small_splits = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = read_numbered_lines(spark, f"{root}/*/*", base=root).cache()
+        assert got.exceptAll(lines).count() == 0 and lines.exceptAll(got).count() == 0
+        wh = Warehouse(spark, fresh_folder(spark, "test-wh"))
+        report = {r.table_name: r.rows_loaded for r in pipeline.load_bronze_from_files(spark, root, wh, "f").collect()}
+        assert report["crm_sales_details"] == landing.accepted_rows(lines, "crm_sales_details").count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", small_splits)
