@@ -170,6 +170,11 @@ def write_counted(wh: Warehouse, layer: str, table: str, run_id: str, df: DataFr
     return path, int(seen.get["rows"])
 
 
+def read_bronze_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """The current bronze version of every source table."""
+    return {t: read_bronze(wh, t) for t in SOURCE_TABLES}
+
+
 def read_silver(wh: Warehouse) -> dict[str, DataFrame]:
     return {t: wh.read("silver", t).select(*SILVER_COLUMNS[t]) for t in SOURCE_TABLES}
 
