@@ -3,16 +3,17 @@
 ``row_number()`` over an unpartitioned window moves every row into one task.
 Instead the rows are range-partitioned on the order columns, sorted within each
 partition and written once as a Parquet table in the session's checkpoint
-folder, so that the partitioning is fixed and later reads prune columns.  Per-partition row counts (one small row per partition) are turned
-into offsets and broadcast; each row's key is its partition's offset plus its
-position inside the partition.
+folder, so that the partitioning is fixed and later reads prune columns.
+Per-partition row counts (one small row per partition, gathered the way
+``zipWithIndex`` gathers them) become offsets that are broadcast; each row's key
+is its partition's offset plus its position inside the partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.sources.scratch import fresh_folder
@@ -40,10 +41,14 @@ def assign_dense_key(df: DataFrame, key: str, order: Sequence[Column],
     path = fresh_folder(spark, f"keys-{key}")
     staged.write.parquet(path)
     staged = spark.read.parquet(path)
-    counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition, so the global window and the broadcast stay tiny.
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    keyed = staged.join(F.broadcast(offsets), "_part")
+    # One small row per partition: its row count, turned into a running offset.
+    counts = sorted((r["_part"], r["_rows"]) for r in
+                    staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).collect())
+    offsets, total = [], 0
+    for part, rows in counts:
+        offsets.append((part, total))
+        total += rows
+    offset_table = spark.createDataFrame(offsets, "_part int, _offset long")
+    keyed = staged.join(F.broadcast(offset_table), "_part")
     return keyed.select((F.col("_offset") + F.col("_pos") + 1).cast("long").alias(key),
                         *[c for c in df.columns])
