@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from ridgeline.functions.text import col_of
 
 
-def parse_int_date(c: Column | str) -> Column:
+def parse_int_date(c: Column | str, strict: bool = False) -> Column:
     """A ``yyyyMMdd`` integer as a date.
 
-    NULL for NULL or 0, for values whose decimal text (sign included) is not
-    eight characters long, and for impossible calendar dates.
+    NULL for NULL or 0 and for values whose decimal text (sign included) is not
+    eight characters long.  An eight-character value that is no calendar date
+    is NULL too, or, with ``strict``, fails the query.
     """
     c = col_of(c)
     text = c.cast("string")
-    return F.when((c != 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd"))
+    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
+    return F.when((c != 0) & (F.length(text) == 8), parsed)
 
 
 def as_date_literal(value: date | datetime | str) -> Column:

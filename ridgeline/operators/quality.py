@@ -37,14 +37,18 @@ def untrimmed_values(df: DataFrame, table_name: str, columns: Sequence[str]) ->
 
 
 def value_mapping(df: DataFrame, table_name: str, column: str,
-                  clean: Callable[[Column], Column]) -> DataFrame:
+                  clean: Callable[[Column], Column], allowed: Sequence[str] | None = None) -> DataFrame:
     """Each distinct raw value (NULL included) beside its cleansed value and row count.
 
     Rows are counted first; the cleansing rule then runs once per distinct value.
+    With ``allowed``, an ``in_domain`` column says whether the cleansed value is one of them.
     """
     counts = df.groupBy(F.col(column).alias("raw_value")).agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
-                         "raw_value", clean(F.col("raw_value")).alias("clean_value"), "row_count")
+    out = counts.select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
+                        "raw_value", clean(F.col("raw_value")).alias("clean_value"), "row_count")
+    if allowed is not None:
+        out = out.withColumn("in_domain", F.coalesce(F.col("clean_value").isin(*allowed), F.lit(False)))
+    return out
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:

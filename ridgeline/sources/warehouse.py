@@ -52,6 +52,12 @@ class Warehouse:
         writer.parquet(path)
         return path
 
+    def create_empty(self, layer: str, table_name: str, run_id: str, schema) -> str:
+        """Replace a table with an empty one of ``schema`` (drop and recreate)."""
+        path = self.write(layer, table_name, run_id, self.spark.createDataFrame([], schema))
+        self.commit([Version(layer, table_name, run_id, path, 0)])
+        return path
+
     def commit(self, versions: list[Version]) -> None:
         """Switch every table in ``versions`` to its new folder in one log append."""
         now = datetime.now()

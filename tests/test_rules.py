@@ -147,3 +147,25 @@ def test_gold_fanout_and_misses(spark):
     fact = g.fact_sales.collect()
     assert len(fact) == 1 and fact[0].product_key is None and fact[0].customer_key == 3
     assert [r.missing for r in checks.fact_orphan_keys(g).collect()] == ["product"]
+
+
+def test_strict_compact_dates_fail_on_impossible_dates(spark):
+    df = spark.createDataFrame([(20111303,)], "d int")
+    with pytest.raises(Exception):
+        df.select(parse_int_date("d", strict=True)).collect()
+    assert df.select(parse_int_date("d")).first()[0] is None
+
+
+def test_profile_flags_values_outside_the_domain(spark):
+    from ridgeline.operators.quality import value_mapping
+    df = spark.createDataFrame([("M",), ("X",), (None,)], "v string")
+    out = {r.raw_value: r.in_domain for r in value_mapping(df, "t", "v", decode_marital_status,
+                                                           allowed=["Married", "Single"]).collect()}
+    assert out == {"M": True, "X": False, None: False}
+
+
+def test_conform_orders_and_casts(spark):
+    from ridgeline.sources.tables import conform
+    df = spark.createDataFrame([("x", 5)], "cid string, extra int")
+    out = conform(df, BRONZE["erp_cust_az12"])
+    assert out.columns == ["cid", "bdate", "gen"] and out.first() == ("x", None, None)
