@@ -26,14 +26,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def next_start_minus_one(df: DataFrame, partition: Column, start: str,
-                         tie_breakers: Sequence[str] = ()) -> Column:
+def next_start_minus_one(partition: Column, start: str, tie_breakers: Sequence[str] = ()) -> Column:
     """Validity end: the next version's start date minus one day, NULL for the last.
 
     Versions are ordered by ``start`` ascending with NULL first.  Returns the
-    expression; the caller adds it to a projection over ``df``.
+    expression; the caller adds it to a projection.
     """
-    del df
     w = Window.partitionBy(partition).orderBy(
         F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_breakers])
     return F.date_sub(F.lead(F.col(start)).over(w).cast("date"), 1)

@@ -53,7 +53,7 @@ def silver_products(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFram
     trailing spaces), so a product number listed under two category codes has
     two histories.  The source's own end date is replaced.
     """
-    end = next_start_minus_one(raw, match_key("prd_key"), "prd_start_dt",
+    end = next_start_minus_one(match_key("prd_key"), "prd_start_dt",
                                tie_breakers=["prd_id", "prd_nm", "prd_cost"])
     return raw.select(
         F.col("prd_id").cast("long").alias("prd_id"),
