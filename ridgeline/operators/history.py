@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.operators.joins import has_at_most, sized_broadcast
+from ridgeline.sources.scratch import fresh_folder
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
                    tie_breakers: Sequence[str] = ()) -> DataFrame:
@@ -41,3 +44,49 @@ def previous_value(value: str, partition: Sequence[Column | str], order: Sequenc
     """The ``value`` of the row before in ``order`` within ``partition``."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return F.lag(F.col(value)).over(w)
+
+
+# Inputs up to this many rows are chained with a plain window: even if they all
+# share one key, a single task handles them easily.
+SMALL_INPUT_ROWS = 1_000_000
+
+
+def neighbour_in_key(df: DataFrame, keys: Sequence[Column], order: Sequence[Column], value: Column,
+                     out: str, offset: int = 1, small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+    """Add ``out``: ``value`` of the next (``offset=1``) or previous (``-1``) row of the same key.
+
+    Rows are ordered by ``order`` within each key (``order`` should make that
+    total).  Unlike a window partitioned by key, a key with a large share of the
+    rows is not sent to one task: rows are range-partitioned on (keys, order),
+    so a hot key spans several partitions, and the partitioning is fixed by
+    writing the rows once to the checkpoint folder.  Neighbours are taken within
+    each (key, partition) piece; each piece's boundary row then takes the value
+    from the adjacent piece of its key, looked up in a table with one row per
+    piece.
+    """
+    if offset not in (1, -1):
+        raise ValueError("offset must be 1 or -1")
+    spark = df.sparkSession
+    key_names = [f"_k{i}" for i in range(len(keys))]
+    ord_names = [f"_o{i}" for i in range(len(order))]
+    base = df.select("*", *[k.alias(n) for k, n in zip(keys, key_names)],
+                     *[o.alias(n) for o, n in zip(order, ord_names)], value.alias("_v"))
+    sort = [F.col(n).asc_nulls_first() for n in key_names + ord_names]
+    path = fresh_folder(spark, "neighbours")
+    base.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn(
+        "_part", F.spark_partition_id()).write.parquet(path)
+    staged = spark.read.parquet(path)
+    piece = Window.partitionBy(*key_names, "_part").orderBy(*[F.col(n).asc_nulls_first() for n in ord_names])
+    within = (F.lead if offset == 1 else F.lag)("_v").over(piece)
+    position = F.row_number().over(piece)
+    edge = position == (F.count(F.lit(1)).over(Window.partitionBy(*key_names, "_part")) if offset == 1 else 1)
+    local = staged.select("*", within.alias("_within"), edge.alias("_edge"))
+    # One row per (key, partition) piece: the value at the piece's start and end.
+    ordered = F.struct(*[F.col(n) for n in ord_names], F.col("_v"))
+    pieces = staged.groupBy(*key_names, "_part").agg(F.min(ordered).alias("_lo"), F.max(ordered).alias("_hi"))
+    adjacent = Window.partitionBy(*key_names).orderBy("_part")
+    take = F.lead("_lo").over(adjacent) if offset == 1 else F.lag("_hi").over(adjacent)
+    links = pieces.select(*key_names, "_part", take.getField("_v").alias("_across"))
+    joined = local.join(sized_broadcast(links), [*key_names, "_part"], "left")
+    result = F.when(F.col("_edge"), F.col("_across")).otherwise(F.col("_within"))
+    return joined.select(*df.columns, result.alias(out))

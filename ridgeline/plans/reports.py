@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions import (
     age_band, as_date_literal, month_start, months_between_calendar, whole_years,
 )
+from ridgeline.operators.history import neighbour_in_key
 from ridgeline.operators.joins import sized_broadcast
 from ridgeline.operators.ranking import top_k_with_ties
 from ridgeline.plans.gold import Gold, gold_from_source
@@ -237,13 +238,15 @@ def sales_rollup_year_country_category(gold: Gold) -> DataFrame:
 
 
 def product_cost_history(products: DataFrame) -> DataFrame:
-    """Each product version's cost beside the previous version's cost."""
-    w = Window.partitionBy("cat_id", "prd_key").orderBy(
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first())
-    prev = F.lag("prd_cost").over(w)
-    return products.select("prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_cost",
-                           prev.alias("previous_cost"),
-                           (F.col("prd_cost") - prev).alias("cost_change"))
+    """Each product version's cost beside the previous version's cost.
+
+    Versions of one key are chained without sending a whole key to one task.
+    """
+    chained = neighbour_in_key(products, [F.col("cat_id"), F.col("prd_key")],
+                               [F.col("prd_start_dt"), F.col("prd_id")], F.col("prd_cost"), "previous_cost",
+                               offset=-1)
+    return chained.select("prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_cost", "previous_cost",
+                          (F.col("prd_cost") - F.col("previous_cost")).alias("cost_change"))
 
 
 def sales_kpi_summary(fact: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from ridgeline.functions import (
     parse_int_date, remove_all, repaired_price, repaired_sales, split_category_id,
     split_product_number, strip_prefix, trim_spaces,
 )
-from ridgeline.operators.history import latest_per_key, next_start_minus_one
+from ridgeline.operators.history import latest_per_key, neighbour_in_key
 from ridgeline.schemas import DEFAULT_AS_OF, SOURCE_TABLES
 from ridgeline.sources.tables import read_sources, read_table
 
@@ -53,9 +53,11 @@ def silver_products(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFram
     trailing spaces), so a product number listed under two category codes has
     two histories.  The source's own end date is replaced.
     """
-    end = next_start_minus_one(match_key("prd_key"), "prd_start_dt",
-                               tie_breakers=["prd_id", "prd_nm", "prd_cost"])
-    return raw.select(
+    chained = neighbour_in_key(raw, [match_key("prd_key")],
+                               [F.col(c) for c in ("prd_start_dt", "prd_id", "prd_nm", "prd_cost")],
+                               F.col("prd_start_dt"), "_next_start")
+    end = F.date_sub(F.col("_next_start").cast("date"), 1)
+    return chained.select(
         F.col("prd_id").cast("long").alias("prd_id"),
         split_category_id("prd_key").alias("cat_id"),
         split_product_number("prd_key").alias("prd_key"),

@@ -27,3 +27,20 @@ def test_top_k_keeps_ties(spark):
     assert top4 == {1, 2, 4}
     bottom = {(r.id, r.rank) for r in top_k_with_ties(df, "v", 2, descending=False).collect()}
     assert bottom == {(7, 1), (6, 2)}
+
+
+def test_neighbours_survive_a_hot_key(spark):
+    from ridgeline.operators.history import neighbour_in_key
+    # Made-up rows: one key holds most of them, and one order value repeats.
+    rows = [("hot", i, i * 10) for i in range(300)] + [("cold", i, i) for i in range(5)] + [("hot", 7, 70)]
+    df = spark.createDataFrame(rows, "k string, o int, v int").repartition(4)
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for offset in (1, -1):
+            plain = neighbour_in_key(df, [F.col("k")], [F.col("o")], F.col("v"), "n", offset)
+            split = neighbour_in_key(df, [F.col("k")], [F.col("o")], F.col("v"), "n", offset, small_rows=0)
+            assert sorted(plain.collect()) == sorted(split.collect())
+            assert split.where(F.col("n").isNull()).count() == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
