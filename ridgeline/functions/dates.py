@@ -19,8 +19,19 @@ def parse_int_date(c: Column | str, strict: bool = False) -> Column:
     """
     c = col_of(c)
     text = c.cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when((c != 0) & (F.length(text) == 8), parsed)
+    if strict:
+        return F.when((c != 0) & (F.length(text) == 8), F.to_date(text, "yyyyMMdd"))
+    # Eight characters and a possible date means 10000101..99991231; the parts are
+    # taken arithmetically, which is much cheaper than parsing text.
+    return F.when((c >= 10000101) & (c <= 99991231),
+                  calendar_date(F.floor(c / 10000), F.floor(c / 100) % 100, c % 100))
+
+
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of (year, month, day), or NULL when there is no such day."""
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
+                                    zero, zero, zero).cast("date")
 
 
 def as_date_literal(value: date | datetime | str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridgeline.functions.dates import calendar_date
 from ridgeline.schemas import BRONZE, LANDING_PREFIX, MAX_TEXT
 
 # Whole numbers: optional surrounding spaces and sign, digits only.
@@ -36,7 +37,8 @@ def convert_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     if isinstance(data_type, (T.LongType, T.IntegerType)):
         typed = F.when(value.rlike(_INTEGER), F.trim(value).try_cast(data_type))
     elif isinstance(data_type, T.DateType):
-        typed = F.when(value.rlike(_DATE), F.try_to_date(value, "yyyy-MM-dd"))
+        typed = F.when(value.rlike(_DATE), calendar_date(
+            F.substring(value, 1, 4), F.substring(value, 6, 2), F.substring(value, 9, 2)))
     elif isinstance(data_type, T.TimestampNTZType):
         has_time = F.length(value) > 10
         typed = F.when(value.rlike(_TIMESTAMP), F.try_make_timestamp_ntz(

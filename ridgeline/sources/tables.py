@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridgeline.schemas import BRONZE, SOURCE_TABLES
+from ridgeline.schemas import BRONZE, LANDING, SOURCE_TABLES
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read ``<source_dir>/<name>.parquet``; source tables are cast to the declared schema."""
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-    schema = BRONZE.get(name)
-    if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read ``<source_dir>/<name>.parquet``.
+
+    Source tables and landing lines are read with their declared schema, so no
+    schema is inferred and only the declared columns are read.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    schema = LANDING if name == "landing_lines" else BRONZE.get(name)
+    return spark.read.parquet(path) if schema is None else spark.read.schema(schema).parquet(path)
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
