@@ -35,6 +35,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commit_log"
+        # Appending no rows creates the log folder when it is missing and changes nothing otherwise.
+        spark.createDataFrame([], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     # ------------------------------------------------------------ writing
 
@@ -68,11 +70,7 @@ class Warehouse:
 
     def log(self) -> DataFrame:
         """Every commit so far (empty before the first one)."""
-        from pyspark.errors import AnalysisException
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
 
     def run_versions(self, run_id: str) -> dict[tuple[str, str], Version]:
         """Newest committed version of each (layer, table) written by ``run_id``, in one read."""
