@@ -52,29 +52,30 @@ def convert_field(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     return typed, value.isNull() | typed.isNotNull()
 
 
-def _parse_exprs(schema: T.StructType) -> tuple[list[Column], Column]:
-    """Typed field columns and the rejection reason (NULL when accepted)."""
-    body = strip_final_cr(F.col("line"))
-    parts = F.split(body, ",", -1)
-    typed_cols, ok_all = [], F.lit(True)
-    for i, field in enumerate(schema.fields):
-        typed, ok = convert_field(F.get(parts, i), field.dataType)
-        typed_cols.append(typed.cast(field.dataType).alias(field.name))
-        ok_all = ok_all & ok
-    reason = (F.when(F.size(parts) != len(schema.fields), F.lit(REASON_FIELD_COUNT))
-              .when(~ok_all, F.lit(REASON_CONVERSION)))
-    return typed_cols, reason
-
-
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse ``(file, line_no, line)`` rows against ``schema``.
 
     Returns file, line_no, line, one typed column per schema field and
     ``reason``: NULL for an accepted line, else 'field_count' or 'conversion'.
-    Header lines are the caller's business.
+    Header lines are the caller's business.  The parse runs in three narrow
+    projections (split once, convert each field once, then judge the line), which
+    keeps every generated method small enough for code generation.
     """
-    typed_cols, reason = _parse_exprs(schema)
-    return lines.select("file", "line_no", "line", *typed_cols, reason.alias("reason"))
+    names = [f.name for f in schema.fields]
+    split = lines.select("file", "line_no", "line", F.split(strip_final_cr(F.col("line")), ",", -1).alias("_parts"))
+    typed_cols, raw_cols = [], []
+    for i, field in enumerate(schema.fields):
+        typed, _ = convert_field(F.get(F.col("_parts"), i), field.dataType)
+        typed_cols.append(typed.cast(field.dataType).alias(field.name))
+        raw_cols.append(F.get(F.col("_parts"), i).alias(f"_raw{i}"))
+    converted = split.select("file", "line_no", "line", F.size("_parts").alias("_fields"), *typed_cols, *raw_cols)
+    ok_all = F.lit(True)
+    for i, name in enumerate(names):
+        raw = F.col(f"_raw{i}")
+        ok_all = ok_all & (raw.isNull() | (raw == F.lit("")) | F.col(name).isNotNull())
+    reason = (F.when(F.col("_fields") != len(names), F.lit(REASON_FIELD_COUNT))
+              .when(~ok_all, F.lit(REASON_CONVERSION)))
+    return converted.select("file", "line_no", "line", *names, reason.alias("reason"))
 
 
 def data_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -100,18 +101,15 @@ def rejected_rows(lines: DataFrame, table: str) -> DataFrame:
 
 
 def all_rejected_rows(lines: DataFrame) -> DataFrame:
-    """Rejected data lines of every source table, found in one scan.
+    """Rejected data lines of every source table.
 
-    Each line is judged by the rules of the table its file prefix names; lines
-    of files that belong to no table are left out.
+    One branch per table, each reading only its own files: on a landing folder
+    the branches read disjoint paths, and over a table of lines the file-prefix
+    filter is pushed into the scan.  Lines of files that belong to no table are
+    left out.
     """
-    table_of = None
-    reason = None
-    for table, prefix in LANDING_PREFIX.items():
-        match = F.col("file").startswith(prefix)
-        _, table_reason = _parse_exprs(BRONZE[table])
-        table_of = F.when(match, F.lit(table)) if table_of is None else table_of.when(match, F.lit(table))
-        reason = F.when(match, table_reason) if reason is None else reason.when(match, table_reason)
-    judged = lines.where(F.col("line_no") != 1).select(
-        "file", "line_no", "line", table_of.alias("_table"), reason.alias("reason"))
-    return judged.where(F.col("_table").isNotNull() & F.col("reason").isNotNull()).drop("_table")
+    out = None
+    for table in BRONZE:
+        part = rejected_rows(lines, table)
+        out = part if out is None else out.unionByName(part)
+    return out
