@@ -524,6 +524,19 @@ n AS (SELECT count(*) AS n FROM k)
 SELECT product_number, CAST(lines AS DOUBLE) AS est_lines, lines / n AS est_share FROM c, n WHERE lines >= 0.01 * n
 """
 
+CUSTOMER_HISTORY = """
+WITH v AS (SELECT DISTINCT * FROM crm_cust_info WHERE cst_id IS NOT NULL),
+n AS (SELECT *, lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST,
+        cst_key NULLS FIRST, cst_firstname NULLS FIRST, cst_lastname NULLS FIRST,
+        cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST) AS nxt FROM v)
+SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
+  CASE upper(rtrim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'N/A' END
+    AS cst_marital_status,
+  CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'N/A' END AS cst_gndr,
+  cst_create_date AS valid_from, CAST(nxt - INTERVAL 1 DAY AS DATE) AS valid_to, nxt IS NULL AS is_current
+FROM n
+"""
+
 # Query name -> reference SQL, for every query whose result SQL can state.
 BY_QUERY = {
     "silver_customers": SILVER_CUSTOMERS,
@@ -583,4 +596,5 @@ BY_QUERY = {
     "streaming_daily_revenue": STREAMING_DAILY_REVENUE,
     "streaming_sales_dedup": STREAMING_SALES_DEDUP,
     "heavy_hitter_products": HEAVY_HITTER_PRODUCTS,
+    "customer_history": CUSTOMER_HISTORY,
 }

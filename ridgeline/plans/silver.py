@@ -113,6 +113,30 @@ def silver_categories(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFr
     return raw.select("id", "cat", "subcat", "maintenance", _stamp(as_of))
 
 
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Every distinct CRM customer row as a dated version, cleansed like silver customers.
+
+    Rows with a NULL id are dropped and exact repeats collapse.  Versions of one
+    id are ordered by creation date (NULL first); a version is valid from its
+    creation date to the day before the next version's, and the last is current.
+    Versions tied on date get an end before their start, like product versions.
+    """
+    versions = raw.where(F.col("cst_id").isNotNull()).distinct()
+    order = [F.col(c) for c in ("cst_create_date", "cst_key", "cst_firstname", "cst_lastname",
+                                "cst_marital_status", "cst_gndr")]
+    chained = neighbour_in_key(versions, [F.col("cst_id")], order, F.col("cst_create_date"), "_next")
+    return chained.select(
+        F.col("cst_id").cast("long").alias("cst_id"), "cst_key",
+        trim_spaces("cst_firstname").alias("cst_firstname"),
+        trim_spaces("cst_lastname").alias("cst_lastname"),
+        decode_marital_status("cst_marital_status").alias("cst_marital_status"),
+        decode_crm_gender("cst_gndr").alias("cst_gndr"),
+        F.col("cst_create_date").alias("valid_from"),
+        F.date_sub(F.col("_next"), 1).alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
+    )
+
+
 BUILDERS = {
     "crm_cust_info": silver_customers,
     "crm_prd_info": silver_products,
@@ -147,3 +171,8 @@ silver_sales_job = _job("crm_sales_details")
 silver_demographics_job = _job("erp_cust_az12")
 silver_locations_job = _job("erp_loc_a101")
 silver_categories_job = _job("erp_px_cat_g1v2")
+
+
+def customer_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated versions of every CRM customer from the raw table in ``source_dir``."""
+    return customer_history(read_table(spark, source_dir, "crm_cust_info"))
