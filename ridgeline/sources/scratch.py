@@ -33,16 +33,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint folder for one run."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` (a file, folder or glob) matches something.
-
-    Resolving a text source only lists the path on the driver; no job runs.
-    """
-    from pyspark.errors import AnalysisException
-    try:
-        spark.read.format("text").load(path)
-        return True
-    except AnalysisException:
-        return False

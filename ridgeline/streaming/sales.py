@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ridgeline.plans.silver import silver_sales
 from ridgeline.schemas import BRONZE, DEFAULT_AS_OF, LANDING
 from ridgeline.sources.landing import parse_table_lines
-from ridgeline.sources.scratch import fresh_folder, path_exists
+from ridgeline.sources.scratch import fresh_folder
 
 SALES_COLUMNS = [f.name for f in BRONZE["crm_sales_details"].fields]
 
@@ -76,8 +76,9 @@ def daily_revenue_stream(spark: SparkSession, sales: DataFrame, out_dir: str,
 
     No watermark: a line counts however late it arrives.  The aggregate state
     holds one row per order date, and each epoch writes the full, small result
-    as a new snapshot folder; an epoch replayed after a restart finds its snapshot
-    already committed and skips it.  Returns the newest snapshot.
+    as a new snapshot folder; an epoch replayed after a restart writes an
+    identical attempt, and readers take one attempt of the newest epoch.
+    Returns the newest snapshot.
     """
     cleansed = silver_sales(sales, as_of).where(F.col("sls_order_dt").isNotNull())
     agg = cleansed.groupBy(F.col("sls_order_dt").alias("order_date")).agg(
@@ -85,17 +86,18 @@ def daily_revenue_stream(spark: SparkSession, sales: DataFrame, out_dir: str,
         F.sum("sls_sales").cast("long").alias("total_sales"))
 
     def write_snapshot(batch: DataFrame, epoch: int) -> None:
+        # A replayed epoch writes another attempt of the same snapshot; readers take one.
         folder = f"{out_dir}/snapshots/epoch={epoch:012d}"
-        if not path_exists(spark, f"{folder}/*/_SUCCESS"):
-            batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
+        batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
 
     q = (agg.writeStream.outputMode("complete").foreachBatch(write_snapshot)
          .option("checkpointLocation", f"{out_dir}/_checkpoints/daily_revenue")
          .trigger(availableNow=True).start())
     q.awaitTermination()
     snapshots = spark.read.parquet(f"{out_dir}/snapshots")
-    last = snapshots.agg(F.max_by("attempt", F.struct("epoch", "attempt")).alias("a"),
-                         F.max("epoch").alias("e")).first()
+    last = snapshots.agg(F.max("epoch").alias("e")).first()
+    last = snapshots.where(F.col("epoch") == last["e"]).agg(
+        F.min("attempt").alias("a"), F.max("epoch").alias("e")).first()
     return snapshots.where((F.col("epoch") == last["e"]) & (F.col("attempt") == last["a"])).drop(
         "epoch", "attempt")
 
