@@ -4,6 +4,8 @@ Input rows say "node belongs to group".  Nodes sharing a group are linked, and
 components are closed transitively.  No pairs are formed inside a group: each
 round takes the smallest label per group, then the smallest label per node, so a
 group of any size costs one aggregation per round (with map-side combining).
+Each round also lets every node take its label's own label (pointer jumping),
+which halves label paths, so long chains settle in logarithmically many rounds.
 Each round's labels are written to the checkpoint folder to cut the lineage.
 """
 
@@ -32,9 +34,14 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     for _ in range(max_rounds):
         group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         offered = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"))
+        proposed = labels.join(offered, "node", "left").select(
+            "node", F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
+        parents = proposed.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
+        updated = proposed.join(parents, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
+            F.col("_old"))
+        updated = updated.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old")
         path = fresh_folder(spark, "components-labels")
         updated.write.parquet(path)
         written = spark.read.parquet(path)

@@ -44,3 +44,12 @@ def test_neighbours_survive_a_hot_key(spark):
             assert split.where(F.col("n").isNull()).count() == 2
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+
+
+def test_components_settle_quickly_on_a_long_chain(spark):
+    from ridgeline.operators.graph import connected_components
+    # Made-up chain 0-1-2-...-299: node i shares group i with node i + 1, plus a separate pair.
+    rows = [(i, f"g{i}") for i in range(299)] + [(i + 1, f"g{i}") for i in range(299)] + [(1000, "x"), (1001, "x")]
+    comps = connected_components(spark.createDataFrame(rows, "node long, group string"), max_rounds=20)
+    labels = {r.node: r.component for r in comps.collect()}
+    assert all(labels[i] == 0 for i in range(300)) and labels[1000] == labels[1001] == 1000
