@@ -41,22 +41,26 @@ SELECT prd_id, replace(substring(prd_key, 1, 5), '-', '_') AS cat_id, substring(
     WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
   CAST(prd_start_dt AS DATE) AS prd_start_dt,
   CAST(CAST(lead(prd_start_dt) OVER (PARTITION BY {_key('prd_key')} ORDER BY prd_start_dt ASC NULLS FIRST,
-    prd_id ASC NULLS FIRST, prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST) AS DATE) - INTERVAL 1 DAY AS DATE)
+    prd_id ASC NULLS FIRST, prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST,
+    prd_end_dt ASC NULLS FIRST) AS DATE) - INTERVAL 1 DAY AS DATE)
     AS prd_end_dt,
   {AS_OF} AS dwh_create_date
 FROM crm_prd_info
 """
 
+_NEW_SALES = """CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+            OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+       THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) ELSE sls_sales END AS INTEGER)"""
+_NEW_PRICE = """CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN sls_sales // nullif(sls_quantity, 0)
+       ELSE sls_price END AS INTEGER)"""
+
 SILVER_SALES = f"""
 SELECT sls_ord_num, sls_prd_key, sls_cust_id,
   {_int_date('sls_order_dt')} AS sls_order_dt, {_int_date('sls_ship_dt')} AS sls_ship_dt,
   {_int_date('sls_due_dt')} AS sls_due_dt,
-  CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-            OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
-       THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) ELSE sls_sales END AS INTEGER) AS sls_sales,
+  {_NEW_SALES} AS sls_sales,
   sls_quantity,
-  CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN sls_sales // nullif(sls_quantity, 0)
-       ELSE sls_price END AS INTEGER) AS sls_price,
+  {_NEW_PRICE} AS sls_price,
   {AS_OF} AS dwh_create_date
 FROM crm_sales_details
 """
@@ -209,14 +213,12 @@ FROM erp_loc_a101 GROUP BY cntry ORDER BY cntry_new
 """
 
 SALES_REPAIR_AUDIT = f"""
-WITH r AS (SELECT *, row_number() OVER () AS rid FROM crm_sales_details),
-s AS ({SILVER_SALES.replace('FROM crm_sales_details', 'FROM r').replace('SELECT sls_ord_num', 'SELECT rid, sls_ord_num', 1)})
-SELECT r.sls_ord_num, r.sls_prd_key, r.sls_sales AS raw_sales, r.sls_quantity AS raw_quantity,
-  r.sls_price AS raw_price, s.sls_sales AS new_sales, s.sls_price AS new_price,
-  CASE WHEN r.sls_sales IS DISTINCT FROM s.sls_sales AND r.sls_price IS DISTINCT FROM s.sls_price THEN 'both'
-       WHEN r.sls_sales IS DISTINCT FROM s.sls_sales THEN 'sales' ELSE 'price' END AS repair
-FROM r JOIN s USING (rid)
-WHERE r.sls_sales IS DISTINCT FROM s.sls_sales OR r.sls_price IS DISTINCT FROM s.sls_price
+WITH x AS (SELECT sls_ord_num, sls_prd_key, sls_sales AS raw_sales, sls_quantity AS raw_quantity,
+             sls_price AS raw_price, {_NEW_SALES} AS new_sales, {_NEW_PRICE} AS new_price
+           FROM crm_sales_details)
+SELECT *, CASE WHEN raw_sales IS DISTINCT FROM new_sales AND raw_price IS DISTINCT FROM new_price THEN 'both'
+               WHEN raw_sales IS DISTINCT FROM new_sales THEN 'sales' ELSE 'price' END AS repair
+FROM x WHERE raw_sales IS DISTINCT FROM new_sales OR raw_price IS DISTINCT FROM new_price
 """
 
 CRM_ERP_GENDER_CONFLICTS = _SILVER + f"""
@@ -375,7 +377,8 @@ SELECT CAST(CASE g WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEG
 PRODUCT_COST_HISTORY = _SILVER + """
 x AS (SELECT prd_id, cat_id, prd_key, prd_start_dt, prd_cost,
         lag(prd_cost) OVER w AS previous_cost, prd_cost - lag(prd_cost) OVER w AS cost_change
-      FROM s_prd WINDOW w AS (PARTITION BY cat_id, prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST))
+      FROM s_prd WINDOW w AS (PARTITION BY cat_id, prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST,
+                                    prd_cost NULLS FIRST))
 SELECT * FROM x
 """
 

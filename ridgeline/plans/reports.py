@@ -243,7 +243,8 @@ def product_cost_history(products: DataFrame) -> DataFrame:
     Versions of one key are chained without sending a whole key to one task.
     """
     chained = neighbour_in_key(products, [F.col("cat_id"), F.col("prd_key")],
-                               [F.col("prd_start_dt"), F.col("prd_id")], F.col("prd_cost"), "previous_cost",
+                               [F.col("prd_start_dt"), F.col("prd_id"), F.col("prd_cost")], F.col("prd_cost"),
+                               "previous_cost",
                                offset=-1)
     return chained.select("prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_cost", "previous_cost",
                           (F.col("prd_cost") - F.col("previous_cost")).alias("cost_change"))

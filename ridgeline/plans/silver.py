@@ -54,7 +54,8 @@ def silver_products(raw: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFram
     two histories.  The source's own end date is replaced.
     """
     chained = neighbour_in_key(raw, [match_key("prd_key")],
-                               [F.col(c) for c in ("prd_start_dt", "prd_id", "prd_nm", "prd_cost")],
+                               [F.col(c) for c in ("prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line",
+                                                   "prd_end_dt")],
                                F.col("prd_start_dt"), "_next_start")
     end = F.date_sub(F.col("_next_start").cast("date"), 1)
     return chained.select(
