@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the raw tables registered as views under
 their own names (``crm_cust_info``, ``crm_sales_details``, ...), with the run
-time fixed at the library's default as-of time.  Where a contract leaves an
+time fixed at the library's default as-of time.  Where a query leaves an
 order open, the SQL breaks ties the same way as the Spark job, so results can
 be compared row for row.
 """
