@@ -50,9 +50,15 @@ def new_run_id() -> str:
 
 
 def landing_file_counts(lines: DataFrame) -> dict[str, int]:
-    """Number of landing files of each source table, from one pass over the file names."""
-    names = [r["file"] for r in lines.select("file").distinct().collect()]
-    return {t: sum(1 for n in names if n.startswith(p)) for t, p in LANDING_PREFIX.items()}
+    """Number of landing files of each source table, counted in one aggregation."""
+    table = None
+    for t, prefix in LANDING_PREFIX.items():
+        match = F.col("file").startswith(prefix)
+        table = F.when(match, F.lit(t)) if table is None else table.when(match, F.lit(t))
+    counts = (lines.select(table.alias("table_name"), "file").where(F.col("table_name").isNotNull())
+              .groupBy("table_name").agg(F.countDistinct("file").alias("files")).collect())
+    found = {r["table_name"]: r["files"] for r in counts}
+    return {t: found.get(t, 0) for t in LANDING_PREFIX}
 
 
 def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str,
@@ -80,11 +86,10 @@ def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: s
     stage = wh.write("bronze_stage", table, run_id, parsed, partition_by=["rejected"])
     # Partition discovery reads the flag back as text.
     staged = spark.read.parquet(stage).withColumn("rejected", F.col("rejected").cast("boolean"))
-    # One small row per landing file and outcome.
-    per_file = staged.groupBy("file", "rejected").agg(F.count(F.lit(1)).alias("n")).collect()
-    loaded = sum(r["n"] for r in per_file if not r["rejected"])
-    rejected = sum(r["n"] for r in per_file if r["rejected"])
-    worst = max([r["n"] for r in per_file if r["rejected"]], default=0)
+    per_file = staged.groupBy("file").agg(F.count_if(~F.col("rejected")).alias("ok"),
+                                          F.count_if(F.col("rejected")).alias("bad"))
+    totals = per_file.agg(F.sum("ok").alias("ok"), F.sum("bad").alias("bad"), F.max("bad").alias("worst")).first()
+    loaded, rejected, worst = totals["ok"] or 0, totals["bad"] or 0, totals["worst"] or 0
     ok = worst <= MAX_REJECTS_PER_FILE
 
     def part(flag: bool, n: int, columns: list[str]) -> str:
