@@ -384,11 +384,16 @@ def _gold_job(report, doc: str, name: str):
 product_cost_segments_job = _gold_job(lambda g: product_cost_segments(g.dim_products),
                                       "Current products per cost band.", "product_cost_segments_job")
 customer_spending_segments_job = _gold_job(lambda g: customer_spending_segments(g.fact_sales),
-                                           "Customers per spending segment.", "customer_spending_segments_job")
-customer_report_job = _gold_job(customer_report, "Customer report.", "customer_report_job")
-product_report_job = _gold_job(product_report, "Product report.", "product_report_job")
+                                           "Customers per VIP / Regular / New segment by history length and spend.",
+                                           "customer_spending_segments_job")
+customer_report_job = _gold_job(
+    customer_report, "One row per purchasing customer: demographics, segment, recency, totals and averages.",
+    "customer_report_job")
+product_report_job = _gold_job(
+    product_report, "One row per sold product: attributes, revenue segment, recency, totals and averages.",
+    "product_report_job")
 customer_age_bands_job = _gold_job(lambda g: customer_age_bands(g.dim_customers),
-                                   "Customers per age band.", "customer_age_bands_job")
+                                   "Customer dimension rows per age band on the run date.", "customer_age_bands_job")
 late_shipments_job = _gold_job(lambda g: late_shipments(g.fact_sales),
                                "Sales shipped after their due date.", "late_shipments_job")
 new_customers_by_month_job = _gold_job(lambda g: new_customers_by_month(g.fact_sales),
