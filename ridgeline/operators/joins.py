@@ -25,6 +25,13 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def broadcast_known(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Like :func:`sized_broadcast`, but uses a row count already known when given."""
+    if rows is None:
+        return sized_broadcast(df, max_rows)
+    return F.broadcast(df) if rows <= max_rows else df
+
+
 def text_key_join(left: DataFrame, right: DataFrame, left_key: Column | str,
                   right_key: Column | str, how: str = "left") -> DataFrame:
     """Join on text keys compared ignoring case and trailing spaces.

@@ -28,6 +28,12 @@ def assign_dense_key(df: DataFrame, key: str, order: Sequence[Column],
     ``order`` should end with enough tie-breakers to make it total; rows that
     are still tied are exact duplicates, so their relative order does not matter.
     """
+    return assign_dense_key_counted(df, key, order, num_partitions)[0]
+
+
+def assign_dense_key_counted(df: DataFrame, key: str, order: Sequence[Column],
+                             num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """:func:`assign_dense_key` that also returns N, known from the partition counts."""
     spark = df.sparkSession
     # Without a fixed count, adaptive execution sizes the range partitions from the data;
     # coalesced partitions keep their order, so partition ids still follow the key order.
@@ -51,4 +57,4 @@ def assign_dense_key(df: DataFrame, key: str, order: Sequence[Column],
     offset_table = spark.createDataFrame(offsets, "_part int, _offset long")
     keyed = staged.join(F.broadcast(offset_table), "_part")
     return keyed.select((F.col("_offset") + F.col("_pos") + 1).cast("long").alias(key),
-                        *[c for c in df.columns])
+                        *[c for c in df.columns]), total
