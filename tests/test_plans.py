@@ -1,9 +1,12 @@
 """Plan shape: no Python in the hot path, no shuffle where none is needed, pruned scans."""
 
+import re
+
 from ridgeline.plans import gold, reports, silver
 
 
 def _plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -14,13 +17,23 @@ def test_silver_projections_do_not_shuffle(spark, small_dir):
         assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_newest_customer_row_is_limited_before_the_shuffle(spark, small_dir):
+    plan = silver.silver_customers_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange")
+    assert "WindowGroupLimit" in plan[exchange:], "a partial limit should run below the exchange"
+
+
 def test_fact_broadcasts_checked_dimensions(spark, small_dir):
     plan = _plan(gold.fact_sales_job(spark, small_dir))
     assert plan.count("BroadcastHashJoin") >= 2 and "Python" not in plan
 
 
-def test_report_scans_are_pruned(spark, small_dir):
-    df = reports.order_fulfilment_times_job(spark, small_dir)
-    df.collect()
-    plan = _plan(df)
-    assert "sls_prd_key" not in plan.split("ReadSchema")[1].split("\n")[0] if "ReadSchema" in plan else True
+def test_dimensions_never_pass_through_one_partition(spark, small_dir):
+    for job in (gold.dim_customers_job, gold.dim_products_job):
+        assert "SinglePartition" not in _plan(job(spark, small_dir))
+
+
+def test_report_scans_read_only_needed_columns(spark, small_dir):
+    plan = _plan(reports.order_fulfilment_times_job(spark, small_dir))
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+    assert schemas == ["struct<sls_order_dt:int,sls_ship_dt:int,sls_due_dt:int>"]
