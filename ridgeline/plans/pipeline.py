@@ -188,18 +188,18 @@ def read_silver(wh: Warehouse) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- gold
 
 
-def load_gold(spark: SparkSession, silver: dict[str, DataFrame], wh: Warehouse, run_id: str) -> dict[str, int]:
+def load_gold(spark: SparkSession, silver: dict[str, DataFrame], wh: Warehouse, run_id: str) -> dict[str, Version]:
     """Build and write the star schema; its three objects are committed together."""
     done = wh.run_versions(run_id)
     if all(("gold", name) in done for name in GOLD_COLUMNS):
-        return {name: done[("gold", name)].row_count for name in GOLD_COLUMNS}
+        return {name: done[("gold", name)] for name in GOLD_COLUMNS}
     gold = build_gold(silver)
     new = []
     for name, df in gold.objects().items():
         path, n = write_counted(wh, "gold", name, run_id, df)
         new.append(Version("gold", name, run_id, path, n))
     wh.commit(new)
-    return {v.table_name: v.row_count for v in new}
+    return {v.table_name: v for v in new}
 
 
 def read_gold(wh: Warehouse) -> Gold:
@@ -209,10 +209,12 @@ def read_gold(wh: Warehouse) -> Gold:
 def publish_gold(spark: SparkSession, silver: dict[str, DataFrame], wh: Warehouse, run_id: str,
                  names: dict[str, str] | None = None) -> DataFrame:
     """Build, commit and publish the three gold objects under fixed view names."""
-    counts = load_gold(spark, silver, wh, run_id)
+    versions = load_gold(spark, silver, wh, run_id)
     names = names or {n: n for n in GOLD_COLUMNS}
-    wh.publish_views("gold", names)
-    return spark.createDataFrame([(n, counts[n]) for n in GOLD_COLUMNS], "object_name string, row_count bigint")
+    for name in GOLD_COLUMNS:
+        spark.read.parquet(versions[name].path).createOrReplaceTempView(names[name])
+    return spark.createDataFrame([(n, versions[n].row_count) for n in GOLD_COLUMNS],
+                                 "object_name string, row_count bigint")
 
 
 def warehouse_refresh(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str,
@@ -223,7 +225,7 @@ def warehouse_refresh(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_
     bronze = {t: spark.read.parquet(done[("bronze", t)].path).select(*[f.name for f in BRONZE[t].fields])
               for t in SOURCE_TABLES}
     load_silver(spark, bronze, wh, run_id, as_of)
-    gold_counts = load_gold(spark, read_silver(wh), wh, run_id)
+    gold_counts = {n: v.row_count for n, v in load_gold(spark, read_silver(wh), wh, run_id).items()}
     done = wh.run_versions(run_id)
     rows = [("bronze", t, done[("bronze", t)].row_count) for t in SOURCE_TABLES]
     rows += [("silver", t, done[("silver", t)].row_count) for t in SOURCE_TABLES]
