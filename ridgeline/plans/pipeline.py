@@ -245,7 +245,10 @@ def upsert_customers(spark: SparkSession, wh: Warehouse, batch_lines: DataFrame,
     batch already merged is not merged again.
     """
     if wh.committed("silver_merges", "crm_cust_info", batch_id) is None:
-        ingest_table(spark, batch_lines, wh, batch_id, "crm_cust_info")
+        row = ingest_table(spark, batch_lines, wh, batch_id, "crm_cust_info")
+        if row["status"] == "failed":
+            report = _write_report(spark, wh, "upsert_customers", batch_id, [row], BRONZE_REPORT)
+            raise LoadError(f"customer batch {batch_id} rejected too many lines", report)
         batch = silver_customers(read_bronze(wh, "crm_cust_info", run_id=batch_id), as_of)
         target = wh.read("silver", "crm_cust_info").select(*SILVER_COLUMNS["crm_cust_info"])
         kept = target.join(batch.select("cst_id"), "cst_id", "left_anti")
