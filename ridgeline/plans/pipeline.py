@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -61,36 +62,28 @@ def landing_file_counts(lines: DataFrame) -> dict[str, int]:
     return {t: found.get(t, 0) for t in LANDING_PREFIX}
 
 
-def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str,
-                 done: dict | None = None, files: dict[str, int] | None = None) -> dict:
-    """Parse one table's landing lines, stage accepted and rejected lines, commit on success.
+def stage_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str,
+                files: dict[str, int]) -> dict:
+    """Parse one table's landing lines and stage accepted and rejected lines; nothing is committed.
 
     Lines are parsed once and written once, split by outcome into two folders:
     accepted rows become the bronze table, rejected lines its quarantine.  The
-    bronze table switches only when no file has more than
-    :data:`MAX_REJECTS_PER_FILE` rejected lines.  ``done`` and ``files`` let a
-    caller loading several tables read the commit log and file names once.
+    result says whether the table may switch: no file may have more than
+    :data:`MAX_REJECTS_PER_FILE` rejected lines.
     """
     start = time.perf_counter()
-    done = wh.run_versions(run_id) if done is None else done
-    files = landing_file_counts(lines) if files is None else files
-    if ("bronze", table) in done:
-        rejected = done.get(("quarantine", table))
-        return dict(table_name=table, files=files[table], rows_loaded=done[("bronze", table)].row_count,
-                    rows_rejected=rejected.row_count if rejected else 0, status="loaded",
-                    seconds=time.perf_counter() - start)
     cols = [f.name for f in BRONZE[table].fields]
     parsed = parse_table_lines(lines, table).select(
         "file", "line_no", *cols, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
         "reason", F.col("reason").isNotNull().alias("rejected"))
     stage = wh.write("bronze_stage", table, run_id, parsed, partition_by=["rejected"])
-    # Partition discovery reads the flag back as text.
-    staged = spark.read.parquet(stage).withColumn("rejected", F.col("rejected").cast("boolean"))
+    # Read back with the written schema: it types the partition flag and also
+    # covers a table with no lines, whose folder holds no data files.
+    staged = spark.read.schema(parsed.schema).parquet(stage)
     per_file = staged.groupBy("file").agg(F.count_if(~F.col("rejected")).alias("ok"),
                                           F.count_if(F.col("rejected")).alias("bad"))
     totals = per_file.agg(F.sum("ok").alias("ok"), F.sum("bad").alias("bad"), F.max("bad").alias("worst")).first()
     loaded, rejected, worst = totals["ok"] or 0, totals["bad"] or 0, totals["worst"] or 0
-    ok = worst <= MAX_REJECTS_PER_FILE
 
     def part(flag: bool, n: int, columns: list[str]) -> str:
         if n:
@@ -98,12 +91,33 @@ def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: s
         empty = staged.where(F.lit(False)).select(*columns)
         return wh.write("bronze_stage", f"{table}_{'rejected' if flag else 'accepted'}_empty", run_id, empty)
 
+    ok = worst <= MAX_REJECTS_PER_FILE
+    versions = []
     if ok:
-        wh.commit([Version("bronze", table, run_id, part(False, loaded, ["file", "line_no", *cols]), loaded),
-                   Version("quarantine", table, run_id,
-                           part(True, rejected, ["file", "line_no", "line", "reason"]), rejected)])
+        versions = [Version("bronze", table, run_id, part(False, loaded, ["file", "line_no", *cols]), loaded),
+                    Version("quarantine", table, run_id,
+                            part(True, rejected, ["file", "line_no", "line", "reason"]), rejected)]
     return dict(table_name=table, files=files[table], rows_loaded=loaded, rows_rejected=rejected,
-                status="loaded" if ok else "failed", seconds=time.perf_counter() - start)
+                status="loaded" if ok else "failed", seconds=time.perf_counter() - start, versions=versions)
+
+
+def _already_loaded(table: str, done: dict, files: dict[str, int]) -> dict:
+    rejected = done.get(("quarantine", table))
+    return dict(table_name=table, files=files[table], rows_loaded=done[("bronze", table)].row_count,
+                rows_rejected=rejected.row_count if rejected else 0, status="loaded", seconds=0.0, versions=[])
+
+
+def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str,
+                 done: dict | None = None, files: dict[str, int] | None = None) -> dict:
+    """Stage one table's landing lines and commit them when the reject limit holds."""
+    done = wh.run_versions(run_id) if done is None else done
+    files = landing_file_counts(lines) if files is None else files
+    if ("bronze", table) in done:
+        return _already_loaded(table, done, files)
+    row = stage_table(spark, lines, wh, run_id, table, files)
+    if row["versions"]:
+        wh.commit(row["versions"])
+    return row
 
 
 def read_bronze(wh: Warehouse, table: str, with_lineage: bool = False, run_id: str | None = None) -> DataFrame:
@@ -118,17 +132,25 @@ def read_bronze(wh: Warehouse, table: str, with_lineage: bool = False, run_id: s
 def load_bronze(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str) -> DataFrame:
     """Reload all six bronze tables from landing lines as a full refresh.
 
-    Stops at the first table with a file over the reject limit: its report row
-    says 'failed', the report is written, and :class:`LoadError` is raised.
+    Tables are staged concurrently and switched in table order.  The load stops
+    at the first table with a file over the reject limit: earlier tables are
+    switched, that table and later ones are not, its report row says 'failed',
+    the report is written, and :class:`LoadError` is raised.
     """
-    rows = []
     done, files = wh.run_versions(run_id), landing_file_counts(lines)
+    pending = [t for t in SOURCE_TABLES if ("bronze", t) not in done]
+    # The tables are independent: stage them concurrently, then switch them in order.
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        staged = dict(zip(pending, pool.map(lambda t: stage_table(spark, lines, wh, run_id, t, files), pending)))
+    rows = []
     for table in SOURCE_TABLES:
-        row = ingest_table(spark, lines, wh, run_id, table, done, files)
+        row = staged[table] if table in staged else _already_loaded(table, done, files)
         rows.append(row)
         if row["status"] == "failed":
             report = _write_report(spark, wh, "load_bronze", run_id, rows, BRONZE_REPORT)
             raise LoadError(f"bronze load of {table} rejected too many lines", report)
+        if row["versions"]:
+            wh.commit(row["versions"])
     return _write_report(spark, wh, "load_bronze", run_id, rows, BRONZE_REPORT)
 
 
@@ -146,25 +168,41 @@ def _write_report(spark: SparkSession, wh: Warehouse, name: str, run_id: str, ro
 
 def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], wh: Warehouse, run_id: str,
                 as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild the six silver tables with one ``as_of``, stopping at the first failure."""
-    rows, total = [], time.perf_counter()
+    """Rebuild the six silver tables with one ``as_of``, stopping at the first failure.
+
+    Each silver table reads one bronze table, so the tables are written
+    concurrently into new folders; they are then switched in table order.  At
+    the first failed table the report is written and :class:`LoadError` raised;
+    earlier tables stay switched and later ones are not.
+    """
+    total = time.perf_counter()
     done = wh.run_versions(run_id)
-    for table in SOURCE_TABLES:
+    pending = [t for t in SOURCE_TABLES if ("silver", t) not in done]
+
+    def build(table: str) -> dict:
         start = time.perf_counter()
-        if ("silver", table) in done:
-            rows.append(dict(table_name=table, rows_written=done[("silver", table)].row_count, status="loaded",
-                             seconds=time.perf_counter() - start))
-            continue
         try:
             path, n = write_counted(wh, "silver", table, run_id, BUILDERS[table](bronze[table], as_of))
-            wh.commit([Version("silver", table, run_id, path, n)])
-            rows.append(dict(table_name=table, rows_written=n, status="loaded",
-                             seconds=time.perf_counter() - start))
+            return dict(table_name=table, rows_written=n, status="loaded", path=path, error=None,
+                        seconds=time.perf_counter() - start)
         except Exception as exc:
-            rows.append(dict(table_name=table, rows_written=None, status="failed",
-                             seconds=time.perf_counter() - start))
+            return dict(table_name=table, rows_written=None, status="failed", error=exc,
+                        seconds=time.perf_counter() - start)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        built = dict(zip(pending, pool.map(build, pending)))
+    rows = []
+    for table in SOURCE_TABLES:
+        if table not in built:
+            rows.append(dict(table_name=table, rows_written=done[("silver", table)].row_count,
+                             status="loaded", seconds=0.0))
+            continue
+        row = built[table]
+        rows.append(row)
+        if row["status"] == "failed":
             report = _write_report(spark, wh, "load_silver", run_id, rows, SILVER_REPORT)
-            raise LoadError(f"silver load of {table} failed: {exc}", report) from exc
+            raise LoadError(f"silver load of {table} failed: {row['error']}", report) from row["error"]
+        wh.commit([Version("silver", table, run_id, row["path"], row["rows_written"])])
     log.info("silver load %s took %.1f s in total", run_id, time.perf_counter() - total)
     return _write_report(spark, wh, "load_silver", run_id, rows, SILVER_REPORT)
 
