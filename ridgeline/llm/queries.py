@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import decontamination, jaccard_join, line_dedup, quality_rules, sharding, token_counts, token_store
+from ridgeline.llm import (decontamination, html_text, jaccard_join, line_dedup, mixing, passages, quality_rules,
+                           sharding, token_counts, token_store)
 from ridgeline.llm.tokenizing import default_tokenizer
 from ridgeline.sources.scratch import fresh_folder
 
@@ -57,3 +58,19 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word shingles, directly or through others."""
     return jaccard_join.similar_groups(_table(spark, source_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_pages(_table(spark, source_dir, "pages"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too, nearly word for word."""
+    return passages.repeated_passages(_table(spark, source_dir, "documents"))
+
+
+def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each document enters a mix of 98% clean, 1% low-quality and 1% toxic words."""
+    return mixing.mix_to_weights(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"),
+                                 {"clean": 0.98, "low": 0.01, "toxic": 0.01})
