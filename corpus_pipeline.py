@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm import decontamination, jaccard_join, mixing, quality_rules, token_store
+from ridgeline.llm.lookups import without_ids
 from ridgeline.llm.tokenizing import default_tokenizer
 from ridgeline.sources.scratch import fresh_folder
 
@@ -38,8 +39,8 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     near 0 for the others; rounded to whole copies, they keep each clean one once.
     """
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    left_out = mixing.mix_to_weights(docs, labels, {"clean": 0.98, "low": 0.01, "toxic": 0.01}).where(F.round("rate") < 1).select("doc_id").distinct()
-    return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
+    left_out = mixing.mix_to_weights(docs, labels, {"clean": 0.98, "low": 0.01, "toxic": 0.01}).where(F.round("rate") < 1)
+    return without_ids(docs, left_out, "doc_id")
 
 
 def store_token_ids(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.batches import slices
+from ridgeline.llm.lookups import without_ids
 
 # Benchmark text held by a worker at once.
 BLOCK_BYTES = 8_000_000
@@ -158,8 +159,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """``docs`` without the contaminated documents; all others stay as they are.
 
-    Only the ids of contaminated documents are joined, and a document with a NULL id stays.
+    A document with a NULL id stays.
     """
     doc_id = settings.get("doc_id", "doc_id")
     found = find_contamination(docs, benchmark, **settings).where("contaminated").select(F.col("doc_id").alias(doc_id))
-    return docs.join(found.distinct(), doc_id, "left_anti").select(docs.columns)
+    return without_ids(docs, found, doc_id)

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.llm.lookups import without_ids
 from ridgeline.sources.scratch import fresh_folder
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -216,5 +217,4 @@ def judge_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", **settings) -> DataFrame:
     """``docs`` without the rejected ones; a document with a NULL id stays."""
-    rejected = judge_quality(docs, labels, doc_id, **settings).where("NOT kept").select(doc_id).distinct()
-    return docs.join(rejected, doc_id, "left_anti").select(docs.columns)
+    return without_ids(docs, judge_quality(docs, labels, doc_id, **settings).where("NOT kept"), doc_id)
