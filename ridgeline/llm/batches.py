@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute  # registers pa.compute
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8_000_000,
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2_000_000,
            max_rows: int = 2_000) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows whose ``column`` holds about ``max_bytes`` at most.
 

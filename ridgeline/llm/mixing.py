@@ -53,13 +53,14 @@ class DomainClassifier:
         n, varied = len(self.places), len(distinct) / max(1, len(words))
         return [*found, n, *[n + 1 + i for i, share in enumerate((0.1, 0.2, 0.35)) if varied < share]], len(words)
 
-    def fit(self, rows: list[list[int]], domains: list[int], steps: int = 400, rate: float = 0.5) -> None:
+    def fit(self, rows: list[list[int]], domains: list[int], steps: int = 200, rate: float = 0.5) -> None:
         x = np.zeros((len(rows), len(self.weights)), np.float32)
         for i, row in enumerate(rows):
             x[i, row] = 1
         wanted = np.eye(len(DOMAINS), dtype=np.float32)[domains]
+        self.weights = self.weights.astype(np.float32)
         # Adaptive steps: rare words learn as fast as frequent ones.
-        seen = np.full(self.weights.shape, 1e-8)
+        seen = np.full(self.weights.shape, 1e-8, np.float32)
         for _ in range(steps):
             slope = x.T @ (self._softmax(x @ self.weights) - wanted) / len(rows) + 1e-6 * self.weights
             seen += slope ** 2

@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 
 WIDTH = 5
-MAX_WORDS = 300_000
+MAX_WORDS = 150_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 

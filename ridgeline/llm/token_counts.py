@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.batches import slices
-from ridgeline.llm.tokenizing import (MAX_PIECE_CHARS, MAX_PIECES, PieceEncoder, load_tokenizer,
-                                      tokenizer_text)
+from ridgeline.llm.tokenizing import PieceEncoder, load_tokenizer, lookup, remember, tokenizer_text
 
 
 def whole_tokens(definition: str) -> list[str]:
@@ -34,20 +33,15 @@ class PieceCounter(PieceEncoder):
 
     def __init__(self, definition: str, whole: tuple[str, ...]):
         super().__init__(definition)
-        self.whole = dict.fromkeys(whole, 1)
-        self.counts = dict(self.whole)
+        self.counts = dict.fromkeys(whole, 1)
 
     def count(self, texts: list[str]) -> list[int]:
-        if len(self.counts) > MAX_PIECES:
-            self.counts = dict(self.whole)
         split = [self.split(t) for t in texts]
         new = list(set().union(*split).difference(self.counts))
         merged = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.counts.update(zip(new, map(len, merged)))
-        totals = [sum(map(self.counts.__getitem__, s)) for s in split]
-        for piece in new:
-            if len(piece) > MAX_PIECE_CHARS:
-                del self.counts[piece]
+        found = dict(zip(new, map(len, merged)))
+        totals = [sum(map(lookup(self.counts, found), s)) for s in split]
+        remember(self.counts, found)
         return totals
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -24,8 +25,8 @@ from pyspark.sql import SparkSession
 _CUT = re.compile(r" (?=\S)")
 _NO_CUT = re.compile(r" (?!\S)")
 
-# Pieces remembered per worker, and the longest one that is worth it.
-MAX_PIECES = 500_000
+# Pieces remembered per worker.  Frequent words are among the first ones seen, so the first ones stay.
+MAX_PIECES = 150_000
 MAX_PIECE_CHARS = 48
 
 
@@ -62,6 +63,20 @@ def _cuts_are_safe(definition: dict) -> bool:
             and all(not (t["lstrip"] or t["rstrip"] or t["single_word"]) for t in added))
 
 
+def lookup(known: dict, new: dict) -> Callable:
+    """A function from a piece to its value in either table."""
+    return lambda piece: known[piece] if piece in known else new[piece]
+
+
+def remember(known: dict, new: dict) -> None:
+    """Add short new pieces to the known ones while there is room."""
+    for piece, value in new.items():
+        if len(known) >= MAX_PIECES:
+            return
+        if len(piece) <= MAX_PIECE_CHARS:
+            known[piece] = value
+
+
 class PieceEncoder:
     """Encodes batches of whole texts to token ids (little-endian unsigned 32-bit bytes)."""
 
@@ -89,16 +104,12 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; an empty text has none."""
-        if len(self.pieces) > MAX_PIECES:
-            self.pieces.clear()
         split = [self.split(t) for t in texts]
         new = list(set().union(*split).difference(self.pieces))
         found = dict(zip(new, self._whole(new)))
-        long = {p: found.pop(p) for p in new if len(p) > MAX_PIECE_CHARS}
-        self.pieces.update(found)
-        if not long:
-            return [b"".join(map(self.pieces.__getitem__, s)) for s in split]
-        return [b"".join([long[p] if p in long else self.pieces[p] for p in s]) for s in split]
+        encoded = [b"".join(map(lookup(self.pieces, found), s)) for s in split]
+        remember(self.pieces, found)
+        return encoded
 
 
 @lru_cache(maxsize=1)
