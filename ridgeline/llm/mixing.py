@@ -132,7 +132,7 @@ def domain_probabilities(docs: DataFrame, classifier: DomainClassifier | None, d
                 p = model.probabilities(list(found))
             else:
                 tokens, p = [len(t.split()) for t in texts], np.eye(len(DOMAINS))[[0] * len(texts)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.int64()), *map(pa.array, p.T.copy())],
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.int64()), *(pa.array(c, pa.float64()) for c in p.T.astype(np.float64))],
                                              names=["doc_id", "tokens", *names])
 
     return given.mapInArrow(judge, f"doc_id {kind}, tokens long, " + ", ".join(f"{n} double" for n in names))
