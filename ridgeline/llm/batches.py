@@ -16,6 +16,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2_00
     memory of a step that expands each text.  A longer single text is a run of its own.
     """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
         for i, size in enumerate(sizes):

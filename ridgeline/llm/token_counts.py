@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.batches import slices
-from ridgeline.llm.tokenizing import PieceEncoder, load_tokenizer, lookup, remember, tokenizer_text
+from ridgeline.llm.tokenizing import PieceEncoder, forget, load_tokenizer, tokenizer_text
 
 
 def whole_tokens(definition: str) -> list[str]:
@@ -38,10 +38,11 @@ class PieceCounter(PieceEncoder):
     def count(self, texts: list[str]) -> list[int]:
         split = [self.split(t) for t in texts]
         new = list(set().union(*split).difference(self.counts))
-        merged = self.tokenizer.encode_batch(new, add_special_tokens=False)
+        merged = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         found = dict(zip(new, map(len, merged)))
-        totals = [sum(map(lookup(self.counts, found), s)) for s in split]
-        remember(self.counts, found)
+        self.counts.update(found)
+        totals = [sum(map(self.counts.__getitem__, s)) for s in split]
+        forget(self.counts, found)
         return totals
 
 

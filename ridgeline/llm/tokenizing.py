@@ -14,7 +14,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -26,9 +25,15 @@ _CUT = re.compile(r" (?=\S)")
 _NO_CUT = re.compile(r" (?!\S)")
 
 # Pieces remembered per worker.  Frequent words are among the first ones seen, so the first ones stay.
-MAX_PIECES = 150_000
+MAX_PIECES = 250_000
 MAX_PIECE_CHARS = 48
 
+# A space and what follows it, without another space.
+_WORD_PIECE = re.compile(r" [^ ]+\Z").match
+# ... of which the last two characters are a letter, of scripts that all Unicode versions agree on, and a mark.
+_MARKED = re.compile(r" [^ ]*[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u017F][,.]\Z").match
+RUN_PIECES = 1_000
+
 
 def tokenizer_text(path: str) -> str:
     """The JSON definition of a tokenizer, read on Spark's driver."""
@@ -63,18 +68,10 @@ def _cuts_are_safe(definition: dict) -> bool:
             and all(not (t["lstrip"] or t["rstrip"] or t["single_word"]) for t in added))
 
 
-def lookup(known: dict, new: dict) -> Callable:
-    """A function from a piece to its value in either table."""
-    return lambda piece: known[piece] if piece in known else new[piece]
-
-
-def remember(known: dict, new: dict) -> None:
-    """Add short new pieces to the known ones while there is room."""
-    for piece, value in new.items():
-        if len(known) >= MAX_PIECES:
-            return
-        if len(piece) <= MAX_PIECE_CHARS:
-            known[piece] = value
+def forget(known: dict, new: dict) -> None:
+    """Take new pieces out again when there is no room for them; long ones always go."""
+    for piece in (new if len(known) > MAX_PIECES else [p for p in new if len(p) > MAX_PIECE_CHARS]):
+        del known[piece]
 
 
 class PieceEncoder:
@@ -89,9 +86,40 @@ class PieceEncoder:
         self.special = re.compile("|".join(specials)) if specials else None
         self.pieces: dict[str, bytes] = dict(known or {})
 
+        # Ids of tokens that begin with a space: in a run of pieces, each one starts a piece.
+        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120")
+                               for i in range(self.tokenizer.get_vocab_size())])
+
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _merge(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of new pieces.  Words travel many at a time, which saves a call for each."""
+        words = [p for p in pieces if self.safe and _WORD_PIECE(p) and not (self.special and self.special.search(p))]
+        found = {}
+        for i in range(0, len(words), RUN_PIECES):
+            run = words[i:i + RUN_PIECES]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(run)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = (4 * np.append(np.flatnonzero(self.opens[ids]), len(ids))).tolist()
+            if len(cuts) == len(run) + 1:
+                data = ids.tobytes()
+                found.update(zip(run, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+        rest = [p for p in pieces if p not in found]
+        return found | dict(zip(rest, self._whole(rest)))
+
+    def _learn(self, split: list[list[str]]) -> dict[str, bytes]:
+        """Add the ids of all pieces that are not known yet, and return these."""
+        new = set().union(*split).difference(self.pieces)
+        # A comma or full stop after a letter is a token of its own: the word before it may be known.
+        marked = [p for p in new if self.safe and _MARKED(p)]
+        new.difference_update(marked)
+        new.update({p[:-1] for p in marked}.difference(self.pieces), {",", "."}.difference(self.pieces))
+        found = self._merge(list(new))
+        self.pieces.update(found)
+        joined = {p: self.pieces[p[:-1]] + self.pieces[p[-1]] for p in marked}
+        self.pieces.update(joined)
+        return found | joined
 
     def split(self, text: str) -> list[str]:
         if not self.safe or (self.special and self.special.search(text)):
@@ -105,10 +133,9 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; an empty text has none."""
         split = [self.split(t) for t in texts]
-        new = list(set().union(*split).difference(self.pieces))
-        found = dict(zip(new, self._whole(new)))
-        encoded = [b"".join(map(lookup(self.pieces, found), s)) for s in split]
-        remember(self.pieces, found)
+        new = self._learn(split)
+        encoded = [b"".join(map(self.pieces.__getitem__, s)) for s in split]
+        forget(self.pieces, new)
         return encoded
 
 
