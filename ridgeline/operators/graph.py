@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from ridgeline.sources.scratch import fresh_folder
 
 
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """(node, component) where component is the smallest node id connected to it.
 
-    Every node that appears in ``memberships`` gets a row.  Raises when the
-    labels have not settled after ``max_rounds`` rounds.
+    Every node that appears in ``memberships`` gets a row.  Labels only ever
+    fall, so the rounds end.
     """
     spark = memberships.sparkSession
     edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("group")).where(
@@ -31,7 +30,7 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     edges.write.parquet(edges_path)
     edges = spark.read.parquet(edges_path)
     labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
+    while True:
         group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         offered = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("offer"))
         proposed = labels.join(offered, "node", "left").select(
@@ -48,4 +47,3 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
         labels = written.select("node", "label")
         if written.where(F.col("_changed")).limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")

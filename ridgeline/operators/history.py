@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeline.operators.joins import has_at_most, sized_broadcast
+from ridgeline.operators.joins import sized_broadcast
 from ridgeline.sources.scratch import fresh_folder
 
 
@@ -29,30 +29,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def next_start_minus_one(partition: Column, start: str, tie_breakers: Sequence[str] = ()) -> Column:
-    """Validity end: the next version's start date minus one day, NULL for the last.
-
-    Versions are ordered by ``start`` ascending with NULL first.  Returns the
-    expression; the caller adds it to a projection.
-    """
-    w = Window.partitionBy(partition).orderBy(
-        F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_breakers])
-    return F.date_sub(F.lead(F.col(start)).over(w).cast("date"), 1)
-
-
-def previous_value(value: str, partition: Sequence[Column | str], order: Sequence[Column]) -> Column:
-    """The ``value`` of the row before in ``order`` within ``partition``."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return F.lag(F.col(value)).over(w)
-
-
-# Inputs up to this many rows are chained with a plain window: even if they all
-# share one key, a single task handles them easily.
-SMALL_INPUT_ROWS = 1_000_000
-
-
 def neighbour_in_key(df: DataFrame, keys: Sequence[Column], order: Sequence[Column], value: Column,
-                     out: str, offset: int = 1, small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+                     out: str, offset: int = 1) -> DataFrame:
     """Add ``out``: ``value`` of the next (``offset=1``) or previous (``-1``) row of the same key.
 
     Rows are ordered by ``order`` within each key (``order`` should make that
@@ -86,7 +64,12 @@ def neighbour_in_key(df: DataFrame, keys: Sequence[Column], order: Sequence[Colu
     pieces = staged.groupBy(*key_names, "_part").agg(F.min(ordered).alias("_lo"), F.max(ordered).alias("_hi"))
     adjacent = Window.partitionBy(*key_names).orderBy("_part")
     take = F.lead("_lo").over(adjacent) if offset == 1 else F.lag("_hi").over(adjacent)
-    links = pieces.select(*key_names, "_part", take.getField("_v").alias("_across"))
-    joined = local.join(sized_broadcast(links), [*key_names, "_part"], "left")
+    # Only pieces that have a neighbour are looked up; NULL keys have theirs like any other.
+    links = pieces.select(*[F.col(n).alias(f"_l{n}") for n in key_names], F.col("_part").alias("_lpart"),
+                          take.alias("_link")).where(F.col("_link").isNotNull())
+    same = F.col("_part") == F.col("_lpart")
+    for n in key_names:
+        same = same & F.col(n).eqNullSafe(F.col(f"_l{n}"))
+    joined = local.join(sized_broadcast(links), same, "left").withColumn("_across", F.col("_link").getField("_v"))
     result = F.when(F.col("_edge"), F.col("_across")).otherwise(F.col("_within"))
     return joined.select(*df.columns, result.alias(out))

@@ -68,9 +68,12 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         F.count("value").alias("distinct_count"),
         F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank_count"),
     )
-    return summary.select(F.lit(table_name).alias("table_name"), "column_name",
-                          *[F.col(c).cast("long").alias(c) for c in
-                            ("row_count", "null_count", "distinct_count", "blank_count")])
+    # A table without rows still has a row per column.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(summary, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+          ("row_count", "null_count", "distinct_count", "blank_count")])
 
 
 def duplicate_row_counts(df: DataFrame, table_name: str) -> DataFrame:

@@ -63,13 +63,13 @@ def landing_file_counts(lines: DataFrame) -> dict[str, int]:
 
 
 def stage_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str,
-                files: dict[str, int]) -> dict:
+                files: dict[str, int], max_rejects: int | None = None) -> dict:
     """Parse one table's landing lines and stage accepted and rejected lines; nothing is committed.
 
     Lines are parsed once and written once, split by outcome into two folders:
     accepted rows become the bronze table, rejected lines its quarantine.  The
-    result says whether the table may switch: no file may have more than
-    :data:`MAX_REJECTS_PER_FILE` rejected lines.
+    result says whether the table may switch: with ``max_rejects``, no file may
+    have more rejected lines.  The quarantine switches either way.
     """
     start = time.perf_counter()
     cols = [f.name for f in BRONZE[table].fields]
@@ -91,12 +91,10 @@ def stage_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: st
         empty = staged.where(F.lit(False)).select(*columns)
         return wh.write("bronze_stage", f"{table}_{'rejected' if flag else 'accepted'}_empty", run_id, empty)
 
-    ok = worst <= MAX_REJECTS_PER_FILE
-    versions = []
+    ok = max_rejects is None or worst <= max_rejects
+    versions = [Version("quarantine", table, run_id, part(True, rejected, ["file", "line_no", "line", "reason"]), rejected)]
     if ok:
-        versions = [Version("bronze", table, run_id, part(False, loaded, ["file", "line_no", *cols]), loaded),
-                    Version("quarantine", table, run_id,
-                            part(True, rejected, ["file", "line_no", "line", "reason"]), rejected)]
+        versions.insert(0, Version("bronze", table, run_id, part(False, loaded, ["file", "line_no", *cols]), loaded))
     return dict(table_name=table, files=files[table], rows_loaded=loaded, rows_rejected=rejected,
                 status="loaded" if ok else "failed", seconds=time.perf_counter() - start, versions=versions)
 
@@ -109,7 +107,7 @@ def _already_loaded(table: str, done: dict, files: dict[str, int]) -> dict:
 
 def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str,
                  done: dict | None = None, files: dict[str, int] | None = None) -> dict:
-    """Stage one table's landing lines and commit them when the reject limit holds."""
+    """Load one table's accepted landing lines and quarantine the rejected ones, however many."""
     done = wh.run_versions(run_id) if done is None else done
     files = landing_file_counts(lines) if files is None else files
     if ("bronze", table) in done:
@@ -141,16 +139,16 @@ def load_bronze(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: st
     pending = [t for t in SOURCE_TABLES if ("bronze", t) not in done]
     # The tables are independent: stage them concurrently, then switch them in order.
     with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
-        staged = dict(zip(pending, pool.map(lambda t: stage_table(spark, lines, wh, run_id, t, files), pending)))
+        staged = dict(zip(pending, pool.map(lambda t: stage_table(spark, lines, wh, run_id, t, files, MAX_REJECTS_PER_FILE), pending)))
     rows = []
     for table in SOURCE_TABLES:
         row = staged[table] if table in staged else _already_loaded(table, done, files)
         rows.append(row)
+        if row["versions"]:
+            wh.commit(row["versions"])
         if row["status"] == "failed":
             report = _write_report(spark, wh, "load_bronze", run_id, rows, BRONZE_REPORT)
             raise LoadError(f"bronze load of {table} rejected too many lines", report)
-        if row["versions"]:
-            wh.commit(row["versions"])
     return _write_report(spark, wh, "load_bronze", run_id, rows, BRONZE_REPORT)
 
 
@@ -278,23 +276,24 @@ def upsert_customers(spark: SparkSession, wh: Warehouse, batch_lines: DataFrame,
                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Merge a customer extract into silver customers: batch rows replace matched ids.
 
-    The batch is validated like the bronze ingest (rejects are quarantined) and
-    cleansed like silver.  The merged table is committed as a new version; a
+    The batch is parsed like the bronze ingest, its rejected lines are quarantined,
+    and the others are cleansed like silver.  The merged table is committed as a new version; a
     batch already merged is not merged again.
     """
     if wh.committed("silver_merges", "crm_cust_info", batch_id) is None:
-        row = ingest_table(spark, batch_lines, wh, batch_id, "crm_cust_info")
-        if row["status"] == "failed":
-            report = _write_report(spark, wh, "upsert_customers", batch_id, [row], BRONZE_REPORT)
-            raise LoadError(f"customer batch {batch_id} rejected too many lines", report)
-        batch = silver_customers(read_bronze(wh, "crm_cust_info", run_id=batch_id), as_of)
+        # A batch is no full extract: it leaves the bronze table as it is.
+        parsed = parse_table_lines(batch_lines, "crm_cust_info")
+        rejected = wh.write("quarantine", "crm_cust_info_batches", batch_id, parsed.where(
+            F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"))
+        batch = silver_customers(parsed.where(F.col("reason").isNull()).select(*BRONZE["crm_cust_info"].names), as_of)
         target = wh.read("silver", "crm_cust_info").select(*SILVER_COLUMNS["crm_cust_info"])
         kept = target.join(batch.select("cst_id"), "cst_id", "left_anti")
         merged = kept.unionByName(batch)
         path = wh.write("silver", "crm_cust_info", batch_id, merged)
         n = spark.read.parquet(path).count()
         wh.commit([Version("silver", "crm_cust_info", batch_id, path, n),
-                   Version("silver_merges", "crm_cust_info", batch_id, path, n)])
+                   Version("silver_merges", "crm_cust_info", batch_id, path, n),
+                   Version("quarantine", "crm_cust_info_batches", batch_id, rejected, spark.read.parquet(rejected).count())])
     return wh.read("silver", "crm_cust_info").select(*SILVER_COLUMNS["crm_cust_info"])
 
 

@@ -319,7 +319,7 @@ def _ranked_products(gold: Gold, k: int, descending: bool) -> DataFrame:
         _sum_long("sales_amount").alias("total_sales"))
     top = top_k_with_ties(totals, "total_sales", k, descending=descending)
     dim = gold.dim_products.select("product_key", "product_number", "product_name")
-    return sized_broadcast(top).join(dim, "product_key", "left").select(
+    return sized_broadcast(top).join(dim, "product_key").select(
         "product_key", "product_number", "product_name", "total_sales", "rank")
 
 
@@ -340,7 +340,7 @@ def top_customers_by_revenue(gold: Gold, k: int = 10) -> DataFrame:
         F.countDistinct("order_number").cast("long").alias("order_count"))
     top = top_k_with_ties(totals, "total_sales", k)
     dim = gold.dim_customers.select("customer_key", "customer_id", "first_name", "last_name")
-    return sized_broadcast(top).join(dim, "customer_key", "left").select(
+    return sized_broadcast(top).join(dim, "customer_key").select(
         "customer_key", "customer_id", "first_name", "last_name", "total_sales", "order_count", "rank")
 
 

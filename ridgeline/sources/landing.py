@@ -18,9 +18,9 @@ from ridgeline.functions.dates import calendar_date
 from ridgeline.schemas import BRONZE, LANDING_PREFIX, MAX_TEXT
 
 # Whole numbers: optional surrounding spaces and sign, digits only.
-_INTEGER = r"^ *[+-]?[0-9]+ *$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-5][0-9])?\z"
 
 REASON_FIELD_COUNT = "field_count"
 REASON_CONVERSION = "conversion"

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ class Warehouse:
 
     def commit(self, versions: list[Version]) -> None:
         """Switch every table in ``versions`` to its new folder in one log append."""
-        now = datetime.now()
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
         rows = [(v.layer, v.table_name, v.run_id, v.path, int(v.row_count), now) for v in versions]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.keys import assign_dense_key
@@ -32,16 +33,17 @@ def test_top_k_keeps_ties(spark):
 def test_neighbours_survive_a_hot_key(spark):
     from ridgeline.operators.history import neighbour_in_key
     # Made-up rows: one key holds most of them, and one order value repeats.
-    rows = [("hot", i, i * 10) for i in range(300)] + [("cold", i, i) for i in range(5)] + [("hot", 7, 70)]
+    rows = [(k, i, i * 10) for k in ("hot", None) for i in range(300)] + [("cold", i, i) for i in range(5)] + [("hot", 7, 70)]
     df = spark.createDataFrame(rows, "k string, o int, v int").repartition(4)
     coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         for offset in (1, -1):
-            plain = neighbour_in_key(df, [F.col("k")], [F.col("o")], F.col("v"), "n", offset)
-            split = neighbour_in_key(df, [F.col("k")], [F.col("o")], F.col("v"), "n", offset, small_rows=0)
-            assert sorted(plain.collect()) == sorted(split.collect())
-            assert split.where(F.col("n").isNull()).count() == 2
+            within = Window.partitionBy("k").orderBy("o", "v")
+            plain = df.withColumn("n", (F.lead if offset == 1 else F.lag)("v").over(within))
+            split = neighbour_in_key(df, [F.col("k")], [F.col("o")], F.col("v"), "n", offset)
+            assert sorted(map(str, plain.collect())) == sorted(map(str, split.collect()))
+            assert split.where(F.col("n").isNull()).count() == 3
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
 
@@ -50,6 +52,6 @@ def test_components_settle_quickly_on_a_long_chain(spark):
     from ridgeline.operators.graph import connected_components
     # Made-up chain 0-1-2-...-299: node i shares group i with node i + 1, plus a separate pair.
     rows = [(i, f"g{i}") for i in range(299)] + [(i + 1, f"g{i}") for i in range(299)] + [(1000, "x"), (1001, "x")]
-    comps = connected_components(spark.createDataFrame(rows, "node long, group string"), max_rounds=20)
+    comps = connected_components(spark.createDataFrame(rows, "node long, group string"))
     labels = {r.node: r.component for r in comps.collect()}
     assert all(labels[i] == 0 for i in range(300)) and labels[1000] == labels[1001] == 1000

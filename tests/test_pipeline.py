@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.plans import pipeline
+from ridgeline.sources.landing import accepted_rows
 from ridgeline.schemas import GOLD_COLUMNS, SOURCE_TABLES
 from ridgeline.sources.scratch import fresh_folder
 from ridgeline.sources.tables import read_sources, read_table
@@ -53,7 +54,8 @@ def test_customer_upsert_is_idempotent(spark, small_dir):
     assert _rows(pipeline.upsert_customers(spark, wh, lines, "batch-1")) == merged
     ids = [r.cst_id for r in merged]
     assert len(ids) == len(set(ids))
-    batch = pipeline.silver_customers(pipeline.read_bronze(wh, "crm_cust_info", run_id="batch-1"))
+    batch = pipeline.silver_customers(accepted_rows(lines, "crm_cust_info"))
+    assert wh.committed("bronze", "crm_cust_info") is None  # a batch is no full extract
     expected_ids = set(r.cst_id for r in initial.collect()) | set(r.cst_id for r in batch.collect())
     assert set(ids) == expected_ids
 
