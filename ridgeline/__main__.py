@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--landing", required=True)
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--run-id", required=True)
+    refresh.add_argument("--as-of", type=datetime.fromisoformat,
+                         help="run time stamped on silver rows (default: now); repeat it when resuming a run")
     run = sub.add_parser("run", help="run one job over a folder of source tables")
     run.add_argument("job", choices=sorted(_jobs()))
     run.add_argument("--source-dir", required=True)
@@ -48,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         from ridgeline.sources.text_files import read_numbered_lines
         from ridgeline.sources.warehouse import Warehouse
         lines = read_numbered_lines(spark, f"{args.landing.rstrip('/')}/*/*", base=args.landing)
-        report = pipeline.warehouse_refresh(spark, lines, Warehouse(spark, args.warehouse), args.run_id)
+        report = pipeline.warehouse_refresh(spark, lines, Warehouse(spark, args.warehouse), args.run_id,
+                                            args.as_of or datetime.now())
         report.show(truncate=False)
     else:
         result = _jobs()[args.job](spark, args.source_dir)

@@ -347,17 +347,17 @@ def check_product_cost_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_product_date_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver product versions that end before they start."""
-    return product_date_order(silver_from_source(spark, source_dir)["crm_prd_info"])
+    return product_date_order(silver_from_source(spark, source_dir, tables=["crm_prd_info"])["crm_prd_info"])
 
 
 def check_sales_date_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales lines ordered after shipping or due date."""
-    return sales_date_order(silver_from_source(spark, source_dir)["crm_sales_details"])
+    return sales_date_order(silver_from_source(spark, source_dir, tables=["crm_sales_details"])["crm_sales_details"])
 
 
 def check_sales_measures_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales lines with bad or inconsistent measures."""
-    return sales_measures(silver_from_source(spark, source_dir)["crm_sales_details"])
+    return sales_measures(silver_from_source(spark, source_dir, tables=["crm_sales_details"])["crm_sales_details"])
 
 
 def check_future_birthdates_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,19 +367,19 @@ def check_future_birthdates_job(spark: SparkSession, source_dir: str) -> DataFra
 
 def erp_ids_matching_crm_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP demographic ids that match a CRM customer number."""
-    s = silver_from_source(spark, source_dir)
+    s = silver_from_source(spark, source_dir, tables=["erp_cust_az12", "crm_cust_info"])
     return erp_ids_matching_crm(s["erp_cust_az12"], s["crm_cust_info"])
 
 
 def erp_ids_missing_from_crm_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP rows whose id matches no CRM customer number."""
-    s = silver_from_source(spark, source_dir)
+    s = silver_from_source(spark, source_dir, tables=["erp_cust_az12", "erp_loc_a101", "crm_cust_info"])
     return erp_ids_missing_from_crm(s["erp_cust_az12"], s["erp_loc_a101"], s["crm_cust_info"])
 
 
 def products_missing_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver product versions with an unknown category id."""
-    s = silver_from_source(spark, source_dir)
+    s = silver_from_source(spark, source_dir, tables=["crm_prd_info", "erp_px_cat_g1v2"])
     return products_missing_category(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
@@ -412,7 +412,7 @@ def sales_repair_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def crm_erp_gender_conflicts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose CRM and ERP genders disagree."""
-    s = silver_from_source(spark, source_dir)
+    s = silver_from_source(spark, source_dir, tables=["crm_cust_info", "erp_cust_az12"])
     return gender_conflicts(s["crm_cust_info"], s["erp_cust_az12"])
 
 

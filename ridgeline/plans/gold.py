@@ -18,6 +18,8 @@ from ridgeline.operators.joins import broadcast_known, sized_broadcast, text_key
 from ridgeline.operators.keys import assign_dense_key_counted
 from ridgeline.plans.silver import silver_from_source
 from ridgeline.schemas import DEFAULT_AS_OF, GOLD_COLUMNS
+from ridgeline.sources.scratch import fresh_folder
+from ridgeline.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -166,24 +168,31 @@ def gold_from_source(spark: SparkSession, source_dir: str, as_of: datetime = DEF
     return build_gold(silver_from_source(spark, source_dir, as_of))
 
 
-def dim_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold customer dimension from the raw tables in ``source_dir``."""
-    s = silver_from_source(spark, source_dir)
-    return dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+def _published(spark: SparkSession, warehouse: str | None, objects: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store gold objects in ``warehouse`` (a new one when none is given) and switch to them together."""
+    return Warehouse(spark, warehouse or fresh_folder(spark, "warehouse")).replace("gold", objects)
 
 
-def dim_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold product dimension from the raw tables in ``source_dir``."""
-    s = silver_from_source(spark, source_dir)
-    return dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+def dim_customers_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the gold customer dimension from the raw tables and publish it in ``warehouse``."""
+    s = silver_from_source(spark, source_dir, tables=["crm_cust_info", "erp_cust_az12", "erp_loc_a101"])
+    rows = dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+    return _published(spark, warehouse, {"dim_customers": rows})["dim_customers"]
 
 
-def fact_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold sales fact from the raw tables in ``source_dir``."""
-    return gold_from_source(spark, source_dir).fact_sales
+def dim_products_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build the gold product dimension from the raw tables and publish it in ``warehouse``."""
+    s = silver_from_source(spark, source_dir, tables=["crm_prd_info", "erp_px_cat_g1v2"])
+    rows = dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return _published(spark, warehouse, {"dim_products": rows})["dim_products"]
+
+
+def fact_sales_job(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build gold from the raw tables, publish fact and dimensions together and return the fact."""
+    return _published(spark, warehouse, gold_from_source(spark, source_dir).objects())["fact_sales"]
 
 
 def fact_sales_point_in_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales linked to the product version valid on their order date."""
-    s = silver_from_source(spark, source_dir)
+    s = silver_from_source(spark, source_dir, tables=["crm_sales_details", "crm_prd_info"])
     return fact_sales_point_in_time(s["crm_sales_details"], s["crm_prd_info"])

@@ -218,7 +218,10 @@ def read_bronze_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def read_silver(wh: Warehouse) -> dict[str, DataFrame]:
-    return {t: wh.read("silver", t).select(*SILVER_COLUMNS[t]) for t in SOURCE_TABLES}
+    """The current silver tables; sales include the batches appended since their last full load."""
+    tables = {t: wh.read("silver", t) for t in SOURCE_TABLES if t != "crm_sales_details"}
+    tables["crm_sales_details"] = read_sales_batches(wh.spark, wh)
+    return {t: tables[t].select(*SILVER_COLUMNS[t]) for t in SOURCE_TABLES}
 
 
 # ---------------------------------------------------------------- gold
@@ -261,8 +264,10 @@ def warehouse_refresh(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_
     bronze = {t: spark.read.parquet(done[("bronze", t)].path).select(*[f.name for f in BRONZE[t].fields])
               for t in SOURCE_TABLES}
     load_silver(spark, bronze, wh, run_id, as_of)
-    gold_counts = {n: v.row_count for n, v in load_gold(spark, read_silver(wh), wh, run_id).items()}
+    # Gold reads this run's own silver, also when another run has finished since.
     done = wh.run_versions(run_id)
+    silver = {t: spark.read.parquet(done[("silver", t)].path).select(*SILVER_COLUMNS[t]) for t in SOURCE_TABLES}
+    gold_counts = {n: v.row_count for n, v in load_gold(spark, silver, wh, run_id).items()}
     rows = [("bronze", t, done[("bronze", t)].row_count) for t in SOURCE_TABLES]
     rows += [("silver", t, done[("silver", t)].row_count) for t in SOURCE_TABLES]
     rows += [("gold", n, gold_counts[n]) for n in GOLD_COLUMNS]
@@ -312,39 +317,37 @@ def append_sales(spark: SparkSession, wh: Warehouse, batch_lines: DataFrame, as_
     parsed = parse_table_lines(lines, "crm_sales_details")
     rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
     cleansed = (silver_sales(parsed.where(F.col("reason").isNull()), as_of, keep=["file"])
-                .drop("dwh_create_date")
-                .withColumn("load_batch", F.col("file"))
-                .drop("file"))
+                .withColumnRenamed("file", "load_batch"))
     attempt = uuid.uuid4().hex[:8]
     stage = wh.write("silver_sales_batches", "stage", attempt, cleansed)
     quarantine = wh.write("quarantine", "crm_sales_details_batches", attempt, rejected)
-    staged = spark.read.parquet(stage)
-    # One small row per batch (landing file).
-    counts = staged.groupBy("load_batch").agg(F.count(F.lit(1)).alias("n")).collect()
+    # One small row per batch (landing file), also for a file without any accepted line.
+    outcomes = (spark.read.parquet(stage).select(F.col("load_batch").alias("file"), F.lit(1).alias("accepted"))
+                .unionByName(spark.read.parquet(quarantine).select("file", F.lit(0).alias("accepted"))))
+    counts = outcomes.groupBy("file").agg(F.sum("accepted").alias("n"), F.count(F.lit(1)).alias("lines")).collect()
     if counts:
         # Every batch written by this call lives in one folder and switches in one commit.
-        wh.commit([Version("silver_sales_batches", "crm_sales_details", r["load_batch"], stage, r["n"])
-                   for r in counts]
-                  + [Version("quarantine", "crm_sales_details_batches", attempt, quarantine, 0)])
-    return read_sales_batches(spark, wh)
+        wh.commit([Version("silver_sales_batches", "crm_sales_details", r["file"], stage, r["n"]) for r in counts]
+                  + [Version("quarantine", "crm_sales_details_batches", attempt, quarantine,
+                             sum(r["lines"] - r["n"] for r in counts))])
+    return read_sales_batches(spark, wh).select(*SALES_BATCH_COLUMNS)
 
 
 def start_sales_table(spark: SparkSession, wh: Warehouse, raw_sales: DataFrame,
                       as_of: datetime = DEFAULT_AS_OF) -> None:
-    """Commit the initial silver sales rows as batch 'initial' (once)."""
-    if wh.committed("silver_sales_batches", "crm_sales_details", "initial") is not None:
-        return
-    initial = silver_sales(raw_sales, as_of).drop("dwh_create_date").withColumn("load_batch", F.lit("initial"))
-    path = wh.write("silver_sales_batches", "crm_sales_details", "initial", initial)
-    wh.commit([Version("silver_sales_batches", "crm_sales_details", "initial", path,
-                       spark.read.parquet(path).count())])
+    """Load silver sales in full unless the warehouse has them already."""
+    if wh.committed("silver", "crm_sales_details") is None:
+        wh.replace("silver", {"crm_sales_details": silver_sales(raw_sales, as_of)})
 
 
 def read_sales_batches(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Every committed sales batch, read as one table."""
-    paths = [r["path"] for r in wh.committed_runs("silver_sales_batches", "crm_sales_details")
-             .select("path").distinct().collect()]
-    return spark.read.parquet(*paths).select(*SALES_BATCH_COLUMNS)
+    """Silver sales: the last full load as batch 'initial' and the batches appended since."""
+    full = wh.committed("silver", "crm_sales_details")
+    if full is None:
+        raise LookupError(f"no committed silver sales under {wh.root}")
+    sales = spark.read.parquet(full.path).withColumn("load_batch", F.lit("initial"))
+    appended = wh.committed_since(full, "silver_sales_batches")
+    return sales.unionByName(spark.read.parquet(*appended)) if appended else sales
 
 
 # ---------------------------------------------------------------- jobs over a source folder

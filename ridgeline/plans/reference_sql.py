@@ -531,12 +531,15 @@ CUSTOMER_HISTORY = """
 WITH v AS (SELECT DISTINCT * FROM crm_cust_info WHERE cst_id IS NOT NULL),
 n AS (SELECT *, lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date NULLS FIRST,
         cst_key NULLS FIRST, cst_firstname NULLS FIRST, cst_lastname NULLS FIRST,
-        cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST) AS nxt FROM v)
+        cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST) AS nxt,
+    row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, cst_key DESC NULLS LAST,
+        cst_firstname DESC NULLS LAST, cst_lastname DESC NULLS LAST, cst_marital_status DESC NULLS LAST,
+        cst_gndr DESC NULLS LAST) AS from_last FROM v)
 SELECT cst_id, cst_key, trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
   CASE upper(rtrim(cst_marital_status, ' ')) WHEN 'M' THEN 'Married' WHEN 'S' THEN 'Single' ELSE 'N/A' END
     AS cst_marital_status,
   CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'N/A' END AS cst_gndr,
-  cst_create_date AS valid_from, CAST(nxt - INTERVAL 1 DAY AS DATE) AS valid_to, nxt IS NULL AS is_current
+  cst_create_date AS valid_from, CAST(nxt - INTERVAL 1 DAY AS DATE) AS valid_to, from_last = 1 AS is_current
 FROM n
 """
 

@@ -434,9 +434,9 @@ yearly_product_performance_job = _gold_job(yearly_product_performance,
 
 def order_fulfilment_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fulfilment times per order year from silver sales."""
-    return order_fulfilment_times(silver_from_source(spark, source_dir)["crm_sales_details"])
+    return order_fulfilment_times(silver_from_source(spark, source_dir, tables=["crm_sales_details"])["crm_sales_details"])
 
 
 def product_cost_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost history of product versions from silver products."""
-    return product_cost_history(silver_from_source(spark, source_dir)["crm_prd_info"])
+    return product_cost_history(silver_from_source(spark, source_dir, tables=["crm_prd_info"])["crm_prd_info"])

@@ -22,7 +22,9 @@ from ridgeline.functions import (
 )
 from ridgeline.operators.history import latest_per_key, neighbour_in_key
 from ridgeline.schemas import DEFAULT_AS_OF, SOURCE_TABLES
-from ridgeline.sources.tables import read_sources, read_table
+from ridgeline.sources.scratch import fresh_folder
+from ridgeline.sources.tables import read_table
+from ridgeline.sources.warehouse import Warehouse
 
 
 def _stamp(as_of: datetime):
@@ -125,7 +127,8 @@ def customer_history(raw: DataFrame) -> DataFrame:
     versions = raw.where(F.col("cst_id").isNotNull()).distinct()
     order = [F.col(c) for c in ("cst_create_date", "cst_key", "cst_firstname", "cst_lastname",
                                 "cst_marital_status", "cst_gndr")]
-    chained = neighbour_in_key(versions, [F.col("cst_id")], order, F.col("cst_create_date"), "_next")
+    # A struct tells a next version without a date from no next version.
+    chained = neighbour_in_key(versions, [F.col("cst_id")], order, F.struct("cst_create_date"), "_next")
     return chained.select(
         F.col("cst_id").cast("long").alias("cst_id"), "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -133,7 +136,7 @@ def customer_history(raw: DataFrame) -> DataFrame:
         decode_marital_status("cst_marital_status").alias("cst_marital_status"),
         decode_crm_gender("cst_gndr").alias("cst_gndr"),
         F.col("cst_create_date").alias("valid_from"),
-        F.date_sub(F.col("_next"), 1).alias("valid_to"),
+        F.date_sub(F.col("_next.cst_create_date"), 1).alias("valid_to"),
         F.col("_next").isNull().alias("is_current"),
     )
 
@@ -153,16 +156,20 @@ def build_silver(raw: dict[str, DataFrame], as_of: datetime = DEFAULT_AS_OF) ->
     return {name: BUILDERS[name](raw[name], as_of) for name in SOURCE_TABLES}
 
 
-def silver_from_source(spark: SparkSession, source_dir: str,
-                       as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    return build_silver(read_sources(spark, source_dir), as_of)
+def silver_from_source(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+                       tables: Sequence[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
+    """The silver form of ``tables``; no other source table is read."""
+    return {name: BUILDERS[name](read_table(spark, source_dir, name), as_of) for name in tables}
 
 
 def _job(table: str):
-    def job(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-        return BUILDERS[table](read_table(spark, source_dir, table), as_of)
+    def job(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF,
+            warehouse: str | None = None) -> DataFrame:
+        rows = BUILDERS[table](read_table(spark, source_dir, table), as_of)
+        return Warehouse(spark, warehouse or fresh_folder(spark, "warehouse")).replace("silver", {table: rows})[table]
     job.__name__ = f"{BUILDERS[table].__name__}_job"
-    job.__doc__ = f"{BUILDERS[table].__doc__}\n\nReads ``{table}`` from ``source_dir``."
+    job.__doc__ = (f"{BUILDERS[table].__doc__}\n\nReads ``{table}`` from ``source_dir`` and replaces "
+                   "the silver table in ``warehouse`` (a new one when none is given).")
     return job
 
 

@@ -13,7 +13,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -66,6 +66,14 @@ class Warehouse:
         rows = [(v.layer, v.table_name, v.run_id, v.path, int(v.row_count), now) for v in versions]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def replace(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write new versions of ``tables``, switch to all of them together and return them as stored."""
+        run_id = uuid.uuid4().hex
+        paths = {name: self.write(layer, name, run_id, df) for name, df in tables.items()}
+        stored = {name: self.spark.read.parquet(path) for name, path in paths.items()}
+        self.commit([Version(layer, name, run_id, path, stored[name].count()) for name, path in paths.items()])
+        return stored
+
     # ------------------------------------------------------------ reading
 
     def log(self) -> DataFrame:
@@ -90,11 +98,12 @@ class Warehouse:
         r = newest[0]
         return Version(r["layer"], r["table_name"], r["run_id"], r["path"], r["row_count"])
 
-    def committed_runs(self, layer: str, table_name: str) -> DataFrame:
-        """Every committed version of a table, newest first per run id."""
-        log = self.log().where((F.col("layer") == layer) & (F.col("table_name") == table_name))
-        w = Window.partitionBy("run_id").orderBy(F.col("committed_at").desc(), F.col("path").desc())
-        return log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    def committed_since(self, version: Version, layer: str) -> list[str]:
+        """Folders that ``layer`` gained for the table of ``version`` after that version was committed."""
+        log = self.log().where(F.col("table_name") == version.table_name)
+        start = log.where(F.col("path") == version.path).agg(F.max("committed_at")).first()[0]
+        later = log.where((F.col("layer") == layer) & (F.col("committed_at") > F.lit(start)))
+        return sorted(r["path"] for r in later.select("path").distinct().collect())
 
     def read(self, layer: str, table_name: str) -> DataFrame:
         v = self.committed(layer, table_name)

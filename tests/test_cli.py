@@ -23,7 +23,10 @@ def test_refresh_from_csv_files(spark, small_dir, scratch_dir):
         with open(os.path.join(root, name), "w", newline="") as handle:
             handle.write("\n".join(line for _, line in sorted(rows)) + "\n")
     warehouse = fresh_folder(spark, "cli-warehouse")
-    assert main(["refresh", "--landing", root, "--warehouse", warehouse, "--run-id", "r1"]) == 0
+    assert main(["refresh", "--landing", root, "--warehouse", warehouse, "--run-id", "r1",
+                 "--as-of", "2026-03-04T05:06:07"]) == 0
     from ridgeline.sources.warehouse import Warehouse
     wh = Warehouse(spark, warehouse)
     assert wh.committed("gold", "fact_sales", "r1") is not None
+    stamps = wh.read("silver", "crm_sales_details").select("dwh_create_date").distinct().collect()
+    assert [str(r[0]) for r in stamps] == ["2026-03-04 05:06:07"]

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.plans import pipeline
+from ridgeline.plans import gold, pipeline, silver
 from ridgeline.sources.landing import accepted_rows
 from ridgeline.schemas import GOLD_COLUMNS, SOURCE_TABLES
 from ridgeline.sources.scratch import fresh_folder
@@ -68,3 +68,28 @@ def test_sales_batches_apply_once(spark, small_dir):
     twice = pipeline.append_sales(spark, wh, lines).count()
     accepted = pipeline.parse_table_lines(lines, "crm_sales_details").where(F.col("reason").isNull()).count()
     assert once == twice == read_table(spark, small_dir, "crm_sales_details").count() + accepted
+    assert pipeline.read_sales_batches(spark, wh).count() == once
+    # A file with rejected lines only is recorded as applied too; the lines are made up for the test.
+    bad = spark.createDataFrame([("source_crm/sales_details_990.csv", n, "x") for n in (1, 2)],
+                                "file string, line_no bigint, line string")
+    assert pipeline.append_sales(spark, wh, bad).count() == once
+    assert wh.committed("silver_sales_batches", "crm_sales_details", "source_crm/sales_details_990.csv").row_count == 0
+    # A new full load takes the place of the batches before it.
+    wh.replace("silver", {"crm_sales_details": pipeline.silver_sales(read_table(spark, small_dir, "crm_sales_details"))})
+    assert pipeline.read_sales_batches(spark, wh).count() == once - accepted
+
+
+def test_silver_and_gold_jobs_replace_their_tables(spark, small_dir):
+    root = fresh_folder(spark, "test-wh")
+    wh = Warehouse(spark, root)
+    assert _rows(silver.silver_locations_job(spark, small_dir, warehouse=root)) == _rows(wh.read("silver", "erp_loc_a101"))
+    assert _rows(gold.dim_products_job(spark, small_dir, warehouse=root)) == _rows(wh.read("gold", "dim_products"))
+
+
+def test_only_the_last_version_of_a_customer_is_current(spark):
+    rows = [(1, "a", None), (1, "b", None), (2, "c", None)]
+    raw = spark.createDataFrame(rows, "cst_id bigint, cst_key string, cst_create_date date").selectExpr(
+        "cst_id", "cst_key", "'x' cst_firstname", "'y' cst_lastname", "'M' cst_marital_status", "'F' cst_gndr",
+        "cst_create_date")
+    found = {r.cst_key: r.is_current for r in silver.customer_history(raw).collect()}
+    assert found == {"a": False, "b": True, "c": True}
