@@ -11,26 +11,29 @@ def _plan(df) -> str:
 
 
 def test_silver_projections_do_not_shuffle(spark, small_dir):
-    for job in (silver.silver_sales_job, silver.silver_demographics_job, silver.silver_locations_job,
-                silver.silver_categories_job):
-        plan = _plan(job(spark, small_dir))
+    tables = ["crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
+    for rows in silver.silver_from_source(spark, small_dir, tables=tables).values():
+        plan = _plan(rows)
         assert "Exchange" not in plan and "Python" not in plan
 
 
 def test_newest_customer_row_is_limited_before_the_shuffle(spark, small_dir):
-    plan = silver.silver_customers_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    rows = silver.silver_from_source(spark, small_dir, tables=["crm_cust_info"])["crm_cust_info"]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
     exchange = plan.index("Exchange")
     assert "WindowGroupLimit" in plan[exchange:], "a partial limit should run below the exchange"
 
 
 def test_fact_broadcasts_checked_dimensions(spark, small_dir):
-    plan = _plan(gold.fact_sales_job(spark, small_dir))
+    plan = _plan(gold.gold_from_source(spark, small_dir).fact_sales)
     assert plan.count("BroadcastHashJoin") >= 2 and "Python" not in plan
 
 
 def test_dimensions_never_pass_through_one_partition(spark, small_dir):
-    for job in (gold.dim_customers_job, gold.dim_products_job):
-        assert "SinglePartition" not in _plan(job(spark, small_dir))
+    s = silver.silver_from_source(spark, small_dir)
+    for rows in (gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+                 gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])):
+        assert "SinglePartition" not in _plan(rows)
 
 
 def test_report_scans_read_only_needed_columns(spark, small_dir):
