@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridgeline.plans.silver import silver_sales
 from ridgeline.schemas import BRONZE, DEFAULT_AS_OF, LANDING
@@ -24,24 +25,26 @@ from ridgeline.sources.scratch import fresh_folder
 SALES_COLUMNS = [f.name for f in BRONZE["crm_sales_details"].fields]
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landing lines (file, line_no, line) from Parquet files arriving in ``landing_dir``."""
-    return (spark.readStream.schema(LANDING).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def table_files(source_dir: str, table: str) -> str:
+    """A pattern for the stream reader that matches one table, be it a single file or a folder of part files."""
+    return f"{source_dir.rstrip('/')}/{{{table}.parquet}}"
 
 
-def table_stream(spark: SparkSession, folder: str, table: str | None = None,
-                 files_per_batch: int | None = None) -> DataFrame:
-    """Raw sales rows from Parquet files arriving in ``folder``.
-
-    With ``table``, only the file named ``<table>.parquet`` in the folder is read.
-    """
-    reader = spark.readStream.schema(BRONZE["crm_sales_details"])
-    if table is not None:
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
+def _arriving(spark: SparkSession, schema: StructType, path: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def landing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landing lines (file, line_no, line) from Parquet files arriving under ``path``."""
+    return _arriving(spark, LANDING, path, files_per_batch)
+
+
+def table_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw sales rows from Parquet files arriving under ``path``."""
+    return _arriving(spark, BRONZE["crm_sales_details"], path, files_per_batch)
 
 
 def _file_sink(df: DataFrame, out_dir: str, name: str, mode: str = "append"):
@@ -51,6 +54,16 @@ def _file_sink(df: DataFrame, out_dir: str, name: str, mode: str = "append"):
             .trigger(availableNow=True).start())
 
 
+def _epoch_sink(df: DataFrame, out_dir: str, name: str, mode: str) -> None:
+    """Write each epoch's rows to a folder of its own; a replayed epoch writes another, identical attempt."""
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.parquet(f"{out_dir}/{name}/epoch={epoch:012d}/attempt={uuid.uuid4().hex[:12]}")
+
+    (df.writeStream.outputMode(mode).foreachBatch(write)
+     .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+     .trigger(availableNow=True).start().awaitTermination())
+
+
 def cleanse_sales_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                          as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Parse arriving sales CSV lines, cleanse the accepted ones and append them to silver.
@@ -85,15 +98,7 @@ def daily_revenue_stream(spark: SparkSession, sales: DataFrame, out_dir: str,
         F.count(F.lit(1)).cast("long").alias("line_count"),
         F.sum("sls_sales").cast("long").alias("total_sales"))
 
-    def write_snapshot(batch: DataFrame, epoch: int) -> None:
-        # A replayed epoch writes another attempt of the same snapshot; readers take one.
-        folder = f"{out_dir}/snapshots/epoch={epoch:012d}"
-        batch.write.mode("errorifexists").parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
-
-    q = (agg.writeStream.outputMode("complete").foreachBatch(write_snapshot)
-         .option("checkpointLocation", f"{out_dir}/_checkpoints/daily_revenue")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    _epoch_sink(agg, out_dir, "snapshots", "complete")
     snapshots = spark.read.parquet(f"{out_dir}/snapshots")
     last = snapshots.agg(F.max("epoch").alias("e")).first()
     last = snapshots.where(F.col("epoch") == last["e"]).agg(
@@ -118,10 +123,10 @@ def windowed_revenue_stream(spark: SparkSession, sales: DataFrame, out_dir: str,
                             as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily revenue windows over sales event time with a watermark.
 
-    The event time is the cleansed order date.  A window is emitted once the
-    watermark (latest event time seen minus ``delay``) passes its end, and lines
-    older than the watermark are dropped, which bounds the state.  Returns the
-    finished windows written so far.
+    The event time is the cleansed order date.  Lines older than the watermark (latest
+    event time seen minus ``delay``) are dropped, which bounds the state.  Each epoch
+    writes the windows that it changed.  Returns every window with its newest totals;
+    ``is_final`` tells whether the watermark has passed its end, so that it can't change any more.
     """
     cleansed = silver_sales(sales, as_of).where(F.col("sls_order_dt").isNotNull())
     events = cleansed.withColumn("event_time", F.col("sls_order_dt").cast("timestamp"))
@@ -132,20 +137,36 @@ def windowed_revenue_stream(spark: SparkSession, sales: DataFrame, out_dir: str,
                .select(F.col("window.start").cast("date").alias("window_start"),
                        F.col("window.end").cast("date").alias("window_end"),
                        "line_count", "total_sales"))
-    _file_sink(windows, out_dir, "windows").awaitTermination()
-    return spark.read.parquet(f"{out_dir}/windows")
+    _epoch_sink(windows, out_dir, "windows", "update")
+    newest = (spark.read.parquet(f"{out_dir}/windows").groupBy("window_start", "window_end")
+              .agg(F.max_by(F.struct("line_count", "total_sales"), "epoch").alias("totals")))
+    latest = F.max("window_start").cast("timestamp")
+    watermark = newest.agg((latest - F.expr(f"INTERVAL {delay}")).cast("string")).first()[0]
+    return newest.select("window_start", "window_end", "totals.*",
+                         (F.col("window_end").cast("timestamp") <= F.lit(watermark).cast("timestamp")).alias("is_final"))
 
 
 # ---------------------------------------------------------------- jobs over a source folder
 
 
+def streaming_sales_cleanse_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted sales lines of the landing files, read as a stream and cleansed into silver."""
+    return cleanse_sales_stream(spark, table_files(source_dir, "landing_lines"), fresh_folder(spark, "sales-cleanse"))
+
+
+def streaming_late_sales_watermark_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue windows with a watermark over the raw sales table read as a stream."""
+    return windowed_revenue_stream(spark, table_stream(spark, table_files(source_dir, "crm_sales_details")),
+                                   fresh_folder(spark, "sales-windows"))
+
+
 def streaming_daily_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue maintained over the raw sales table read as a stream."""
-    return daily_revenue_stream(spark, table_stream(spark, source_dir, "crm_sales_details"),
+    return daily_revenue_stream(spark, table_stream(spark, table_files(source_dir, "crm_sales_details")),
                                 fresh_folder(spark, "daily-revenue"))
 
 
 def streaming_sales_dedup_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct raw sales rows passed through a streaming deduplication."""
-    return dedup_sales_stream(spark, table_stream(spark, source_dir, "crm_sales_details"),
+    return dedup_sales_stream(spark, table_stream(spark, table_files(source_dir, "crm_sales_details")),
                               fresh_folder(spark, "sales-dedup"))

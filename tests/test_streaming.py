@@ -46,4 +46,23 @@ def test_watermark_drops_only_late_lines(spark):
     stream = streams.table_stream(spark, arrivals, files_per_batch=1)
     windows = {r.window_start: r.total_sales for r in streams.windowed_revenue_stream(spark, stream, out).collect()}
     assert windows[dt.date(2024, 1, 2)] == 10
-    assert len(windows) == 20
+    # 20 days in January and the two in March, which are still open.
+    assert len(windows) == 22
+
+
+def test_jobs_read_tables_in_one_file_or_many(spark, small_dir):
+    raw, lines = (read_table(spark, small_dir, t) for t in ("crm_sales_details", "landing_lines"))
+    parts = fresh_folder(spark, "parts")
+    raw.repartition(3).write.parquet(f"{parts}/crm_sales_details.parquet")
+    lines.repartition(3).write.parquet(f"{parts}/landing_lines.parquet")
+    sales = silver.silver_sales(raw).where(F.col("sls_order_dt").isNotNull())
+    daily = {(r[0], r[1], r[2]) for r in sales.groupBy("sls_order_dt").agg(F.count(F.lit(1)), F.sum("sls_sales")).collect()}
+    accepted = landing.accepted_rows(lines, "crm_sales_details").count()
+    for folder in (small_dir, parts):
+        assert {tuple(r) for r in streams.streaming_daily_revenue_job(spark, folder).collect()} == daily
+        assert streams.streaming_sales_dedup_job(spark, folder).count() == raw.distinct().count()
+        assert streams.streaming_sales_cleanse_job(spark, folder).count() == accepted
+        # All files arrive at once, so no line is late and every window is there, finished or not.
+        windows = streams.streaming_late_sales_watermark_job(spark, folder).collect()
+        assert {(r.window_start, r.line_count, r.total_sales) for r in windows} == daily
+        assert {r.is_final for r in windows} == {True, False}
