@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeline.operators.joins import sized_broadcast
 from ridgeline.sources.scratch import fresh_folder
 
 
@@ -70,6 +69,7 @@ def neighbour_in_key(df: DataFrame, keys: Sequence[Column], order: Sequence[Colu
     same = F.col("_part") == F.col("_lpart")
     for n in key_names:
         same = same & F.col(n).eqNullSafe(F.col(f"_l{n}"))
-    joined = local.join(sized_broadcast(links), same, "left").withColumn("_across", F.col("_link").getField("_v"))
+    # At most one link per partition border.
+    joined = local.join(F.broadcast(links), same, "left").withColumn("_across", F.col("_link").getField("_v"))
     result = F.when(F.col("_edge"), F.col("_across")).otherwise(F.col("_within"))
     return joined.select(*df.columns, result.alias(out))

@@ -7,30 +7,6 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.text import match_key
 
-# Largest lookup, in rows, that is shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True when ``df`` has no more than ``rows`` rows; reads at most rows + 1."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
-
-    Larger lookups are left to a shuffle join, which adaptive execution may
-    still turn into a broadcast at run time from measured sizes.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def broadcast_known(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Like :func:`sized_broadcast`, but uses a row count already known when given."""
-    if rows is None:
-        return sized_broadcast(df, max_rows)
-    return F.broadcast(df) if rows <= max_rows else df
-
 
 def text_key_join(left: DataFrame, right: DataFrame, left_key: Column | str,
                   right_key: Column | str, how: str = "left") -> DataFrame:

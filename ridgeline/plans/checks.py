@@ -17,7 +17,7 @@ from ridgeline.functions import (
     decode_product_line, match_key, normalize_country, repaired_price, repaired_sales,
     strip_prefix,
 )
-from ridgeline.operators.joins import sized_broadcast, text_key_join
+from ridgeline.operators.joins import text_key_join
 from ridgeline.operators.quality import (
     check_row, column_profile, count_check, duplicate_groups, duplicate_row_counts,
     untrimmed_values, union_all, value_mapping,
@@ -130,7 +130,7 @@ def erp_ids_missing_from_crm(demographics: DataFrame, locations: DataFrame,
 
 def products_missing_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Cleansed product versions whose category id is not in the category table."""
-    cats = sized_broadcast(categories.select(F.col("id").alias("_cat_id")))
+    cats = categories.select(F.col("id").alias("_cat_id"))
     return text_key_join(products, cats, "cat_id", "_cat_id", "left_anti").select(
         "prd_id", "cat_id", "prd_key")
 
@@ -240,12 +240,17 @@ def null_surrogate_keys(gold: Gold) -> DataFrame:
     return union_all(dims + facts)
 
 
+def _with_dimension_keys(gold: Gold) -> DataFrame:
+    """The fact with the dimension keys that its own keys find: ``_pk`` and ``_ck``, NULL for none."""
+    prod = gold.dim_products.select(F.col("product_key").alias("_pk")).distinct()
+    cust = gold.dim_customers.select(F.col("customer_key").alias("_ck")).distinct()
+    return (gold.fact_sales.join(prod, F.col("product_key") == F.col("_pk"), "left")
+            .join(cust, F.col("customer_key") == F.col("_ck"), "left"))
+
+
 def fact_orphan_keys(gold: Gold) -> DataFrame:
     """Fact rows whose product or customer key finds no dimension row."""
-    prod = sized_broadcast(gold.dim_products.select(F.col("product_key").alias("_pk")).distinct())
-    cust = sized_broadcast(gold.dim_customers.select(F.col("customer_key").alias("_ck")).distinct())
-    linked = (gold.fact_sales.join(prod, F.col("product_key") == F.col("_pk"), "left")
-              .join(cust, F.col("customer_key") == F.col("_ck"), "left"))
+    linked = _with_dimension_keys(gold)
     no_product, no_customer = F.col("_pk").isNull(), F.col("_ck").isNull()
     missing = (F.when(no_product & no_customer, F.lit("both"))
                .when(no_product, F.lit("product")).otherwise(F.lit("customer")))
@@ -298,27 +303,30 @@ def gold_quality_report(spark: SparkSession, gold: Gold, names: dict[str, str] |
     ``names`` maps each gold object to the name it was published under.
     """
     names = names or {n: n for n in GOLD_COLUMNS}
+    rows = F.count(F.lit(1))
+    no_product, no_customer = F.count_if(F.col("product_key").isNull()), F.count_if(F.col("customer_key").isNull())
+    # One aggregation per object; the fact is read once, beside its dimensions' keys.
+    totals = {
+        "dim_customers": gold.dim_customers.agg(rows.alias("rows"), no_customer.alias("null_keys")),
+        "dim_products": gold.dim_products.agg(rows.alias("rows"), no_product.alias("null_keys")),
+        "fact_sales": _with_dimension_keys(gold).agg(
+            rows.alias("rows"), (no_product + no_customer).alias("null_keys"),
+            F.count_if(F.col("_pk").isNull()).alias("orphan_product"),
+            F.count_if(F.col("_ck").isNull()).alias("orphan_customer")),
+    }
     frames = []
-    not_empty = gold_not_empty(gold)
-    nulls = null_surrogate_keys(gold)
-    orphans = fact_orphan_keys(gold)
     for obj, df in gold.objects().items():
-        exists = spark.catalog.tableExists(names[obj])
-        missing_cols = len(set(GOLD_COLUMNS[obj]) - set(df.columns))
-        frames.append(spark.range(1).select(*check_row(obj, "exists", F.lit(0 if exists else 1), "object_name")))
-        frames.append(spark.range(1).select(*check_row(obj, "columns", F.lit(missing_cols), "object_name")))
-        frames.append(not_empty.where(F.col("object_name") == obj).select(
-            *check_row(obj, "not_empty", F.when(F.col("has_rows"), 0).otherwise(1), "object_name")))
-        frames.append(nulls.where(F.col("object_name") == obj).agg(
-            *check_row(obj, "null_keys", F.sum("null_count"), "object_name")))
-        if obj != "fact_sales":
-            key = GOLD_COLUMNS[obj][0]
-            frames.append(count_check(duplicate_groups(df, key, flag_null=False), obj,
-                                      "duplicate_keys", "object_name"))
-    frames.append(orphans.agg(*check_row("fact_sales", "orphan_product", F.count_if(
-        F.col("missing").isin("product", "both")), "object_name")))
-    frames.append(orphans.agg(*check_row("fact_sales", "orphan_customer", F.count_if(
-        F.col("missing").isin("customer", "both")), "object_name")))
+        checks = {
+            "exists": F.lit(0 if spark.catalog.tableExists(names[obj]) else 1),
+            "columns": F.lit(len(set(GOLD_COLUMNS[obj]) - set(df.columns))),
+            "not_empty": F.when(F.col("rows") > 0, 0).otherwise(1),
+            **{c: F.col(c) for c in totals[obj].columns if c != "rows"},
+        }
+        frames.append(totals[obj].select(F.inline(F.array(*[
+            F.struct(*check_row(obj, name, violations, "object_name")) for name, violations in checks.items()]))))
+    for obj in ("dim_customers", "dim_products"):
+        repeated = duplicate_groups(gold.objects()[obj], GOLD_COLUMNS[obj][0], flag_null=False)
+        frames.append(count_check(repeated, obj, "duplicate_keys", "object_name"))
     return union_all(frames)
 
 

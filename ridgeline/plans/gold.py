@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions import match_key, prefer_known
-from ridgeline.operators.joins import broadcast_known, sized_broadcast, text_key_join
-from ridgeline.operators.keys import assign_dense_key_counted
+from ridgeline.operators.joins import text_key_join
+from ridgeline.operators.keys import assign_dense_key
 from ridgeline.plans.silver import silver_from_source
 from ridgeline.schemas import DEFAULT_AS_OF, GOLD_COLUMNS
 from ridgeline.sources.scratch import fresh_folder
@@ -58,24 +58,16 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Customer dimension keyed 1..N in ascending ``customer_id`` order."""
-    return dim_customers_counted(customers, demographics, locations)[0]
-
-
-def dim_customers_counted(customers: DataFrame, demographics: DataFrame,
-                          locations: DataFrame) -> tuple[DataFrame, int]:
-    """The customer dimension and its row count."""
     rows = customer_rows(customers, demographics, locations)
     order = [F.col("customer_id").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in GOLD_COLUMNS["dim_customers"][2:]]
-    keyed, n = assign_dense_key_counted(rows, "customer_key", order)
-    return keyed.select(*GOLD_COLUMNS["dim_customers"]), n
+    return assign_dense_key(rows, "customer_key", order).select(*GOLD_COLUMNS["dim_customers"])
 
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with category attributes, unkeyed."""
     current = products.where(F.col("prd_end_dt").isNull())
-    cats = sized_broadcast(categories.select(F.col("id").alias("_cat_id"), "cat", "subcat",
-                                             "maintenance"))
+    cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
     joined = text_key_join(current, cats, "cat_id", "_cat_id")
     return joined.select(
         F.col("prd_id").alias("product_id"),
@@ -93,33 +85,23 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product dimension keyed 1..N by start date (NULL first), then product number."""
-    return dim_products_counted(products, categories)[0]
-
-
-def dim_products_counted(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
-    """The product dimension and its row count."""
     rows = product_rows(products, categories)
     lead = ["start_date", "product_number"]
     rest = [c for c in GOLD_COLUMNS["dim_products"][1:] if c not in lead]
     order = [F.col(c).asc_nulls_first() for c in lead + rest]
-    keyed, n = assign_dense_key_counted(rows, "product_key", order)
-    return keyed.select(*GOLD_COLUMNS["dim_products"]), n
+    return assign_dense_key(rows, "product_key", order).select(*GOLD_COLUMNS["dim_products"])
 
 
-def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFrame,
-               product_rows: int | None = None, customer_rows: int | None = None) -> DataFrame:
+def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """Every cleansed sale with the surrogate keys of its current product and customer.
 
     Each lookup is a left join, so a miss keeps the sale with a NULL key and a
-    repeated business key gives one row per match.  A lookup is broadcast only
-    when its row count is proven small; otherwise it is a shuffle join, where
-    adaptive execution splits partitions skewed by hot or NULL keys.  Row counts
-    of the dimensions, when known, save the counting.
+    repeated business key gives one row per match.  Spark broadcasts a dimension when
+    its measured bytes allow; otherwise the lookup is a shuffle join, where adaptive
+    execution splits partitions skewed by hot or NULL keys.
     """
-    prod = broadcast_known(products_dim.select(
-        "product_key", match_key("product_number").alias("_pkey")), product_rows)
-    cust = broadcast_known(customers_dim.select("customer_key", F.col("customer_id").alias("_cid")),
-                           customer_rows)
+    prod = products_dim.select("product_key", match_key("product_number").alias("_pkey"))
+    cust = customers_dim.select("customer_key", F.col("customer_id").alias("_cid"))
     s = sales.withColumn("_skey", match_key("sls_prd_key"))
     joined = (s.join(prod, F.col("_skey") == F.col("_pkey"), "left")
               .join(cust, F.col("sls_cust_id") == F.col("_cid"), "left"))
@@ -137,10 +119,9 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
 
 def build_gold(silver: dict[str, DataFrame]) -> Gold:
     """Both dimensions (materialised with their keys) and the fact keyed against them."""
-    customers, n_customers = dim_customers_counted(
-        silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products, n_products = dim_products_counted(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    fact = fact_sales(silver["crm_sales_details"], products, customers, n_products, n_customers)
+    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    fact = fact_sales(silver["crm_sales_details"], products, customers)
     return Gold(customers, products, fact)
 
 
@@ -152,9 +133,9 @@ def fact_sales_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame
     and has not ended before it.  NULL dates never match; a sale without a match
     is kept once with NULL version columns.
     """
-    versions = sized_broadcast(products.select(
+    versions = products.select(
         match_key("prd_key").alias("_vkey"), "prd_id", "cat_id", "prd_cost",
-        F.col("prd_start_dt").alias("_vstart"), F.col("prd_end_dt").alias("_vend")))
+        F.col("prd_start_dt").alias("_vstart"), F.col("prd_end_dt").alias("_vend"))
     s = sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales",
                      match_key("sls_prd_key").alias("_skey"))
     cond = ((F.col("_skey") == F.col("_vkey"))

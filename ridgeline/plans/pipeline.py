@@ -16,7 +16,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.operators.joins import sized_broadcast
 from ridgeline.plans.checks import gold_quality_report, silver_quality_report
 from ridgeline.plans.gold import Gold, build_gold
 from ridgeline.plans.silver import BUILDERS, build_silver, silver_customers, silver_sales
@@ -313,7 +312,7 @@ def append_sales(spark: SparkSession, wh: Warehouse, batch_lines: DataFrame, as_
     into one folder, and all of its batches are committed together.
     """
     applied = wh.log().where(F.col("layer") == "silver_sales_batches").select(F.col("run_id").alias("file"))
-    lines = data_lines(batch_lines, "crm_sales_details").join(sized_broadcast(applied), "file", "left_anti")
+    lines = data_lines(batch_lines, "crm_sales_details").join(applied, "file", "left_anti")
     parsed = parse_table_lines(lines, "crm_sales_details")
     rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
     cleansed = (silver_sales(parsed.where(F.col("reason").isNull()), as_of, keep=["file"])

@@ -17,7 +17,6 @@ from ridgeline.functions import (
     age_band, as_date_literal, month_start, months_between_calendar, whole_years,
 )
 from ridgeline.operators.history import neighbour_in_key
-from ridgeline.operators.joins import sized_broadcast
 from ridgeline.operators.ranking import top_k_with_ties
 from ridgeline.plans.gold import Gold, gold_from_source
 from ridgeline.plans.silver import silver_from_source
@@ -85,7 +84,7 @@ def customer_report(gold: Gold, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     hist = customer_history(gold.fact_sales)
     dim = gold.dim_customers.select("customer_key", "customer_number", "first_name",
                                     "last_name", "birthdate")
-    joined = hist.join(sized_broadcast(dim), "customer_key", "left")
+    joined = hist.join(dim, "customer_key", "left")
     age = whole_years("birthdate", on)
     total = F.col("total_sales")
     return joined.select(
@@ -116,7 +115,7 @@ def product_report(gold: Gold, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
         F.avg(F.when((q > 0) & s.isNotNull(), s.cast("double") / q)).alias("avg_selling_price"),
     ).withColumn("lifespan", months_between_calendar("_first", "last_sale_date"))
     dim = gold.dim_products.select("product_key", "product_name", "category", "subcategory", "cost")
-    joined = per_product.join(sized_broadcast(dim), "product_key", "left")
+    joined = per_product.join(dim, "product_key", "left")
     total = F.col("total_sales")
     segment = (F.when(total > 50000, F.lit("High-Performer"))
                .when(total >= 10000, F.lit("Mid-Range")).otherwise(F.lit("Low-Performer")))
@@ -209,24 +208,25 @@ def customer_demographics_pivot(dim_customers: DataFrame) -> DataFrame:
 
 
 def _with_country(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    dim = sized_broadcast(dim_customers.select("customer_key", "country"))
+    dim = dim_customers.select("customer_key", "country")
     return fact.join(dim, "customer_key", "left")
 
 
 def _with_category(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
-    dim = sized_broadcast(dim_products.select("product_key", "category", "subcategory"))
+    dim = dim_products.select("product_key", "category", "subcategory")
     return fact.join(dim, "product_key", "left")
 
 
 def sales_rollup_year_country_category(gold: Gold) -> DataFrame:
     """Revenue by year, country and category with subtotals and a grand total.
 
-    The fact is first reduced to one row per (year, customer, product), so the
-    dimension lookups and the rollup see far fewer rows than the fact holds.
+    Categories are few, so the fact is first reduced to one row per (year, customer,
+    category); the customer lookup and the rollup then see far fewer rows than it holds.
     """
-    reduced = gold.fact_sales.groupBy(F.year("order_date").alias("order_year"), "customer_key", "product_key").agg(
+    reduced = _with_category(gold.fact_sales, gold.dim_products).groupBy(
+        F.year("order_date").alias("order_year"), "customer_key", "category").agg(
         F.sum("sales_amount").alias("_sales"), F.count(F.lit(1)).alias("_lines"))
-    enriched = _with_category(_with_country(reduced, gold.dim_customers), gold.dim_products)
+    enriched = _with_country(reduced, gold.dim_customers)
     rolled = enriched.rollup("order_year", "country", "category").agg(
         F.grouping_id().alias("_gid"),
         F.sum("_sales").cast("long").alias("total_sales"),
@@ -319,7 +319,7 @@ def _ranked_products(gold: Gold, k: int, descending: bool) -> DataFrame:
         _sum_long("sales_amount").alias("total_sales"))
     top = top_k_with_ties(totals, "total_sales", k, descending=descending)
     dim = gold.dim_products.select("product_key", "product_number", "product_name")
-    return sized_broadcast(top).join(dim, "product_key").select(
+    return top.join(dim, "product_key").select(
         "product_key", "product_number", "product_name", "total_sales", "rank")
 
 
@@ -340,14 +340,13 @@ def top_customers_by_revenue(gold: Gold, k: int = 10) -> DataFrame:
         F.countDistinct("order_number").cast("long").alias("order_count"))
     top = top_k_with_ties(totals, "total_sales", k)
     dim = gold.dim_customers.select("customer_key", "customer_id", "first_name", "last_name")
-    return sized_broadcast(top).join(dim, "customer_key").select(
+    return top.join(dim, "customer_key").select(
         "customer_key", "customer_id", "first_name", "last_name", "total_sales", "order_count", "rank")
 
 
 def yearly_product_performance(gold: Gold) -> DataFrame:
     """Each product's yearly revenue against its own average year and previous year."""
-    dim = sized_broadcast(gold.dim_products.where(F.col("product_name").isNotNull())
-                          .select("product_key", "product_name"))
+    dim = gold.dim_products.where(F.col("product_name").isNotNull()).select("product_key", "product_name")
     sales = gold.fact_sales.where(F.col("order_date").isNotNull()).join(dim, "product_key", "inner")
     yearly = sales.groupBy("product_name", F.year("order_date").alias("order_year")).agg(
         _sum_long("sales_amount").alias("current_sales"))

@@ -24,7 +24,7 @@ def test_newest_customer_row_is_limited_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan[exchange:], "a partial limit should run below the exchange"
 
 
-def test_fact_broadcasts_checked_dimensions(spark, small_dir):
+def test_fact_broadcasts_small_dimensions(spark, small_dir):
     plan = _plan(gold.gold_from_source(spark, small_dir).fact_sales)
     assert plan.count("BroadcastHashJoin") >= 2 and "Python" not in plan
 
