@@ -1,14 +1,15 @@
 """Main text of web pages, by templates deduced from the pages of the same host.
 
-A page is read as a sequence of tokens: its container tags, told apart by the path that
-leads to them, and the texts that stand directly in each.  Within a host, tokens with the
-same occurrence vector (which pages hold them) form an equivalence class.
-Classes of several tokens that most of the host's pages hold are its template.  A text
-in the same class as its own container never changes: it belongs to the template, like a
-notice repeated on each page.  What remains are slots that differ from page to page.
-The main text stands in the slots of the article element, or in all slots of a host whose
-pages mark no article; slots in menus, footers, forms and the like never count.
-
+A page is read as a sequence of tokens: its containers, told apart by the path of tags that
+leads to them, and the words of the blocks of text in each.  Within a host, tokens with the
+same occurrence vector (which pages hold them) form an equivalence class.  Classes of
+several tokens that most of the host's pages hold are its template, like a notice repeated
+on each page; texts of an article are content.  What remains are slots that differ from page to page.  The main text stands in the slots of the article
+element, or in all slots of a page that marks no article; slots in menus, footers, forms
+and the like never count, unless they hold the article itself.
+
+Pages with the same main text count as one page, so that an article is no template for
+having many copies.
 An occurrence vector is as long as its host has pages, so it is never built: a hash of each page, combined by exclusive or over the pages, stands for it.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -31,15 +33,17 @@ HIDDEN = frozenset("head script style template noscript svg math iframe object c
                    "datalist title".split())
 RAW = frozenset("script style textarea title iframe noscript".split())
 
-# Elements and class, id or role words that mark something else than the article.
-ASIDE_TAGS = frozenset("nav footer aside form dialog menu button".split())
-ASIDE_WORDS = frozenset(
+# Elements and whole class names, ids or roles that mark something else than the article.
+ASIDE_TAGS = frozenset("nav footer aside dialog menu button".split())
+ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo promotion related "
-    "reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget contentinfo complementary".split())
+    "reply replies share sharing sidebar social sponsor sponsored subscribe toolbar widget contentinfo complementary "
+    "ad-container comment-form comment-list comments-area cookie-banner cookie-notice main-nav nav-menu related-articles "
+    "related-posts share-buttons sidebar-widget site-footer site-nav social-links social-share widget-area".split())
 # These mark a page's head outside an article, and the article's own title inside one.
-HEADER_WORDS = frozenset("header masthead".split())
-MAIN_TAGS = frozenset(("article", "main"))
+HEADER_NAMES = frozenset("header masthead site-header page-header".split())
+FRAME_TAGS = frozenset(("html", "body"))
 
 # Elements that hold others and end with their own tag; the template is made of them.
 CONTAINERS = frozenset("html head body article main section header nav footer aside div form dialog menu ul ol li dl table "
@@ -51,48 +55,66 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_NOT_LETTERS = re.compile(r"[^a-z]+")
 
-MAIN, PLAIN, ASIDE = 2, 1, 0
-ROOT = ("", PLAIN)
+
+
+class Container(NamedTuple):
+    """Where a text stands: the tags that lead to it, the asides around it, and the article or main element it belongs to."""
+
+    path: str = ""
+    asides: int = 0
+    owner: str = ""
+    hidden: bool = False
+
+
+ROOT = Container()
+# Elements made for asides weigh more than any number of forms and class names.
+ASIDE_TAG = 1_000_000
 
 MIN_PAGES = 3
 
 
-def _enter(parent: tuple[str, int], name: str, attributes: str) -> tuple[str, int]:
-    """The path and the role of a container inside ``parent``."""
-    marks = " ".join(a or b or c for a, b, c in _MARKS.findall(attributes)).lower() if attributes else ""
-    path, role = f"{parent[0]}/{name}.{marks}" if marks else f"{parent[0]}/{name}", parent[1]
-    words = set(_NOT_LETTERS.split(marks)) if marks else frozenset()
-    if role == ASIDE or name in HIDDEN or name in ASIDE_TAGS or words & ASIDE_WORDS:
-        return path, ASIDE
-    if role == PLAIN and (name == "header" or words & HEADER_WORDS):
-        return path, ASIDE
-    return path, MAIN if name in MAIN_TAGS else role
+def _enter(parent: Container, name: str, attributes: str) -> Container:
+    path = f"{parent.path}/{name}"
+    if parent.hidden or name in HIDDEN:
+        return Container(path, hidden=True)
+    if name in FRAME_TAGS:
+        return parent._replace(path=path)
+    if name == "article" or name == "main":
+        return parent._replace(path=path, owner=parent.owner if parent.owner == "article" else name)
+    names = {n for a, b, c in _MARKS.findall(attributes) for n in (a or b or c).lower().split()} if attributes else frozenset()
+    if name in ASIDE_TAGS or not parent.owner and name == "header":
+        return Container(path, parent.asides + ASIDE_TAG)
+    if name == "form" or names & ASIDE_NAMES or not parent.owner and names & HEADER_NAMES:
+        return Container(path, parent.asides + 1)
+    return parent._replace(path=path)
 
 
-def read_page(page: str) -> list[tuple[tuple[str, int], str]]:
-    """(container, text) runs in page order; texts keep their character references.
+def read_page(page: str) -> list[tuple[Container, str]]:
+    """(container, text) of each block in page order; texts keep their character references.
 
-    A container is (path, role).  Block borders appear as white space in the texts.  Tags
-    that were never opened are ignored, and an end tag closes all it contains.
+    Tags that were never opened are ignored, and an end tag closes all it contains.
     """
-    stack, names, runs, at = [ROOT], [""], [], 0
+    stack, names, blocks, held, at = [ROOT], [""], [], [], 0
     end = len(page)
     while at < end:
         found = _MARKUP.search(page, at)
         if not found:
-            runs.append((stack[-1], page[at:]))
+            held.append(page[at:])
             break
         if found.start() > at:
-            runs.append((stack[-1], page[at:found.start()]))
+            held.append(page[at:found.start()])
         at = found.end()
         name = found[2]
         if not name:
             continue
         name = name.lower()
-        if name not in INLINE:
-            runs.append((stack[-1], " "))
+        if name in VOID and name != "hr":
+            if name not in INLINE:
+                held.append(" ")
+        elif name not in INLINE and held:
+            blocks.append((stack[-1], "".join(held)))
+            held = []
         if name not in CONTAINERS:
             continue
         if found[1]:
@@ -111,7 +133,9 @@ def read_page(page: str) -> list[tuple[tuple[str, int], str]]:
         if not found[3].endswith("/"):
             stack.append(_enter(stack[-1], name, found[3]))
             names.append(name)
-    return runs
+    if held:
+        blocks.append((stack[-1], "".join(held)))
+    return [(c, words) for c, text in blocks if not c.hidden and (words := " ".join(text.split()))]
 
 
 def _hash(*parts: object) -> int:
@@ -128,51 +152,64 @@ def host_of(url: str = "url"):
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """(host, fixed): hashes of the (container, text) pairs that belong to each host's template.
 
-    ``pages`` has page_id, host and html.  A token needs MIN_PAGES pages at least;
+    ``pages`` has host and html.  A token needs MIN_PAGES different pages at least;
     with fewer, nothing tells a template from content.
     """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             found = []
-            for page_id, host, page in zip(*(batch.column(c).to_pylist() for c in ("page_id", "host", "html"))):
-                texts: dict[tuple[str, int], list[str]] = {}
-                for container, text in read_page(page):
-                    texts.setdefault(container, []).append(text)
-                for (path, role), own in texts.items():
-                    # Texts of an article are content however often they are copied.
-                    if role == PLAIN:
-                        seen, own_text = _hash(page_id), " ".join("".join(own).split())
-                        found += [(host, _hash(path), 0, seen), (host, _hash(path), _hash(path, own_text), seen)]
+            for host, page in zip(*(batch.column(c).to_pylist() for c in ("host", "html"))):
+                blocks = read_page(page)
+                seen = _hash(_choose(blocks))
+                # The page itself is a token too; it counts the host's pages.
+                own = {(0, 0, 0)}
+                for container, text in blocks:
+                    if container.owner:  # texts of an article are content
+                        continue
+                    path = _hash(container.path)
+                    own |= {(path, 0, 1), (path, _hash(container.path, text), text.count(" ") + 1)}
+                found += [(host, *token, seen) for token in own]
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["host", "path", "text", "seen"])
-
-    vectors = (pages.mapInArrow(tokens, "host string, path long, text long, seen long").groupBy("host", "path", "text")
-               .agg(F.bit_xor("seen").alias("vector"), F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= MIN_PAGES))
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=["host", "path", "text", "words", "seen"])
+
+    path = fresh_folder(pages.sparkSession, "page-tokens")
+    (pages.mapInArrow(tokens, "host string, path long, text long, words long, seen long").distinct()
+     .groupBy("host", "path", "text", "words").agg(F.bit_xor("seen").alias("vector"), F.count(F.lit(1)).alias("pages"))
+     .where(F.col("pages") >= MIN_PAGES).write.parquet(path))
+    vectors = pages.sparkSession.read.parquet(path)
+    totals = vectors.where("path = 0 AND text = 0").select("host", F.col("pages").alias("host_pages"))
     # A class: tokens of one host with one vector.  Containers have text 0.
-    classes = vectors.groupBy("host", "vector", "pages").agg(
-        F.collect_set(F.when(F.col("text") == 0, F.col("path"))).alias("containers"),
-        F.collect_set(F.when(F.col("text") != 0, F.struct("path", "text"))).alias("texts"))
-    valid = classes.join(totals, "host").where(
-        (2 * F.col("pages") > F.col("host_pages")) & (F.size("containers") + F.size("texts") >= 2))
-    fixed = F.transform(F.filter("texts", lambda t: F.array_contains("containers", t["path"])), lambda t: t["text"])
-    return valid.groupBy("host").agg(F.flatten(F.collect_list(fixed)).alias("fixed")).where(F.size("fixed") > 0)
+    classes = vectors.join(totals, "host").where(2 * F.col("pages") > F.col("host_pages")).groupBy("host", "vector", "pages").agg(
+        F.sum("words").alias("tokens"), F.collect_set(F.when(F.col("text") != 0, F.col("text"))).alias("texts"))
+    return (classes.where("tokens >= 2").groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
+            .where(F.size("fixed") > 0))
+
+
+def _choose(blocks: list[tuple[Container, str]]) -> str:
+    """The blocks of the article, or of a page without one all that stand in no aside, joined by spaces.
+
+    Whatever holds the article is no aside.  The article is the one with the fewest asides
+    around it, or a main element's own text when that has fewer still and is longer.
+    """
+    sizes: dict[tuple[str, int], int] = {}
+    for c, text in blocks:
+        sizes[c.owner, c.asides] = sizes.get((c.owner, c.asides), 0) + len(text)
+    nearest = {owner: min(a for o, a in sizes if o == owner) for owner in {o for o, _ in sizes}}
+    owners = [o for o in ("article", "main") if o in nearest]
+    if owners:
+        depth = nearest[owners[0]]
+        if len(owners) == 2 and nearest["main"] < depth and sizes["main", nearest["main"]] > sizes["article", depth]:
+            depth = nearest["main"]
+        return " ".join(text for c, text in blocks if c.owner and c.asides <= depth)
+    depth = nearest.get("", 0)
+    return " ".join(text for c, text in blocks if c.asides == depth < ASIDE_TAG)
 
 
 def main_text(page: str, fixed: frozenset[int] = frozenset()) -> str:
     """The page's main text: blocks joined by one space, references decoded."""
-    runs = read_page(page)
-    if any(role == MAIN for (_, role), _ in runs):
-        kept = [text if role == MAIN else " " for (_, role), text in runs]
-    else:
-        own: dict[str, list[str]] = {}
-        for (path, role), text in runs:
-            if role == PLAIN:
-                own.setdefault(path, []).append(text)
-        slots = {p for p, texts in own.items() if not fixed or _hash(p, " ".join("".join(texts).split())) not in fixed}
-        kept = [text if role == PLAIN and path in slots else " " for (path, role), text in runs]
-    return " ".join(html.unescape("".join(kept)).split())
+    slots = [(c, text) for c, text in read_page(page) if c.owner or not fixed or _hash(c.path, text) not in fixed]
+    return " ".join(html.unescape(_choose(slots)).split())
 
 
 def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url", markup: str = "html",
@@ -182,7 +219,7 @@ def extract_pages(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                          F.coalesce(F.col(markup), F.lit("")).alias("html"))
     spark = pages.sparkSession
     path = fresh_folder(spark, "page-templates")
-    deduce_templates(given.select("page_id", "host", "html")).write.parquet(path)
+    deduce_templates(given.select("host", "html")).write.parquet(path)
     # One short row per host; Spark broadcasts it when it is small and else splits large hosts.
     placed = given.join(spark.read.parquet(path), "host", "left").select("page_id", "url", "html", "fixed")
     kind = pages.schema[page_id].dataType.simpleString()

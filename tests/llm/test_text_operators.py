@@ -186,6 +186,15 @@ def test_main_text_of_pages(spark):
     assert found[20] == ("", 0) and found[21][0] == "no markup < at all" and found[22] == ("", 0)
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'><article>Story</article>", "<body class=sidebar><p>Story", "<form><nav>Menu</nav><article>Story</article></form>",
+    "<article class='post category-social'>Story</article>", "<div class=social><article>Story</article></div>",
+    "<form><nav>Menu</nav><div>Story</div></form>", "<article>Story<aside><article>Other</article></aside></article>",
+    "<main>Story<div class=related><article>More</article></div></main>"])
+def test_what_holds_the_article_is_no_aside(page):
+    assert html_text.main_text(page) == "Story"
+
+
 def test_mixing_reaches_its_targets(spark, empty):
     # Made-up labels: one word marks toxic texts, another one low quality.
     mark = {0: "fine", 1: "junk", 2: "nasty"}
