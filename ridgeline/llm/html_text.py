@@ -3,8 +3,9 @@
 A page is read as a sequence of tokens: its containers, told apart by the path of tags that
 leads to them, and the words of the blocks of text in each.  Within a host, tokens with the
 same occurrence vector (which pages hold them) form an equivalence class.  Classes of
-several tokens that most of the host's pages hold are its template, like a notice repeated
-on each page; texts of an article are content.  What remains are slots that differ from page to page.  The main text stands in the slots of the article
+several tokens that most of the host's pages hold are its template, inside the article as
+well as around it: a notice repeated on each page goes wherever it stands.  What remains
+are slots that differ from page to page.  The main text stands in the slots of the article
 element, or in all slots of a page that marks no article; slots in menus, footers, forms
 and the like never count, unless they hold the article itself.
 
@@ -165,8 +166,6 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
                 # The page itself is a token too; it counts the host's pages.
                 own = {(0, 0, 0)}
                 for container, text in blocks:
-                    if container.owner:  # texts of an article are content
-                        continue
                     path = _hash(container.path)
                     own |= {(path, 0, 1), (path, _hash(container.path, text), text.count(" ") + 1)}
                 found += [(host, *token, seen) for token in own]
@@ -208,7 +207,7 @@ def _choose(blocks: list[tuple[Container, str]]) -> str:
 
 def main_text(page: str, fixed: frozenset[int] = frozenset()) -> str:
     """The page's main text: blocks joined by one space, references decoded."""
-    slots = [(c, text) for c, text in read_page(page) if c.owner or not fixed or _hash(c.path, text) not in fixed]
+    slots = [(c, text) for c, text in read_page(page) if not fixed or _hash(c.path, text) not in fixed]
     return " ".join(html.unescape(_choose(slots)).split())
 
 

@@ -186,6 +186,18 @@ def test_main_text_of_pages(spark):
     assert found[20] == ("", 0) and found[21][0] == "no markup < at all" and found[22] == ("", 0)
 
 
+def test_template_text_inside_articles_is_dropped(spark):
+    # Made-up pages: a notice stands in each article of one site; the other site has one article at five addresses.
+    page = "<body class='p{0}'><i>{0}</i><article class='post-{0}'><p>Story {0}<p>Please write to us</article>"
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(6)]
+    rows += [(10 + i, "http://b.example/", f"<nav>{i}</nav><article>Copied story</article>") for i in range(5)]
+    rows += [(20 + i, "http://b.example/", f"<article>Own story {i}</article>") for i in range(4)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_pages(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Story {i}" for i in range(6)}, **{10 + i: "Copied story" for i in range(5)},
+                     **{20 + i: f"Own story {i}" for i in range(4)}}
+
+
 @pytest.mark.parametrize("page", [
     "<body class='no-sidebar'><article>Story</article>", "<body class=sidebar><p>Story", "<form><nav>Menu</nav><article>Story</article></form>",
     "<article class='post category-social'>Story</article>", "<div class=social><article>Story</article></div>",
