@@ -35,11 +35,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def mix_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep documents as often as a mix without low-quality and toxic text asks for.
 
-    With nearly all of the weight on one domain, rates are near 1 for its documents and
-    near 0 for the others; rounded to whole copies, they keep each clean one once.
+    With all of the weight on one domain, a rate is the document's chance to belong to it,
+    whatever the others' share of the corpus; rounded to whole copies, it keeps each clean one once.
     """
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    left_out = mixing.mix_to_weights(docs, labels, {"clean": 0.98, "low": 0.01, "toxic": 0.01}).where(F.round("rate") < 1)
+    left_out = mixing.mix_to_weights(docs, labels, {"clean": 1.0, "low": 0.0, "toxic": 0.0}).where(F.round("rate") < 1)
     return without_ids(docs, left_out, "doc_id")
 
 

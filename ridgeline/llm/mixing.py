@@ -138,6 +138,11 @@ def domain_probabilities(docs: DataFrame, classifier: DomainClassifier | None, d
     return given.mapInArrow(judge, f"doc_id {kind}, tokens long, " + ", ".join(f"{n} double" for n in names))
 
 
+def _wanted_chance(weights: dict[str, float]) -> Column:
+    """The chance that a document belongs to a domain with a weight; 1 when all have one."""
+    return F.lit(1.0) - sum((F.col(f"p_{d}") for d in DOMAINS if not weights.get(d)), F.lit(0.0))
+
+
 def fit_rates(judged: DataFrame, targets: dict[str, float]) -> Column:
     """The rate of each row of ``judged`` as an expression, for wanted tokens per domain.
 
@@ -145,19 +150,27 @@ def fit_rates(judged: DataFrame, targets: dict[str, float]) -> Column:
     full step is nearly the unconstrained optimum; what the bound at 0 takes away, later
     steps make up.  A ridge of RIDGE of all tokens keeps a domain that hardly occurs from
     bending the rates of documents that may belong to it by a remote chance only.
+
+    Domains without a target are unwanted: a document's rate starts from its chance to
+    belong to none of them, however rare they are, and the steps adjust the others.
     """
-    p = [F.col(f"p_{d}") for d in DOMAINS]
+    names = [d for d in DOMAINS if targets.get(d)]
+    p = [F.col(f"p_{d}") for d in names]
     size = len(p)
+    rate = _wanted_chance(targets)
+    if not p:
+        return rate
     products = judged.agg(*[F.sum(F.col("tokens") * p[i] * p[j]) for i in range(size) for j in range(size)]).first()
     products = np.array([v or 0.0 for v in products]).reshape(size, size)
     inverse = np.linalg.inv(products + np.eye(size) * max(1.0, RIDGE * products.sum()))
-    wanted = np.array([targets.get(d, 0.0) for d in DOMAINS])
-    rate = F.lit(1.0)
+    wanted = np.array([targets[d] for d in names])
+    own = judged.agg(*[F.sum(F.col("tokens") * x) for x in p]).first()
+    allowed = TOLERANCE * np.maximum(1.0, [v or 0.0 for v in own])
     for _ in range(MAX_STEPS):
         reached = judged.agg(*[F.sum(rate * F.col("tokens") * x) for x in p]).first()
         residual = np.array([v or 0.0 for v in reached]) - wanted
         step = inverse @ residual
-        if np.abs(residual).max() <= TOLERANCE * max(1.0, wanted.sum()) or np.abs(step).max() < TOLERANCE:
+        if (np.abs(residual) <= allowed).all() or np.abs(step).max() < TOLERANCE:
             break
         rate = F.greatest(F.lit(0.0), rate - sum((x * float(s) for x, s in zip(p, step)), F.lit(0.0)))
     return rate
@@ -168,7 +181,8 @@ def mix_to_weights(docs: DataFrame, labels: DataFrame, weights: dict[str, float]
     """(doc_id, tokens, p_<domain>..., rate, copies) for every document.
 
     ``weights`` are the domains' shares of the mix, and ``tokens`` its size; by default
-    the clean documents' expected tokens fill their own share.  ``copies`` rounds the
+    the clean documents' expected tokens, as far as unwanted domains leave them, fill their
+    own share.  A domain with a weight of 0 or none is unwanted.  ``copies`` rounds the
     rate up or down by a hash of the id, so that its mean is the rate.
     """
     spark = docs.sparkSession
@@ -176,7 +190,7 @@ def mix_to_weights(docs: DataFrame, labels: DataFrame, weights: dict[str, float]
     domain_probabilities(docs, train_classifier(docs, labels, doc_id, text), doc_id, text).write.parquet(path)
     judged = spark.read.parquet(path)
     if tokens is None:
-        clean = judged.agg(F.sum(F.col("tokens") * F.col("p_clean"))).first()[0] or 0.0
+        clean = judged.agg(F.sum(F.col("tokens") * F.col("p_clean") * _wanted_chance(weights))).first()[0] or 0.0
         tokens = clean / weights["clean"]
     share = sum(weights.values())
     rate = fit_rates(judged, {d: tokens * w / share for d, w in weights.items()})

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import corpus_pipeline
 import numpy as np
 import plain
 import pytest
@@ -222,3 +223,14 @@ def test_mixing_reaches_its_targets(spark, empty):
     held_out = [likely[i] == kind(i) for i in range(300, 600)]
     assert len(likely) == 600 and sum(held_out) >= 0.98 * len(held_out)
     assert mixing.mix_to_weights(empty, labels, {"clean": 1.0}).count() == 0
+
+
+def test_rare_unwanted_documents_leave_the_mix(spark, scratch_dir):
+    # Made-up labels: 8 of 2,000 texts are toxic and 8 of low quality; one word marks each kind.
+    mark = lambda i: "nasty" if i % 250 == 0 else "junk" if i % 250 == 1 else "fine"
+    docs = spark.createDataFrame([(i, " ".join([f"w{(i * j) % 97}" for j in range(40)] + [mark(i)])) for i in range(2000)],
+                                 "doc_id long, text string")
+    spark.createDataFrame([(i, int(mark(i) != "junk"), int(mark(i) == "nasty")) for i in range(2000)],
+                          "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/rare/labels.parquet")
+    kept = {r["doc_id"] for r in corpus_pipeline.mix_to_targets(spark, docs, f"{scratch_dir}/rare").collect()}
+    assert kept == {i for i in range(2000) if mark(i) == "fine"}
