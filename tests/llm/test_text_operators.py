@@ -162,6 +162,20 @@ def test_repeated_passages(spark, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def test_short_passages_with_one_changed_word_are_linked():
+    rng = np.random.default_rng(8)
+    words = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64)
+    tried = linked = 0
+    for at in range(50):
+        for _ in range(10):
+            passage = words(50)
+            changed = np.where(np.arange(50) == at, words(50), passage)
+            keys = [passages._entries(i, passages.shingles(np.concatenate([words(80), t, words(80)])))["key"]
+                    for i, t in enumerate((passage, changed))]
+            tried, linked = tried + 1, linked + bool(np.intersect1d(*keys).size)
+    assert linked >= 0.99 * tried
+
+
 def test_compact_windows_are_the_widest():
     values = np.random.default_rng(2).integers(0, 2**60, 300, dtype=np.uint64) << np.uint64(4)
     place, left, right = passages.compact_windows(values, 20)
