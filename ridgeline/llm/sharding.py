@@ -3,7 +3,9 @@
 Equal texts form an atomic group that no cut divides.  Groups stand in the order of
 their smallest document id.  A capacity is feasible when filling shards greedily,
 group by group, needs no more than the wanted number of shards; the smallest such
-capacity is found by binary search.
+capacity is found by binary search.  Groups larger than a fair share then get shards of
+their own, and the same search spreads what stands between them over the other shards, as
+long as that makes no shard larger than the first capacity.
 
 The greedy check needs to know which group covers a given position of the running
 total.  Spark's driver never holds all groups: it works on a summary with a bounded
@@ -13,7 +15,7 @@ Spark for finer cells only around the cuts that are still open.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,12 +46,26 @@ class _Starts:
     def refine(self, finer: dict[tuple[int, int], list[tuple[int, int, int, int]]]) -> None:
         self.cells = sorted(c for old in self.cells for c in finer.get(old[:2], [old]))
 
-    def greedy(self, capacity: int, shards: int, hopeful: bool) -> tuple[bool, list[int], set[tuple[int, int]]]:
-        """Fill shards up to ``capacity``; where a start is open, take its best or worst bound."""
+    def greedy(self, capacity: int, shards: int, hopeful: bool,
+               alone: list[tuple[int, int]]) -> tuple[bool, list[int], set[tuple[int, int]]]:
+        """Fill shards up to ``capacity``; where a start is open, take its best or worst bound.
+
+        The groups in ``alone``, as (start, end) in order, fill a shard each, whatever their size.
+        """
         start, cuts, unsure = 0, [], set()
         for _ in range(shards):
-            if start + capacity >= self.total:
+            i = bisect_left(alone, start, key=lambda g: g[0])
+            border = alone[i][0] if i < len(alone) else self.total
+            if border == start < self.total:
+                border = alone[i][1]
+            elif start + capacity < border:
+                border = 0
+            if border == self.total:
                 return True, cuts, unsure
+            if border:
+                start = border
+                cuts.append(start)
+                continue
             worst, best, cell = self.covering(start + capacity)
             if cell:
                 unsure.add(cell)
@@ -85,34 +101,61 @@ def _cells(groups: DataFrame, ranges: list[tuple[int, int]], parts: int) -> dict
     return found
 
 
-def _smallest(known: _Starts, infeasible: int, feasible: int, shards: int, hopeful: bool) -> int:
+def _smallest(known: _Starts, infeasible: int, feasible: int, shards: int, hopeful: bool, alone: list[tuple[int, int]]) -> int:
     while feasible - infeasible > 1:
         middle = (infeasible + feasible) // 2
-        if known.greedy(middle, shards, hopeful)[0]:
+        if known.greedy(middle, shards, hopeful, alone)[0]:
             feasible = middle
         else:
             infeasible = middle
     return feasible
 
 
-def minimax_cuts(groups: DataFrame, total: int, largest: int, shards: int) -> tuple[int, list[int]]:
-    """The smallest feasible capacity and the starts at which greedy filling cuts.
-
-    ``groups`` has one row per atomic group with its ``start`` in the running total.
-    """
-    known = _Starts(total)
-    known.refine(_cells(groups, [(0, total)], CELLS_PER_SHARD * shards))
-    below = max(largest, -(-total // shards)) - 1
+def _search(groups: DataFrame, known: _Starts, least: int, shards: int, alone: list[tuple[int, int]]) -> tuple[int, list[int]]:
+    """The smallest feasible capacity from ``least`` on, and the cuts of greedy filling."""
     while True:
-        sure = _smallest(known, below, total, shards, hopeful=False)
-        possible = _smallest(known, below, sure, shards, hopeful=True)
-        _, cuts, unsure = known.greedy(possible, shards, hopeful=True)
+        sure = _smallest(known, least - 1, known.total, shards, False, alone)
+        possible = _smallest(known, least - 1, sure, shards, True, alone)
+        _, cuts, unsure = known.greedy(possible, shards, True, alone)
         if not unsure:
             return possible, cuts
-        unsure |= known.greedy(sure, shards, hopeful=False)[2]
+        unsure |= known.greedy(sure, shards, False, alone)[2]
         known.refine(_cells(groups, sorted(unsure), CELLS_PER_SHARD))
 
 
+def even_cuts(groups: DataFrame, total: int, shards: int) -> list[int]:
+    """The starts at which to cut so that the largest shard is as small as can be and the others are near equal.
+
+    ``groups`` has one row per atomic group with its ``size`` and its ``start`` in the running total.
+    """
+    known = _Starts(total)
+    known.refine(_cells(groups, [(0, total)], CELLS_PER_SHARD * shards))
+    large = [(r["size"], r["start"]) for r in groups.orderBy(F.desc("size"), "start").limit(shards).select("size", "start").collect()]
+    capacity, cuts = _search(groups, known, max(large[0][0], -(-total // shards)), shards, [])
+    # Larger than a fair share of what still larger groups leave.
+    rest, oversized = total, 0
+    while oversized < min(len(large), shards - 1) and large[oversized][0] * (shards - oversized) > rest:
+        rest -= large[oversized][0]
+        oversized += 1
+    # Where groups and the stretches between them need too many shards, the smallest of these groups share theirs.
+    for count in range(oversized, 0, -1):
+        alone = sorted((start, start + size) for size, start in large[:count])
+        if not known.greedy(capacity, shards, True, alone)[0]:
+            continue
+        rest = total - sum(size for size, _ in large[:count])
+        least = max(1, -(-rest // (shards - count)), large[count][0] if count < len(large) else 0)
+        spread, spread_cuts = _search(groups, known, least, shards, alone) if _fits(alone, total, shards) else (total, [])
+        if spread <= capacity:
+            return spread_cuts
+    return cuts
+
+
+def _fits(alone: list[tuple[int, int]], total: int, shards: int) -> bool:
+    """Whether there are shards enough for the groups in ``alone`` and each stretch between them."""
+    borders = {0, total, *(b for group in alone for b in group)}
+    return len(borders) - 1 <= shards
+
+
 def _running_total(groups: DataFrame) -> DataFrame:
     """Groups in the order of ``first`` with their ``start``: the size of all groups before."""
     spark = groups.sparkSession
@@ -137,7 +180,8 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
 
     A document's size is its UTF-8 bytes plus ``overhead``.  A NULL text counts as an
     empty one and is in one group with those.  The largest shard is as small as
-    contiguous groups allow; a group larger than a fair share fills a shard of its own.
+    contiguous groups allow; a group larger than a fair share fills a shard of its
+    own unless that would enlarge the largest, and the others are near equal.
     ``slot`` numbers a shard's documents from 0 without gaps.  An empty table gives no rows.
     Only digests are shuffled, never texts.
     """
@@ -149,13 +193,13 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
                 ).write.parquet(path)
     digests = spark.read.parquet(path)
     groups = digests.groupBy("same").agg(F.min("doc_id").alias("first"), F.sum("size").alias("size"))
-    total, largest = groups.agg(F.sum("size"), F.max("size")).first()
+    total = groups.agg(F.sum("size")).first()[0]
     cuts: list[int] = []
     if total:
         placed_path = fresh_folder(spark, "shard-starts")
         _running_total(groups.select("first", "size")).write.parquet(placed_path)
         placed = spark.read.parquet(placed_path)
-        _, starts = minimax_cuts(placed, total, largest, shards)
+        starts = even_cuts(placed, total, shards)
         cuts = [r["first"] for r in placed.where(F.col("start").isin(starts)).select("first").collect()]
     shard = sum((F.when(F.col("first") >= c, 1).otherwise(0) for c in sorted(cuts)), F.lit(0)).cast("int")
     grouped = digests.join(groups.select("same", "first"), "same").select(

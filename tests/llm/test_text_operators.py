@@ -127,6 +127,16 @@ def test_shards(docs, pairs, empty):
     assert sharding.assign_shards(empty, 7).count() == 0
 
 
+def test_copies_of_one_text_leave_no_shard_empty(spark):
+    rows = [(i, "the same text " * 8 if i % 3 == 0 else f"own text {i:05} " * 7) for i in range(1200)]
+    shards = defaultdict(int)
+    for r in sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 12).collect():
+        shards[r["shard"]] += r["size"]
+    sizes = sorted(shards.values())
+    assert len(sizes) == 12 and sizes[-1] == 400 * 128
+    assert sizes[-2] <= 1.05 * sum(sizes[:-1]) / 11 + 128
+
+
 def test_contamination(spark, docs, pairs, empty):
     items = [(1, " ".join((pairs[6][1] or "a b").split(" ")[:30])), (2, "a b c d"), (10, "Line ONE"), (3, None), (4, "...")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
