@@ -1,7 +1,7 @@
 """The operators applied to the tables of a folder, with production settings.
 
 Each function takes a session and the folder that holds ``documents``, ``labels``,
-``benchmark`` and ``pages`` as Parquet, and returns the operator's whole result.
+``benchmark``, ``pages`` and ``embeddings`` as Parquet, and returns the operator's whole result.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import (decontamination, html_text, jaccard_join, line_dedup, mixing, passages, quality_rules,
-                           sharding, token_counts, token_store)
+from ridgeline.llm import (decontamination, html_text, jaccard_join, line_dedup, mixing, nearest_neighbours, passages,
+                           quality_rules, sharding, token_counts, token_store)
 from ridgeline.llm.tokenizing import default_tokenizer
 from ridgeline.sources.scratch import fresh_folder
 
@@ -74,3 +74,9 @@ def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each document enters a mix of 98% clean, 1% low-quality and 1% toxic words."""
     return mixing.mix_to_weights(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"),
                                  {"clean": 0.98, "low": 0.01, "toxic": 0.01})
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100, exactly."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return nearest_neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
