@@ -21,24 +21,27 @@ from ridgeline.sources.scratch import fresh_folder
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
-def assign_dense_key(df: DataFrame, key: str, order: Sequence[Column],
-                     num_partitions: int | None = None) -> DataFrame:
+def assign_dense_key(df: DataFrame, key: str, order: Sequence[Column], num_partitions: int | None = None,
+                     divide_by: Sequence[Column] | None = None) -> DataFrame:
     """Add ``key`` numbering the rows 1..N without gaps in ``order``.
 
     ``order`` should end with enough tie-breakers to make it total; rows that
     are still tied are exact duplicates, so their relative order does not matter.
+    Spark samples the columns that divide the rows into ranges on its driver.  Where
+    ``order`` holds long texts, name shorter columns that follow the same order in ``divide_by``.
     """
-    return assign_dense_key_counted(df, key, order, num_partitions)[0]
+    return assign_dense_key_counted(df, key, order, num_partitions, divide_by)[0]
 
 
-def assign_dense_key_counted(df: DataFrame, key: str, order: Sequence[Column],
-                             num_partitions: int | None = None) -> tuple[DataFrame, int]:
+def assign_dense_key_counted(df: DataFrame, key: str, order: Sequence[Column], num_partitions: int | None = None,
+                             divide_by: Sequence[Column] | None = None) -> tuple[DataFrame, int]:
     """:func:`assign_dense_key` that also returns N, known from the partition counts."""
     spark = df.sparkSession
     # Without a fixed count, adaptive execution sizes the range partitions from the data;
     # coalesced partitions keep their order, so partition ids still follow the key order.
-    ranged = (df.repartitionByRange(*order) if num_partitions is None
-              else df.repartitionByRange(num_partitions, *order))
+    ranges = divide_by or order
+    ranged = (df.repartitionByRange(*ranges) if num_partitions is None
+              else df.repartitionByRange(num_partitions, *ranges))
     staged = (ranged
               .sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
