@@ -39,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--run-id", required=True)
     refresh.add_argument("--as-of", type=datetime.fromisoformat,
                          help="run time stamped on silver rows (default: now); repeat it when resuming a run")
+    refresh.add_argument("--allow-missing-files", action="store_true",
+                         help="load also if a source lacks files that the others delivered")
     run = sub.add_parser("run", help="run one job over a folder of source tables")
     run.add_argument("job", choices=sorted(_jobs()))
     run.add_argument("--source-dir", required=True)
@@ -48,11 +50,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"ridgeline-{args.command}").getOrCreate()
     if args.command == "refresh":
         from ridgeline.plans import pipeline
-        from ridgeline.sources.text_files import read_numbered_lines
+        from ridgeline.sources.landing import landing_folder
         from ridgeline.sources.warehouse import Warehouse
-        lines = read_numbered_lines(spark, f"{args.landing.rstrip('/')}/*/*", base=args.landing)
-        report = pipeline.warehouse_refresh(spark, lines, Warehouse(spark, args.warehouse), args.run_id,
-                                            args.as_of or datetime.now())
+        report = pipeline.warehouse_refresh(
+            spark, landing_folder(spark, args.landing), Warehouse(spark, args.warehouse), args.run_id,
+            args.as_of or datetime.now(), complete=not args.allow_missing_files)
         report.show(truncate=False)
     else:
         result = _jobs()[args.job](spark, args.source_dir)

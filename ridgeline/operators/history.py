@@ -28,6 +28,25 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
+def newest_batch_rows(parts: Sequence[DataFrame], key: Column | None) -> DataFrame:
+    """A table kept as a full load and later batches, oldest first, as it stands after the last of them.
+
+    A batch's rows take the place of all earlier rows with their ``key``; rows with a NULL key, and all
+    rows of a table without one, stay.  Only the keys of batches are aggregated, never those of the full load.
+    """
+    columns = parts[0].columns
+    rows = parts[0].withColumn("_batch", F.lit(0))
+    for number, part in enumerate(parts[1:], 1):
+        rows = rows.unionByName(part.select(*columns).withColumn("_batch", F.lit(number)))
+    if key is None or len(parts) == 1:
+        return rows.select(*columns)
+    keyed = rows.withColumn("_key", key)
+    newest = keyed.where((F.col("_batch") > 0) & F.col("_key").isNotNull()).groupBy("_key").agg(
+        F.max("_batch").alias("_newest"))
+    return keyed.join(newest, "_key", "left").where(
+        F.col("_newest").isNull() | (F.col("_batch") == F.col("_newest"))).select(*columns)
+
+
 def neighbour_in_key(df: DataFrame, keys: Sequence[Column], order: Sequence[Column], value: Column,
                      out: str, offset: int = 1) -> DataFrame:
     """Add ``out``: ``value`` of the next (``offset=1``) or previous (``-1``) row of the same key.

@@ -10,19 +10,24 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.functions import match_key, remove_all, strip_prefix
+from ridgeline.operators.history import newest_batch_rows
 from ridgeline.plans.checks import gold_quality_report, silver_quality_report
 from ridgeline.plans.gold import Gold, build_gold
-from ridgeline.plans.silver import BUILDERS, build_silver, silver_customers, silver_sales
-from ridgeline.schemas import BRONZE, DEFAULT_AS_OF, GOLD_COLUMNS, LANDING_PREFIX, SILVER_COLUMNS, SOURCE_TABLES
-from ridgeline.sources.landing import all_rejected_rows, data_lines, parse_table_lines
+from ridgeline.plans.silver import BUILDERS, build_silver, silver_customers, silver_products, silver_sales
+from ridgeline.schemas import BRONZE, DEFAULT_AS_OF, GOLD_COLUMNS, SILVER, SILVER_COLUMNS, SOURCE_TABLES
+from ridgeline.sources.catalog import publish_build
+from ridgeline.sources.landing import (Landing, accepted_rows, all_rejected_rows, data_lines, landing_folder, landing_table,
+                                       missing_files, parse_table_lines)
 from ridgeline.sources.scratch import fresh_folder
-from ridgeline.sources.tables import read_sources, read_table
+from ridgeline.sources.tables import conform, read_sources, read_table
 from ridgeline.sources.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,6 +38,19 @@ MAX_REJECTS_PER_FILE = 10
 BRONZE_REPORT = "table_name string, files bigint, rows_loaded bigint, rows_rejected bigint, status string, seconds double"
 SILVER_REPORT = "table_name string, rows_written bigint, status string, seconds double"
 
+# What tells that a later extract's row takes the place of earlier ones, in bronze and in silver.  Sales
+# lines and product versions only ever add to the earlier ones.
+def bronze_key(table: str) -> Column | None:
+    return {"crm_cust_info": lambda: F.col("cst_id"),
+            "erp_cust_az12": lambda: match_key(strip_prefix("cid", "NAS")),
+            "erp_loc_a101": lambda: match_key(remove_all("cid", "-")),
+            "erp_px_cat_g1v2": lambda: match_key("id")}.get(table, lambda: None)()
+
+
+def silver_key(table: str) -> Column | None:
+    return {"crm_cust_info": lambda: F.col("cst_id"), "erp_cust_az12": lambda: match_key("cid"),
+            "erp_loc_a101": lambda: match_key("cid"), "erp_px_cat_g1v2": lambda: match_key("id")}.get(table, lambda: None)()
+
 
 class LoadError(RuntimeError):
     """A load stopped at a failing table; ``report`` holds the rows written so far."""
@@ -49,53 +67,35 @@ def new_run_id() -> str:
 # ---------------------------------------------------------------- bronze
 
 
-def landing_file_counts(lines: DataFrame) -> dict[str, int]:
-    """Number of landing files of each source table, counted in one aggregation."""
-    table = None
-    for t, prefix in LANDING_PREFIX.items():
-        match = F.col("file").startswith(prefix)
-        table = F.when(match, F.lit(t)) if table is None else table.when(match, F.lit(t))
-    counts = (lines.select(table.alias("table_name"), "file").where(F.col("table_name").isNotNull())
-              .groupBy("table_name").agg(F.countDistinct("file").alias("files")).collect())
-    found = {r["table_name"]: r["files"] for r in counts}
-    return {t: found.get(t, 0) for t in LANDING_PREFIX}
+def _quarantine(wh: Warehouse, name: str, run_id: str, parsed: DataFrame) -> Version:
+    """Write the rejected lines of a parse with their file, line number and reason; nothing is committed."""
+    rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+    return Version("quarantine", name, run_id, *write_counted(wh, "quarantine", name, run_id, rejected))
 
 
 def stage_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str,
-                files: dict[str, int], max_rejects: int | None = None) -> dict:
-    """Parse one table's landing lines and stage accepted and rejected lines; nothing is committed.
+                files: int, max_rejects: int | None = None) -> dict:
+    """Write one table's accepted rows and rejected lines to new folders; nothing is committed.
 
-    Lines are parsed once and written once, split by outcome into two folders:
-    accepted rows become the bronze table, rejected lines its quarantine.  The
-    result says whether the table may switch: with ``max_rejects``, no file may
-    have more rejected lines.  The quarantine switches either way.
+    The lines are parsed once for each, so accepted rows are written once, as bronze holds them: with the source
+    columns only.  The result's versions are what may switch.  The quarantine always may; the table may not if it
+    has no landing file or, with ``max_rejects``, a file with more rejected lines.
     """
     start = time.perf_counter()
-    cols = [f.name for f in BRONZE[table].fields]
-    parsed = parse_table_lines(lines, table).select(
-        "file", "line_no", *cols, F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        "reason", F.col("reason").isNotNull().alias("rejected"))
-    stage = wh.write("bronze_stage", table, run_id, parsed, partition_by=["rejected"])
-    # Read back with the written schema: it types the partition flag and also
-    # covers a table with no lines, whose folder holds no data files.
-    staged = spark.read.schema(parsed.schema).parquet(stage)
-    per_file = staged.groupBy("file").agg(F.count_if(~F.col("rejected")).alias("ok"),
-                                          F.count_if(F.col("rejected")).alias("bad"))
-    totals = per_file.agg(F.sum("ok").alias("ok"), F.sum("bad").alias("bad"), F.max("bad").alias("worst")).first()
-    loaded, rejected, worst = totals["ok"] or 0, totals["bad"] or 0, totals["worst"] or 0
-
-    def part(flag: bool, n: int, columns: list[str]) -> str:
-        if n:
-            return f"{stage}/rejected={str(flag).lower()}"
-        empty = staged.where(F.lit(False)).select(*columns)
-        return wh.write("bronze_stage", f"{table}_{'rejected' if flag else 'accepted'}_empty", run_id, empty)
-
-    ok = max_rejects is None or worst <= max_rejects
-    versions = [Version("quarantine", table, run_id, part(True, rejected, ["file", "line_no", "line", "reason"]), rejected)]
-    if ok:
-        versions.insert(0, Version("bronze", table, run_id, part(False, loaded, ["file", "line_no", *cols]), loaded))
-    return dict(table_name=table, files=files[table], rows_loaded=loaded, rows_rejected=rejected,
-                status="loaded" if ok else "failed", seconds=time.perf_counter() - start, versions=versions)
+    parsed = parse_table_lines(lines, table)
+    quarantine = _quarantine(wh, table, run_id, parsed)
+    worst = 0
+    if max_rejects is not None and quarantine.row_count > max_rejects:
+        worst = spark.read.parquet(quarantine.path).groupBy("file").count().agg(F.max("count")).first()[0]
+    accepted = parsed.where(F.col("reason").isNull()).select(*BRONZE[table].names)
+    error = ("has no landing file" if not files else "rejected too many lines" if worst > (max_rejects or 0) else None)
+    if error:
+        loaded, versions = accepted.count(), [quarantine]
+    else:
+        path, loaded = write_counted(wh, "bronze", table, run_id, accepted)
+        versions = [Version("bronze", table, run_id, path, loaded), quarantine]
+    return dict(table_name=table, files=files, rows_loaded=loaded, rows_rejected=quarantine.row_count, error=error,
+                status="failed" if error else "loaded", seconds=time.perf_counter() - start, versions=versions)
 
 
 def _already_loaded(table: str, done: dict, files: dict[str, int]) -> dict:
@@ -104,41 +104,61 @@ def _already_loaded(table: str, done: dict, files: dict[str, int]) -> dict:
                 rows_rejected=rejected.row_count if rejected else 0, status="loaded", seconds=0.0, versions=[])
 
 
-def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str,
-                 done: dict | None = None, files: dict[str, int] | None = None) -> dict:
-    """Load one table's accepted landing lines and quarantine the rejected ones, however many."""
-    done = wh.run_versions(run_id) if done is None else done
-    files = landing_file_counts(lines) if files is None else files
-    if ("bronze", table) in done:
-        return _already_loaded(table, done, files)
-    row = stage_table(spark, lines, wh, run_id, table, files)
-    if row["versions"]:
-        wh.commit(row["versions"])
-    return row
-
-
-def read_bronze(wh: Warehouse, table: str, with_lineage: bool = False, run_id: str | None = None) -> DataFrame:
-    """The committed bronze rows of ``table`` (optionally with file and line_no)."""
-    cols = [f.name for f in BRONZE[table].fields]
-    version = wh.committed("bronze", table, run_id)
-    if version is None:
+def ingest_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str) -> DataFrame:
+    """Load one table's accepted landing lines and quarantine the rejected ones, however many.
+
+    Returns the accepted rows with their file and line number.
+    """
+    row = stage_table(spark, lines, wh, run_id, table, landing_table(lines).file_counts()[table])
+    wh.commit(row["versions"])
+    return accepted_rows(lines, table)
+
+
+def read_bronze(wh: Warehouse, table: str, folders: list[str] | None = None) -> DataFrame:
+    """The rows of a bronze table: its last full load and the batches since, a batch's rows before older ones."""
+    folders = folders or wh.current("bronze").get(table)
+    if not folders:
         raise LookupError(f"no committed bronze {table}")
-    return wh.spark.read.parquet(version.path).select(*((["file", "line_no"] if with_lineage else []) + cols))
+    parts = [wh.spark.read.schema(BRONZE[table]).parquet(path) for path in folders]
+    return newest_batch_rows(parts, bronze_key(table))
+
 
+def adopt_bronze(spark: SparkSession, source_dir: str, wh: Warehouse, run_id: str) -> None:
+    """Take the raw tables in ``source_dir`` as the loaded bronze tables, where they stand."""
+    wh.commit([Version("bronze", t, run_id, f"{source_dir.rstrip('/')}/{t}.parquet", read_table(spark, source_dir, t).count())
+               for t in SOURCE_TABLES])
 
-def load_bronze(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str) -> DataFrame:
-    """Reload all six bronze tables from landing lines as a full refresh.
 
-    Tables are staged concurrently and switched in table order.  The load stops
-    at the first table with a file over the reject limit: earlier tables are
-    switched, that table and later ones are not, its report row says 'failed',
-    the report is written, and :class:`LoadError` is raised.
+class DeliveryError(RuntimeError):
+    """A delivery lacks landing files; nothing was loaded."""
+
+
+def check_delivery(landing: Landing) -> None:
+    """Raise :class:`DeliveryError` unless every source delivered all its files."""
+    gaps = {r["table_name"]: r["missing_files"] for r in missing_files(landing.names).where("missing_files > 0").collect()}
+    if gaps:
+        raise DeliveryError("landing files missing: " + ", ".join(f"{t} ({n})" for t, n in sorted(gaps.items())))
+
+
+def load_bronze(spark: SparkSession, landing: DataFrame | Landing, wh: Warehouse, run_id: str,
+                complete: bool = False) -> DataFrame:
+    """Reload all six bronze tables from landing files as a full refresh.
+
+    ``landing`` is a table of numbered lines or a :class:`Landing`.  With ``complete``, nothing is loaded unless every
+    source delivered all its files.  Tables are staged concurrently and switched in table order.  The load stops at
+    the first table without a landing file or with a file over the reject limit: earlier tables are switched, that
+    table and later ones keep their content, its report row says 'failed', the report is written, and
+    :class:`LoadError` is raised.
     """
-    done, files = wh.run_versions(run_id), landing_file_counts(lines)
+    landing = landing_table(landing) if isinstance(landing, DataFrame) else landing
+    if complete:
+        check_delivery(landing)
+    done, files = wh.run_versions(run_id), landing.file_counts()
     pending = [t for t in SOURCE_TABLES if ("bronze", t) not in done]
     # The tables are independent: stage them concurrently, then switch them in order.
     with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
-        staged = dict(zip(pending, pool.map(lambda t: stage_table(spark, lines, wh, run_id, t, files, MAX_REJECTS_PER_FILE), pending)))
+        staged = dict(zip(pending, pool.map(lambda t: stage_table(
+            spark, landing.lines[t], wh, run_id, t, files[t], MAX_REJECTS_PER_FILE), pending)))
     rows = []
     for table in SOURCE_TABLES:
         row = staged[table] if table in staged else _already_loaded(table, done, files)
@@ -147,7 +167,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: st
             wh.commit(row["versions"])
         if row["status"] == "failed":
             report = _write_report(spark, wh, "load_bronze", run_id, rows, BRONZE_REPORT)
-            raise LoadError(f"bronze load of {table} rejected too many lines", report)
+            raise LoadError(f"bronze load of {table} failed: it {row['error']}", report)
     return _write_report(spark, wh, "load_bronze", run_id, rows, BRONZE_REPORT)
 
 
@@ -179,7 +199,8 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], wh: Warehouse
     def build(table: str) -> dict:
         start = time.perf_counter()
         try:
-            path, n = write_counted(wh, "silver", table, run_id, BUILDERS[table](bronze[table], as_of))
+            rows = conform(BUILDERS[table](bronze[table], as_of), SILVER[table])
+            path, n = write_counted(wh, "silver", table, run_id, rows)
             return dict(table_name=table, rows_written=n, status="loaded", path=path, error=None,
                         seconds=time.perf_counter() - start)
         except Exception as exc:
@@ -212,15 +233,19 @@ def write_counted(wh: Warehouse, layer: str, table: str, run_id: str, df: DataFr
 
 
 def read_bronze_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """The current bronze version of every source table."""
-    return {t: read_bronze(wh, t) for t in SOURCE_TABLES}
+    """Every bronze table as it stands, batches included."""
+    folders = wh.current("bronze")
+    return {t: read_bronze(wh, t, folders.get(t)) for t in SOURCE_TABLES}
 
 
 def read_silver(wh: Warehouse) -> dict[str, DataFrame]:
-    """The current silver tables; sales include the batches appended since their last full load."""
-    tables = {t: wh.read("silver", t) for t in SOURCE_TABLES if t != "crm_sales_details"}
-    tables["crm_sales_details"] = read_sales_batches(wh.spark, wh)
-    return {t: tables[t].select(*SILVER_COLUMNS[t]) for t in SOURCE_TABLES}
+    """Every silver table as it stands: its last full load and the batches since."""
+    folders = wh.current("silver")
+    missing = [t for t in SOURCE_TABLES if t not in folders]
+    if missing:
+        raise LookupError(f"no committed silver {', '.join(missing)} under {wh.root}")
+    return {t: newest_batch_rows([wh.spark.read.parquet(path).select(*SILVER_COLUMNS[t]) for path in folders[t]],
+                                 silver_key(t)) for t in SOURCE_TABLES}
 
 
 # ---------------------------------------------------------------- gold
@@ -246,19 +271,27 @@ def read_gold(wh: Warehouse) -> Gold:
 
 def publish_gold(spark: SparkSession, silver: dict[str, DataFrame], wh: Warehouse, run_id: str,
                  names: dict[str, str] | None = None) -> DataFrame:
-    """Build, commit and publish the three gold objects under fixed view names."""
-    versions = load_gold(spark, silver, wh, run_id)
-    names = names or {n: n for n in GOLD_COLUMNS}
-    for name in GOLD_COLUMNS:
-        spark.read.parquet(versions[name].path).createOrReplaceTempView(names[name])
+    """Build and commit the three gold objects and make them queryable by name, switched as one.
+
+    ``names`` maps objects to other names than their own.  Every session of the catalog sees them, and no query
+    sees objects of different builds (see :func:`ridgeline.sources.catalog.publish_build`).
+    """
+    return _publish(spark, wh, load_gold(spark, silver, wh, run_id), run_id, names)
+
+
+def _publish(spark: SparkSession, wh: Warehouse, versions: dict[str, Version], run_id: str,
+             names: dict[str, str] | None = None) -> DataFrame:
+    names = names or {}
+    publish_build(spark, f"{run_id}-{uuid.uuid4().hex[:8]}", {names.get(n, n): versions[n].path for n in GOLD_COLUMNS},
+                  f"{wh.root}/catalog")
     return spark.createDataFrame([(n, versions[n].row_count) for n in GOLD_COLUMNS],
                                  "object_name string, row_count bigint")
 
 
-def warehouse_refresh(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str,
-                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Landing lines to bronze, silver and gold; rerunning ``run_id`` resumes where it stopped."""
-    load_bronze(spark, lines, wh, run_id)
+def warehouse_refresh(spark: SparkSession, landing: DataFrame | Landing, wh: Warehouse, run_id: str,
+                      as_of: datetime = DEFAULT_AS_OF, complete: bool = False) -> DataFrame:
+    """Landing files to bronze, silver and gold; rerunning ``run_id`` resumes where it stopped."""
+    load_bronze(spark, landing, wh, run_id, complete)
     done = wh.run_versions(run_id)
     bronze = {t: spark.read.parquet(done[("bronze", t)].path).select(*[f.name for f in BRONZE[t].fields])
               for t in SOURCE_TABLES}
@@ -276,29 +309,55 @@ def warehouse_refresh(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_
 # ---------------------------------------------------------------- incremental loads
 
 
+def batch_id_of(lines: DataFrame) -> str:
+    """A name for a batch of landing lines that depends on its content only, not on the order of its rows."""
+    r = lines.agg(F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(file, line_no, line))").alias("x")).first()
+    return f"lines-{r['n']}-{(r['x'] or 0) & (2**64 - 1):016x}"
+
+
+def apply_batch(spark: SparkSession, lines: DataFrame, wh: Warehouse, batch_id: str, as_of: datetime = DEFAULT_AS_OF,
+                tables: Sequence[str] = SOURCE_TABLES) -> None:
+    """Add a newer, partial extract to the bronze and silver ``tables`` without rewriting what they hold.
+
+    Each table's lines are parsed once; accepted rows become a batch of the bronze table and, cleansed, of the silver
+    table, and rejected lines are quarantined.  Readers put the batch's rows before older ones with the same key.
+    Only silver products are written in full, as their validity dates run across old and new rows.  Everything is
+    committed in one step, which also records the batch: a batch applied before, or stopped half-way and started
+    again, adds its rows exactly once.  A later full silver load reads the batches from bronze.
+    """
+    if wh.run_versions(batch_id):
+        return
+    bronze = wh.current("bronze")
+
+    def stage(table: str) -> list[Version]:
+        parsed = parse_table_lines(lines, table)
+        parsed = spark.read.schema(parsed.schema).parquet(wh.write("staged", table, batch_id, parsed))
+        new = parsed.where(F.col("reason").isNull())
+        raw = write_counted(wh, "bronze_batches", table, batch_id, new.select(*BRONZE[table].names))
+        versions = [Version("bronze_batches", table, batch_id, *raw),
+                    _quarantine(wh, f"{table}_batches", batch_id, parsed)]
+        if table == "crm_prd_info":
+            layer, rows = "silver", silver_products(read_bronze(wh, table, [*bronze.get(table, []), raw[0]]), as_of)
+        elif table == "crm_sales_details":
+            layer = "silver_batches"
+            rows = silver_sales(new, as_of, keep=["file"]).withColumnRenamed("file", "load_batch")
+        else:
+            layer, rows = "silver_batches", BUILDERS[table](new, as_of)
+        return [*versions, Version(layer, table, batch_id, *write_counted(wh, layer, table, batch_id, rows))]
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        wh.commit([version for versions in pool.map(stage, tables) for version in versions])
+
+
 def upsert_customers(spark: SparkSession, wh: Warehouse, batch_lines: DataFrame, batch_id: str,
                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Merge a customer extract into silver customers: batch rows replace matched ids.
 
-    The batch is parsed like the bronze ingest, its rejected lines are quarantined,
-    and the others are cleansed like silver.  The merged table is committed as a new version; a
-    batch already merged is not merged again.
+    See :func:`apply_batch`; returns the merged table.
     """
-    if wh.committed("silver_merges", "crm_cust_info", batch_id) is None:
-        # A batch is no full extract: it leaves the bronze table as it is.
-        parsed = parse_table_lines(batch_lines, "crm_cust_info")
-        rejected = wh.write("quarantine", "crm_cust_info_batches", batch_id, parsed.where(
-            F.col("reason").isNotNull()).select("file", "line_no", "line", "reason"))
-        batch = silver_customers(parsed.where(F.col("reason").isNull()).select(*BRONZE["crm_cust_info"].names), as_of)
-        target = wh.read("silver", "crm_cust_info").select(*SILVER_COLUMNS["crm_cust_info"])
-        kept = target.join(batch.select("cst_id"), "cst_id", "left_anti")
-        merged = kept.unionByName(batch)
-        path = wh.write("silver", "crm_cust_info", batch_id, merged)
-        n = spark.read.parquet(path).count()
-        wh.commit([Version("silver", "crm_cust_info", batch_id, path, n),
-                   Version("silver_merges", "crm_cust_info", batch_id, path, n),
-                   Version("quarantine", "crm_cust_info_batches", batch_id, rejected, spark.read.parquet(rejected).count())])
-    return wh.read("silver", "crm_cust_info").select(*SILVER_COLUMNS["crm_cust_info"])
+    apply_batch(spark, batch_lines, wh, batch_id, as_of, ["crm_cust_info"])
+    parts = [spark.read.parquet(path).select(*SILVER_COLUMNS["crm_cust_info"]) for path in wh.current("silver")["crm_cust_info"]]
+    return newest_batch_rows(parts, silver_key("crm_cust_info"))
 
 
 SALES_BATCH_COLUMNS = [c for c in SILVER_COLUMNS["crm_sales_details"] if c != "dwh_create_date"] + ["load_batch"]
@@ -307,28 +366,32 @@ SALES_BATCH_COLUMNS = [c for c in SILVER_COLUMNS["crm_sales_details"] if c != "d
 def append_sales(spark: SparkSession, wh: Warehouse, batch_lines: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Append each sales landing file, cleansed, to silver sales exactly once.
 
-    Every file is one batch named by its path.  Files already applied are left
+    Every file is one batch named by its path.  Files applied since the last full bronze load are left
     out before anything is written; the rest are parsed and written in one pass
-    into one folder, and all of its batches are committed together.
+    into one folder, and all of its batches are committed together.  Their rows are committed to
+    bronze in the same step, so a later silver load keeps them.
     """
-    applied = wh.log().where(F.col("layer") == "silver_sales_batches").select(F.col("run_id").alias("file"))
-    lines = data_lines(batch_lines, "crm_sales_details").join(applied, "file", "left_anti")
+    log = wh.log().where(F.col("table_name") == "crm_sales_details")
+    last_load = log.where(F.col("layer") == "bronze").agg(F.max("committed_at")).first()[0]
+    applied = log.where(F.col("layer") == "silver_sales_batches")
+    if last_load is not None:
+        applied = applied.where(F.col("committed_at") > F.lit(last_load))
+    lines = data_lines(batch_lines, "crm_sales_details").join(applied.select(F.col("run_id").alias("file")), "file", "left_anti")
     parsed = parse_table_lines(lines, "crm_sales_details")
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    cleansed = (silver_sales(parsed.where(F.col("reason").isNull()), as_of, keep=["file"])
-                .withColumnRenamed("file", "load_batch"))
     attempt = uuid.uuid4().hex[:8]
-    stage = wh.write("silver_sales_batches", "stage", attempt, cleansed)
-    quarantine = wh.write("quarantine", "crm_sales_details_batches", attempt, rejected)
+    parsed = spark.read.schema(parsed.schema).parquet(wh.write("staged", "crm_sales_details", attempt, parsed))
     # One small row per batch (landing file), also for a file without any accepted line.
-    outcomes = (spark.read.parquet(stage).select(F.col("load_batch").alias("file"), F.lit(1).alias("accepted"))
-                .unionByName(spark.read.parquet(quarantine).select("file", F.lit(0).alias("accepted"))))
-    counts = outcomes.groupBy("file").agg(F.sum("accepted").alias("n"), F.count(F.lit(1)).alias("lines")).collect()
+    counts = parsed.groupBy("file").agg(F.count_if(F.col("reason").isNull()).alias("n")).collect()
     if counts:
+        accepted = parsed.where(F.col("reason").isNull())
+        cleansed = silver_sales(accepted, as_of, keep=["file"]).withColumnRenamed("file", "load_batch")
+        stage = wh.write("silver_sales_batches", "stage", attempt, cleansed)
+        raw = write_counted(wh, "bronze_batches", "crm_sales_details", attempt,
+                            accepted.select(*BRONZE["crm_sales_details"].names))
         # Every batch written by this call lives in one folder and switches in one commit.
         wh.commit([Version("silver_sales_batches", "crm_sales_details", r["file"], stage, r["n"]) for r in counts]
-                  + [Version("quarantine", "crm_sales_details_batches", attempt, quarantine,
-                             sum(r["lines"] - r["n"] for r in counts))])
+                  + [Version("bronze_batches", "crm_sales_details", attempt, *raw),
+                     _quarantine(wh, "crm_sales_details_batches", attempt, parsed)])
     return read_sales_batches(spark, wh).select(*SALES_BATCH_COLUMNS)
 
 
@@ -341,12 +404,36 @@ def start_sales_table(spark: SparkSession, wh: Warehouse, raw_sales: DataFrame,
 
 def read_sales_batches(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Silver sales: the last full load as batch 'initial' and the batches appended since."""
-    full = wh.committed("silver", "crm_sales_details")
-    if full is None:
+    folders = wh.current("silver").get("crm_sales_details")
+    if not folders or wh.committed("silver", "crm_sales_details") is None:
         raise LookupError(f"no committed silver sales under {wh.root}")
-    sales = spark.read.parquet(full.path).withColumn("load_batch", F.lit("initial"))
-    appended = wh.committed_since(full, "silver_sales_batches")
-    return sales.unionByName(spark.read.parquet(*appended)) if appended else sales
+    sales = spark.read.parquet(folders[0]).withColumn("load_batch", F.lit("initial"))
+    return sales.unionByName(spark.read.parquet(*folders[1:])) if folders[1:] else sales
+
+
+def refresh_from_batch(spark: SparkSession, lines: DataFrame, wh: Warehouse, batch_id: str | None = None,
+                       as_of: datetime = DEFAULT_AS_OF) -> Gold:
+    """Bring a newer, partial extract into a loaded warehouse: bronze, silver, and gold rebuilt and published.
+
+    A batch is known by ``batch_id`` or, without one, by its content.  Applying it again changes nothing; gold is
+    built anew only when silver has changed since the last build.
+    """
+    apply_batch(spark, lines, wh, batch_id or batch_id_of(lines), as_of)
+    times = wh.log().agg(F.max(F.when(F.col("layer").startswith("silver"), F.col("committed_at"))).alias("silver"),
+                         F.max(F.when(F.col("layer") == "gold", F.col("committed_at"))).alias("gold")).first()
+    if times["gold"] is None or times["gold"] < times["silver"]:
+        run_id = new_run_id()
+        _publish(spark, wh, load_gold(spark, read_silver(wh), wh, run_id), run_id)
+    return read_gold(wh)
+
+
+def described_sales(gold: Gold) -> DataFrame:
+    """Every row of the fact with what its dimension rows say: product number, category, customer id and country."""
+    products = gold.dim_products.select("product_key", "product_number", "category")
+    customers = gold.dim_customers.select("customer_key", "customer_id", "country")
+    return gold.fact_sales.join(products, "product_key", "left").join(customers, "customer_key", "left").select(
+        "order_number", "order_date", "sales_amount", "quantity", "price", "product_number", "category", "customer_id",
+        "country")
 
 
 # ---------------------------------------------------------------- jobs over a source folder
@@ -358,10 +445,7 @@ def _fresh_warehouse(spark: SparkSession) -> Warehouse:
 
 def _ingest_job(table: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        wh = _fresh_warehouse(spark)
-        run_id = new_run_id()
-        ingest_table(spark, read_table(spark, source_dir, "landing_lines"), wh, run_id, table)
-        return read_bronze(wh, table, with_lineage=True, run_id=run_id)
+        return ingest_table(spark, read_table(spark, source_dir, "landing_lines"), _fresh_warehouse(spark), new_run_id(), table)
     job.__name__ = f"ingest_{table}_job"
     job.__doc__ = (f"Parse the landing lines of {table} into typed bronze rows, quarantine the "
                    "rejected lines and return the accepted rows with file and line number.")
@@ -386,11 +470,10 @@ def csv_rejected_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("quarantine", "landing_lines")
 
 
-def load_bronze_from_files(spark: SparkSession, landing_dir: str, wh: Warehouse, run_id: str) -> DataFrame:
-    """Full bronze reload from a landing folder of CSV files (``source_crm/...``, ``source_erp/...``)."""
-    from ridgeline.sources.text_files import read_numbered_lines
-    lines = read_numbered_lines(spark, f"{landing_dir.rstrip('/')}/*/*", base=landing_dir)
-    return load_bronze(spark, lines, wh, run_id)
+def load_bronze_from_files(spark: SparkSession, landing_dir: str, wh: Warehouse, run_id: str,
+                           complete: bool = False) -> DataFrame:
+    """Full bronze reload from a landing folder of CSV files; every table reads its own files only."""
+    return load_bronze(spark, landing_folder(spark, landing_dir), wh, run_id, complete)
 
 
 def load_bronze_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -420,8 +503,7 @@ def silver_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame
     wh = _fresh_warehouse(spark)
     run_id = new_run_id()
     report = silver_quality_report(build_silver(read_sources(spark, source_dir)))
-    path = wh.write("reports", "silver_quality", run_id, report.coalesce(1))
-    wh.commit([Version("reports", "silver_quality", run_id, path, 13)])
+    wh.commit([Version("reports", "silver_quality", run_id, *write_counted(wh, "reports", "silver_quality", run_id, report.coalesce(1)))])
     return wh.read("reports", "silver_quality")
 
 
@@ -433,17 +515,14 @@ def gold_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     publish_gold(spark, build_silver(read_sources(spark, source_dir)), wh, run_id, names)
     published = Gold(*[spark.table(names[n]) for n in GOLD_COLUMNS])
     report = gold_quality_report(spark, published, names)
-    path = wh.write("reports", "gold_quality", run_id, report.coalesce(1))
-    wh.commit([Version("reports", "gold_quality", run_id, path, 0)])
+    wh.commit([Version("reports", "gold_quality", run_id, *write_counted(wh, "reports", "gold_quality", run_id, report.coalesce(1)))])
     return wh.read("reports", "gold_quality")
 
 
 def incremental_customer_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver customers from the raw table, merged with the landing customer extract."""
     wh = _fresh_warehouse(spark)
-    initial = silver_customers(read_table(spark, source_dir, "crm_cust_info"))
-    path = wh.write("silver", "crm_cust_info", "initial", initial)
-    wh.commit([Version("silver", "crm_cust_info", "initial", path, spark.read.parquet(path).count())])
+    wh.replace("silver", {"crm_cust_info": silver_customers(read_table(spark, source_dir, "crm_cust_info"))})
     return upsert_customers(spark, wh, read_table(spark, source_dir, "landing_lines"), "landing")
 
 
@@ -452,3 +531,11 @@ def incremental_sales_append_job(spark: SparkSession, source_dir: str) -> DataFr
     wh = _fresh_warehouse(spark)
     start_sales_table(spark, wh, read_table(spark, source_dir, "crm_sales_details"))
     return append_sales(spark, wh, read_table(spark, source_dir, "landing_lines"))
+
+
+def incremental_warehouse_refresh_job(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The raw tables as a loaded warehouse, refreshed from the landing lines; returns the described sales fact."""
+    wh = _fresh_warehouse(spark)
+    adopt_bronze(spark, source_dir, wh, "loaded")
+    load_silver(spark, read_bronze_tables(wh), wh, "loaded", as_of)
+    return described_sales(refresh_from_batch(spark, read_table(spark, source_dir, "landing_lines"), wh, as_of=as_of))

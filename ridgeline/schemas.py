@@ -86,19 +86,31 @@ LANDING_PREFIX = {
 # Longest text value any source column may hold.
 MAX_TEXT = 50
 
-SILVER_COLUMNS = {
-    "crm_cust_info": ["cst_id", "cst_key", "cst_firstname", "cst_lastname",
-                      "cst_marital_status", "cst_gndr", "cst_create_date", "dwh_create_date"],
-    "crm_prd_info": ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line",
-                     "prd_start_dt", "prd_end_dt", "dwh_create_date"],
-    "crm_sales_details": ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
-                          "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity",
-                          "sls_price", "dwh_create_date"],
-    "erp_cust_az12": ["cid", "bdate", "gen", "dwh_create_date"],
-    "erp_loc_a101": ["cid", "cntry", "dwh_create_date"],
-    "erp_px_cat_g1v2": ["id", "cat", "subcat", "maintenance", "dwh_create_date"],
+
+def _columns(**types: T.DataType) -> T.StructType:
+    """The columns of a silver table, which all end in the time of their load."""
+    return T.StructType([T.StructField(n, t) for n, t in types.items()] + [T.StructField("dwh_create_date", T.TimestampNTZType())])
+
+
+_TEXT, _LONG, _INT, _DATE = T.StringType(), T.LongType(), T.IntegerType(), T.DateType()
+
+SILVER = {
+    "crm_cust_info": _columns(
+        cst_id=_LONG, cst_key=_TEXT, cst_firstname=_TEXT, cst_lastname=_TEXT, cst_marital_status=_TEXT, cst_gndr=_TEXT,
+        cst_create_date=_DATE),
+    "crm_prd_info": _columns(
+        prd_id=_LONG, cat_id=_TEXT, prd_key=_TEXT, prd_nm=_TEXT, prd_cost=_INT, prd_line=_TEXT, prd_start_dt=_DATE,
+        prd_end_dt=_DATE),
+    "crm_sales_details": _columns(
+        sls_ord_num=_TEXT, sls_prd_key=_TEXT, sls_cust_id=_LONG, sls_order_dt=_DATE, sls_ship_dt=_DATE, sls_due_dt=_DATE,
+        sls_sales=_INT, sls_quantity=_INT, sls_price=_INT),
+    "erp_cust_az12": _columns(cid=_TEXT, bdate=_DATE, gen=_TEXT),
+    "erp_loc_a101": _columns(cid=_TEXT, cntry=_TEXT),
+    "erp_px_cat_g1v2": _columns(id=_TEXT, cat=_TEXT, subcat=_TEXT, maintenance=_TEXT),
 }
 
+SILVER_COLUMNS = {table: schema.names for table, schema in SILVER.items()}
+
 GOLD_COLUMNS = {
     "dim_customers": ["customer_key", "customer_id", "customer_number", "first_name",
                       "last_name", "country", "marital_status", "gender", "birthdate",

@@ -10,12 +10,16 @@ no shuffle and splits across as many tasks as the input has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.functions.dates import calendar_date
-from ridgeline.schemas import BRONZE, LANDING_PREFIX, MAX_TEXT
+from ridgeline.schemas import BRONZE, LANDING, LANDING_PREFIX, MAX_TEXT, SOURCE_TABLES
+from ridgeline.sources.text_files import read_numbered_lines
 
 # Whole numbers: optional surrounding spaces and sign, digits only.
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
@@ -113,3 +117,87 @@ def all_rejected_rows(lines: DataFrame) -> DataFrame:
         part = rejected_rows(lines, table)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A delivery of landing files: the lines that hold each source table's files, and every file's name."""
+
+    lines: dict[str, DataFrame]
+    names: DataFrame
+
+    def file_counts(self) -> dict[str, int]:
+        """Number of landing files of each source table."""
+        counts = self.names.groupBy(source_table().alias("table_name")).agg(F.countDistinct("file").alias("files"))
+        found = {r["table_name"]: r["files"] for r in counts.collect()}
+        return {t: found.get(t, 0) for t in SOURCE_TABLES}
+
+
+def source_table(file: str = "file") -> Column:
+    """The source table that a landing file belongs to, by the beginning of its path; NULL for other files."""
+    return F.coalesce(*[F.when(F.col(file).startswith(prefix), t) for t, prefix in LANDING_PREFIX.items()])
+
+
+def landing_table(lines: DataFrame) -> Landing:
+    """Landing files given as one table of numbered lines."""
+    return Landing({t: lines for t in SOURCE_TABLES}, lines.select("file").distinct())
+
+
+def landing_folder(spark: SparkSession, folder: str) -> Landing:
+    """Landing CSV files in a folder (``source_crm/...``, ``source_erp/...``).
+
+    Each source table reads its own files only; a table without any has no lines.
+    """
+    folder = folder.rstrip("/")
+    lines, names = {}, []
+    for table, prefix in LANDING_PREFIX.items():
+        try:
+            lines[table] = read_numbered_lines(spark, f"{folder}/{prefix}*", base=folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            lines[table] = spark.createDataFrame([], LANDING)
+        # Names come from the listing; no line is read.
+        names += [(prefix + path.rsplit(prefix, 1)[1],) for path in lines[table].inputFiles()]
+    return Landing(lines, spark.createDataFrame(names, "file string"))
+
+
+def delivery_report(lines: DataFrame) -> DataFrame:
+    """Whether every source delivered all its files with the expected header.
+
+    Extracts come in numbered chunks: a number that any source delivered is expected from all of them; the category
+    table is one file.  One row per source table: files, missing_files, wrong_headers (files whose first line is
+    absent or does not name the table's columns in order), data_lines and status ('incomplete' if files are missing,
+    else 'suspect' if a header is wrong, else 'ready').
+    """
+    named = lines.withColumn("table_name", source_table()).where(F.col("table_name").isNotNull())
+    header = F.lower(F.regexp_replace("line", r"\r\z", ""))
+    expected = F.coalesce(*[F.when(F.col("table_name") == t, ",".join(schema.names).lower()) for t, schema in BRONZE.items()])
+    files = named.groupBy("table_name", "file").agg(
+        F.coalesce(F.bool_or((F.col("line_no") == 1) & (header == expected)), F.lit(False)).alias("right_header"),
+        F.count_if(F.col("line_no") != 1).alias("lines"))
+    missing = missing_files(files)
+    counts = files.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if(~F.col("right_header")).alias("wrong_headers"),
+        F.sum("lines").alias("data_lines"))
+    report = missing.join(counts, "table_name", "left").na.fill(0)
+    status = (F.when(F.col("missing_files") > 0, "incomplete").when(F.col("wrong_headers") > 0, "suspect").otherwise("ready"))
+    return report.select("table_name", "files", "missing_files", "wrong_headers", "data_lines", status.alias("status"))
+
+
+def missing_files(names: DataFrame) -> DataFrame:
+    """(table_name, missing_files) of every source table, from one row per delivered ``file``."""
+    single = "erp_px_cat_g1v2"
+    # Chunk numbers are compared without leading zeros; a name without one is chunk 0.
+    chunk = F.ltrim(F.regexp_extract("file", r"_([0-9]+)\.csv\z", 1), F.lit("0"))
+    table = source_table()
+    found = names.select(table.alias("t"), chunk.alias("chunk")).agg(
+        F.greatest(F.countDistinct(F.when(F.col("t") != single, F.col("chunk"))), F.lit(1)).alias("expected"),
+        *[F.countDistinct(F.when(F.col("t") == t, F.col("chunk"))).alias(t) for t in SOURCE_TABLES])
+    return found.select(F.inline(F.array(*[F.struct(
+        F.lit(t).alias("table_name"),
+        F.greatest((F.lit(1) if t == single else F.col("expected")) - F.col(t), F.lit(0)).cast("long").alias("missing_files"))
+        for t in SOURCE_TABLES])))

@@ -54,12 +54,6 @@ class Warehouse:
         writer.parquet(path)
         return path
 
-    def create_empty(self, layer: str, table_name: str, run_id: str, schema) -> str:
-        """Replace a table with an empty one of ``schema`` (drop and recreate)."""
-        path = self.write(layer, table_name, run_id, self.spark.createDataFrame([], schema))
-        self.commit([Version(layer, table_name, run_id, path, 0)])
-        return path
-
     def commit(self, versions: list[Version]) -> None:
         """Switch every table in ``versions`` to its new folder in one log append."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -98,20 +92,26 @@ class Warehouse:
         r = newest[0]
         return Version(r["layer"], r["table_name"], r["run_id"], r["path"], r["row_count"])
 
-    def committed_since(self, version: Version, layer: str) -> list[str]:
-        """Folders that ``layer`` gained for the table of ``version`` after that version was committed."""
-        log = self.log().where(F.col("table_name") == version.table_name)
-        start = log.where(F.col("path") == version.path).agg(F.max("committed_at")).first()[0]
-        later = log.where((F.col("layer") == layer) & (F.col("committed_at") > F.lit(start)))
-        return sorted(r["path"] for r in later.select("path").distinct().collect())
+    def current(self, layer: str) -> dict[str, list[str]]:
+        """The folders that make up every table of ``layer`` now, oldest first.
+
+        These are a table's newest full version and the batches committed to ``<layer>_..._batches`` since.
+        """
+        log = self.log()
+        full = log.where(F.col("layer") == layer).groupBy("table_name").agg(
+            F.max(F.struct("committed_at", "path")).alias("full"))
+        batches = log.where(F.col("layer").startswith(f"{layer}_") & F.col("layer").endswith("batches"))
+        later = batches.join(full, "table_name", "left").where(
+            F.col("full").isNull() | (F.col("committed_at") > F.col("full.committed_at")))
+        parts = full.select("table_name", "full.*").unionByName(later.select("table_name", "committed_at", "path").distinct())
+        found: dict[str, list[str]] = {}
+        # One row per batch since a table's last full load.
+        for r in parts.orderBy("committed_at", "path").collect():
+            found.setdefault(r["table_name"], []).append(r["path"])
+        return found
 
     def read(self, layer: str, table_name: str) -> DataFrame:
         v = self.committed(layer, table_name)
         if v is None:
             raise LookupError(f"no committed version of {layer}.{table_name} under {self.root}")
         return self.spark.read.parquet(v.path)
-
-    def publish_views(self, layer: str, names: dict[str, str]) -> None:
-        """Register the current version of each table as a temporary view."""
-        for table_name, view in names.items():
-            self.read(layer, table_name).createOrReplaceTempView(view)
