@@ -13,6 +13,7 @@ Spark settings come from ``spark-submit`` or the environment as usual.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from datetime import datetime
 
@@ -20,10 +21,10 @@ from pyspark.sql import SparkSession
 
 
 def _jobs() -> dict:
-    from ridgeline.plans import checks, gold, mining, pipeline, reports, silver
+    from ridgeline.plans import checks, declared_tables, gold, golden_records, mining, pipeline, reconciliation, reports, silver
     from ridgeline.streaming import sales
     found = {}
-    for module in (silver, gold, checks, reports, mining, pipeline, sales):
+    for module in (silver, gold, checks, reports, mining, pipeline, declared_tables, reconciliation, golden_records, sales):
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_"):
                 found[name[:-4]] = getattr(module, name)
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(_jobs()))
     run.add_argument("--source-dir", required=True)
     run.add_argument("--output")
+    run.add_argument("--as-of", type=datetime.fromisoformat, help="run time, for the jobs whose result depends on it")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ridgeline-{args.command}").getOrCreate()
@@ -57,7 +59,10 @@ def main(argv: list[str] | None = None) -> int:
             args.as_of or datetime.now(), complete=not args.allow_missing_files)
         report.show(truncate=False)
     else:
-        result = _jobs()[args.job](spark, args.source_dir)
+        job = _jobs()[args.job]
+        if args.as_of and "as_of" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not depend on the run time")
+        result = job(spark, args.source_dir, **({"as_of": args.as_of} if args.as_of else {}))
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:

@@ -368,9 +368,9 @@ def check_sales_measures_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_measures(silver_from_source(spark, source_dir, tables=["crm_sales_details"])["crm_sales_details"])
 
 
-def check_future_birthdates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_future_birthdates_job(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Raw ERP demographics born after the run date."""
-    return future_birthdates(read_table(spark, source_dir, "erp_cust_az12"))
+    return future_birthdates(read_table(spark, source_dir, "erp_cust_az12"), as_of)
 
 
 def erp_ids_matching_crm_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -481,15 +481,15 @@ def load_bronze_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_bronze(spark, read_table(spark, source_dir, "landing_lines"), _fresh_warehouse(spark), new_run_id())
 
 
-def load_silver_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_silver_job(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Silver rebuilt from the six raw tables taken as bronze; returns the load report."""
-    return load_silver(spark, read_sources(spark, source_dir), _fresh_warehouse(spark), new_run_id())
+    return load_silver(spark, read_sources(spark, source_dir), _fresh_warehouse(spark), new_run_id(), as_of)
 
 
-def warehouse_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_refresh_job(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """End-to-end refresh from the landing lines; returns row counts per layer and table."""
     return warehouse_refresh(spark, read_table(spark, source_dir, "landing_lines"),
-                             _fresh_warehouse(spark), new_run_id())
+                             _fresh_warehouse(spark), new_run_id(), as_of)
 
 
 def publish_gold_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -519,11 +519,11 @@ def gold_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("reports", "gold_quality")
 
 
-def incremental_customer_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_customer_upsert_job(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Silver customers from the raw table, merged with the landing customer extract."""
     wh = _fresh_warehouse(spark)
-    wh.replace("silver", {"crm_cust_info": silver_customers(read_table(spark, source_dir, "crm_cust_info"))})
-    return upsert_customers(spark, wh, read_table(spark, source_dir, "landing_lines"), "landing")
+    wh.replace("silver", {"crm_cust_info": silver_customers(read_table(spark, source_dir, "crm_cust_info"), as_of)})
+    return upsert_customers(spark, wh, read_table(spark, source_dir, "landing_lines"), "landing", as_of)
 
 
 def incremental_sales_append_job(spark: SparkSession, source_dir: str) -> DataFrame:

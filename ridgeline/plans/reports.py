@@ -380,19 +380,28 @@ def _gold_job(report, doc: str, name: str):
     return job
 
 
+def _dated_gold_job(report, doc: str, name: str):
+    """A job whose result depends on the run time, which callers may set."""
+    def job(spark: SparkSession, source_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+        return report(gold_from_source(spark, source_dir, as_of), as_of)
+    job.__doc__ = doc
+    job.__name__ = name
+    return job
+
+
 product_cost_segments_job = _gold_job(lambda g: product_cost_segments(g.dim_products),
                                       "Current products per cost band.", "product_cost_segments_job")
 customer_spending_segments_job = _gold_job(lambda g: customer_spending_segments(g.fact_sales),
                                            "Customers per VIP / Regular / New segment by history length and spend.",
                                            "customer_spending_segments_job")
-customer_report_job = _gold_job(
+customer_report_job = _dated_gold_job(
     customer_report, "One row per purchasing customer: demographics, segment, recency, totals and averages.",
     "customer_report_job")
-product_report_job = _gold_job(
+product_report_job = _dated_gold_job(
     product_report, "One row per sold product: attributes, revenue segment, recency, totals and averages.",
     "product_report_job")
-customer_age_bands_job = _gold_job(lambda g: customer_age_bands(g.dim_customers),
-                                   "Customer dimension rows per age band on the run date.", "customer_age_bands_job")
+customer_age_bands_job = _dated_gold_job(lambda g, as_of: customer_age_bands(g.dim_customers, as_of),
+                                         "Customer dimension rows per age band on the run date.", "customer_age_bands_job")
 late_shipments_job = _gold_job(lambda g: late_shipments(g.fact_sales),
                                "Sales shipped after their due date.", "late_shipments_job")
 new_customers_by_month_job = _gold_job(lambda g: new_customers_by_month(g.fact_sales),

@@ -53,3 +53,51 @@ def test_silver_suite_finds_planted_faults(spark, small_dir):
     assert planted[("erp_cust_az12", "check_future_birthdates")] == 1
     assert planted[("erp_cust_az12", "erp_ids_missing_from_crm")] == baseline[("erp_cust_az12", "erp_ids_missing_from_crm")] + 1
     assert baseline[("crm_cust_info", "check_customer_id_duplicates")] == 0
+
+
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_row_checks_on_made_up_rows(spark):
+    products = spark.createDataFrame([(1, "P", 5), (2, "P", -1), (3, "P", None), (4, "P", 0)], "prd_id long, prd_key string, prd_cost int")
+    assert {r.prd_id for r in checks.product_cost_problems(products).collect()} == {2, 3}
+    demographics = spark.createDataFrame([("nasCK1 ",), ("CK2",), ("CK9",), (None,)], "cid string")
+    customers = spark.createDataFrame([("ck1",), ("CK2",), ("CK2",), (None,)], "cst_key string")
+    assert sorted(_rows(checks.erp_ids_matching_crm(demographics, customers))) == [("CK1 ",), ("CK2",)]
+    versions = spark.createDataFrame([(1, "BK_RD", "P"), (2, "XX_YY", "Q"), (3, None, "R"), (4, "bk_rd ", "S")],
+                                     "prd_id long, cat_id string, prd_key string")
+    categories = spark.createDataFrame([("BK_RD",), (None,)], "id string")
+    assert sorted(_rows(checks.products_missing_category(versions, categories))) == [(2, "XX_YY", "Q"), (3, None, "R")]
+
+
+def test_mapping_reports_on_made_up_codes(spark):
+    locations = spark.createDataFrame([("US",), (" usa",), ("DE",), (None,), ("US",), ("Peru",)], "cntry string")
+    # Sorted by the standard name, then by the raw value.
+    assert _rows(checks.country_mapping_audit(locations)) == [
+        ("DE", "Germany", 1), (None, "N/A", 1), ("Peru", "Peru", 1), (" usa", "United States", 1), ("US", "United States", 2)]
+
+
+def test_column_profile_on_made_up_rows(spark):
+    from ridgeline.operators.quality import column_profile
+    table = spark.createDataFrame([(1, "a"), (1, " "), (None, ""), (2, None), (2, "A")], "n int, s string")
+    assert sorted(_rows(column_profile(table, "t"))) == [("t", "n", 5, 1, 2, 0), ("t", "s", 5, 1, 4, 2)]
+
+
+def test_profile_of_code_domains(spark):
+    values = {"crm_cust_info": [("M", " f "), ("m", None)], "crm_prd_info": [("R",)], "erp_cust_az12": [("Female",)],
+              "erp_px_cat_g1v2": [("yes",)]}
+    columns = {"crm_cust_info": "cst_marital_status string, cst_gndr string", "crm_prd_info": "prd_line string",
+               "erp_cust_az12": "gen string", "erp_px_cat_g1v2": "maintenance string"}
+    found = checks.profile_code_domains({t: spark.createDataFrame(rows, columns[t]) for t, rows in values.items()})
+    assert sorted(map(str, _rows(found))) == sorted(map(str, [
+        ("crm_cust_info", "cst_marital_status", "M", "Married", 1), ("crm_cust_info", "cst_marital_status", "m", "Married", 1),
+        ("crm_cust_info", "cst_gndr", " f ", "Female", 1), ("crm_cust_info", "cst_gndr", None, "N/A", 1),
+        ("crm_prd_info", "prd_line", "R", "Road", 1), ("erp_cust_az12", "gen", "Female", "Female", 1),
+        ("erp_px_cat_g1v2", "maintenance", "yes", "yes", 1)]))
+
+
+def test_reports_take_the_run_time(spark, small_dir):
+    from datetime import datetime
+    early, late = (checks.check_future_birthdates_job(spark, small_dir, datetime(year, 1, 1)).count() for year in (1950, 2020))
+    assert early > late > 0
