@@ -111,8 +111,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, doc_id: s
         if ids:
             yield block()
 
-    order = ("doc_id", "text")
-    (given.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Spark samples the columns that divide the rows on its driver: the texts' beginnings keep their order.
+    (given.repartitionByRange("doc_id", F.substring("text", 1, 16)).sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode, _BLOCKS_SPARK).write.parquet(f"{path}/blocks"))
     spark.createDataFrame([(bytearray(trained), digest, end_id)],
                           "dictionary binary, sha256 string, end_id long").write.parquet(f"{path}/dictionary")
