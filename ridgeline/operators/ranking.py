@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.sources.scratch import fresh_folder
+
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, descending: bool = True,
                     rank_col: str = "rank") -> DataFrame:
@@ -13,9 +15,12 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, descending: bool = True,
     The k-th best value is found with a distributed top-k (``orderBy().limit()``
     keeps k rows per task), so only rows at least that good survive the filter.
     Ranks are then computed over the distinct surviving values (at most k of
-    them) and joined back.  NULL values are never ranked.
+    them) and joined back.  NULL values are never ranked.  ``df`` is read several
+    times, so it is computed once and written to the checkpoint folder.
     """
-    ranked = df.where(F.col(value).isNotNull())
+    path = fresh_folder(df.sparkSession, "ranking")
+    df.where(F.col(value).isNotNull()).write.parquet(path)
+    ranked = df.sparkSession.read.parquet(path)
     order = F.col(value).desc() if descending else F.col(value).asc()
     edge = ranked.orderBy(order).limit(k).agg(
         (F.min if descending else F.max)(value).alias("edge")).first()["edge"]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions import match_key, remove_all, strip_prefix
@@ -70,7 +70,7 @@ def new_run_id() -> str:
 def _quarantine(wh: Warehouse, name: str, run_id: str, parsed: DataFrame) -> Version:
     """Write the rejected lines of a parse with their file, line number and reason; nothing is committed."""
     rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
-    return Version("quarantine", name, run_id, *write_counted(wh, "quarantine", name, run_id, rejected))
+    return Version("quarantine", name, run_id, *wh.write_counted("quarantine", name, run_id, rejected))
 
 
 def stage_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: str, table: str,
@@ -92,7 +92,7 @@ def stage_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: st
     if error:
         loaded, versions = accepted.count(), [quarantine]
     else:
-        path, loaded = write_counted(wh, "bronze", table, run_id, accepted)
+        path, loaded = wh.write_counted("bronze", table, run_id, accepted)
         versions = [Version("bronze", table, run_id, path, loaded), quarantine]
     return dict(table_name=table, files=files, rows_loaded=loaded, rows_rejected=quarantine.row_count, error=error,
                 status="failed" if error else "loaded", seconds=time.perf_counter() - start, versions=versions)
@@ -200,7 +200,7 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], wh: Warehouse
         start = time.perf_counter()
         try:
             rows = conform(BUILDERS[table](bronze[table], as_of), SILVER[table])
-            path, n = write_counted(wh, "silver", table, run_id, rows)
+            path, n = wh.write_counted("silver", table, run_id, rows)
             return dict(table_name=table, rows_written=n, status="loaded", path=path, error=None,
                         seconds=time.perf_counter() - start)
         except Exception as exc:
@@ -225,13 +225,6 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], wh: Warehouse
     return _write_report(spark, wh, "load_silver", run_id, rows, SILVER_REPORT)
 
 
-def write_counted(wh: Warehouse, layer: str, table: str, run_id: str, df: DataFrame) -> tuple[str, int]:
-    """Write a new version and count its rows during the same job."""
-    seen = Observation(f"{layer}_{table}_{uuid.uuid4().hex[:6]}")
-    path = wh.write(layer, table, run_id, df.observe(seen, F.count(F.lit(1)).alias("rows")))
-    return path, int(seen.get["rows"])
-
-
 def read_bronze_tables(wh: Warehouse) -> dict[str, DataFrame]:
     """Every bronze table as it stands, batches included."""
     folders = wh.current("bronze")
@@ -257,10 +250,10 @@ def load_gold(spark: SparkSession, silver: dict[str, DataFrame], wh: Warehouse,
     if all(("gold", name) in done for name in GOLD_COLUMNS):
         return {name: done[("gold", name)] for name in GOLD_COLUMNS}
     gold = build_gold(silver)
-    new = []
-    for name, df in gold.objects().items():
-        path, n = write_counted(wh, "gold", name, run_id, df)
-        new.append(Version("gold", name, run_id, path, n))
+    objects = gold.objects()
+    with ThreadPoolExecutor(max_workers=len(objects)) as pool:
+        new = list(pool.map(lambda name: Version("gold", name, run_id, *wh.write_counted("gold", name, run_id, objects[name])),
+                            objects))
     wh.commit(new)
     return {v.table_name: v for v in new}
 
@@ -333,7 +326,7 @@ def apply_batch(spark: SparkSession, lines: DataFrame, wh: Warehouse, batch_id:
         parsed = parse_table_lines(lines, table)
         parsed = spark.read.schema(parsed.schema).parquet(wh.write("staged", table, batch_id, parsed))
         new = parsed.where(F.col("reason").isNull())
-        raw = write_counted(wh, "bronze_batches", table, batch_id, new.select(*BRONZE[table].names))
+        raw = wh.write_counted("bronze_batches", table, batch_id, new.select(*BRONZE[table].names))
         versions = [Version("bronze_batches", table, batch_id, *raw),
                     _quarantine(wh, f"{table}_batches", batch_id, parsed)]
         if table == "crm_prd_info":
@@ -343,7 +336,7 @@ def apply_batch(spark: SparkSession, lines: DataFrame, wh: Warehouse, batch_id:
             rows = silver_sales(new, as_of, keep=["file"]).withColumnRenamed("file", "load_batch")
         else:
             layer, rows = "silver_batches", BUILDERS[table](new, as_of)
-        return [*versions, Version(layer, table, batch_id, *write_counted(wh, layer, table, batch_id, rows))]
+        return [*versions, Version(layer, table, batch_id, *wh.write_counted(layer, table, batch_id, rows))]
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         wh.commit([version for versions in pool.map(stage, tables) for version in versions])
@@ -386,7 +379,7 @@ def append_sales(spark: SparkSession, wh: Warehouse, batch_lines: DataFrame, as_
         accepted = parsed.where(F.col("reason").isNull())
         cleansed = silver_sales(accepted, as_of, keep=["file"]).withColumnRenamed("file", "load_batch")
         stage = wh.write("silver_sales_batches", "stage", attempt, cleansed)
-        raw = write_counted(wh, "bronze_batches", "crm_sales_details", attempt,
+        raw = wh.write_counted("bronze_batches", "crm_sales_details", attempt,
                             accepted.select(*BRONZE["crm_sales_details"].names))
         # Every batch written by this call lives in one folder and switches in one commit.
         wh.commit([Version("silver_sales_batches", "crm_sales_details", r["file"], stage, r["n"]) for r in counts]
@@ -503,7 +496,7 @@ def silver_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame
     wh = _fresh_warehouse(spark)
     run_id = new_run_id()
     report = silver_quality_report(build_silver(read_sources(spark, source_dir)))
-    wh.commit([Version("reports", "silver_quality", run_id, *write_counted(wh, "reports", "silver_quality", run_id, report.coalesce(1)))])
+    wh.commit([Version("reports", "silver_quality", run_id, *wh.write_counted("reports", "silver_quality", run_id, report.coalesce(1)))])
     return wh.read("reports", "silver_quality")
 
 
@@ -515,7 +508,7 @@ def gold_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     publish_gold(spark, build_silver(read_sources(spark, source_dir)), wh, run_id, names)
     published = Gold(*[spark.table(names[n]) for n in GOLD_COLUMNS])
     report = gold_quality_report(spark, published, names)
-    wh.commit([Version("reports", "gold_quality", run_id, *write_counted(wh, "reports", "gold_quality", run_id, report.coalesce(1)))])
+    wh.commit([Version("reports", "gold_quality", run_id, *wh.write_counted("reports", "gold_quality", run_id, report.coalesce(1)))])
     return wh.read("reports", "gold_quality")
 
 

@@ -10,10 +10,11 @@ Work is keyed by a run id, so a restarted run skips what it already committed.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -60,13 +61,19 @@ class Warehouse:
         rows = [(v.layer, v.table_name, v.run_id, v.path, int(v.row_count), now) for v in versions]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def write_counted(self, layer: str, table_name: str, run_id: str, df: DataFrame) -> tuple[str, int]:
+        """:meth:`write` that also counts the rows during the same job."""
+        seen = Observation(f"{layer}_{table_name}_{uuid.uuid4().hex[:6]}")
+        path = self.write(layer, table_name, run_id, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+        return path, int(seen.get["rows"])
+
     def replace(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write new versions of ``tables``, switch to all of them together and return them as stored."""
+        """Write new versions of ``tables`` side by side, switch to all of them together and return them as stored."""
         run_id = uuid.uuid4().hex
-        paths = {name: self.write(layer, name, run_id, df) for name, df in tables.items()}
-        stored = {name: self.spark.read.parquet(path) for name, path in paths.items()}
-        self.commit([Version(layer, name, run_id, path, stored[name].count()) for name, path in paths.items()])
-        return stored
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            written = dict(zip(tables, pool.map(lambda name: self.write_counted(layer, name, run_id, tables[name]), tables)))
+        self.commit([Version(layer, name, run_id, path, rows) for name, (path, rows) in written.items()])
+        return {name: self.spark.read.parquet(path) for name, (path, _) in written.items()}
 
     # ------------------------------------------------------------ reading
 
