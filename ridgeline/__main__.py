@@ -21,11 +21,12 @@ from pyspark.sql import SparkSession
 
 
 def _jobs() -> dict:
-    from ridgeline.plans import checks, declared_tables, gold, golden_records, mining, pipeline, reconciliation, reports, repurchase, silver
+    from ridgeline.plans import (checks, declared_tables, gold, golden_records, mining, pipeline, recommendations,
+                                 reconciliation, reports, repurchase, silver)
     from ridgeline.streaming import sales
     found = {}
     for module in (silver, gold, checks, reports, mining, pipeline, declared_tables, reconciliation, golden_records,
-                   repurchase, sales):
+                   recommendations, repurchase, sales):
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_"):
                 found[name[:-4]] = getattr(module, name)
