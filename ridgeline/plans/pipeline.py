@@ -25,7 +25,7 @@ from ridgeline.plans.silver import BUILDERS, build_silver, silver_customers, sil
 from ridgeline.schemas import BRONZE, DEFAULT_AS_OF, GOLD_COLUMNS, SILVER, SILVER_COLUMNS, SOURCE_TABLES
 from ridgeline.sources.catalog import publish_build
 from ridgeline.sources.landing import (Landing, accepted_rows, all_rejected_rows, data_lines, landing_folder, landing_table,
-                                       missing_files, parse_table_lines)
+                                       missing_files, parse_table_lines, split_by_outcome)
 from ridgeline.sources.scratch import fresh_folder
 from ridgeline.sources.tables import conform, read_sources, read_table
 from ridgeline.sources.warehouse import Version, Warehouse
@@ -67,9 +67,9 @@ def new_run_id() -> str:
 # ---------------------------------------------------------------- bronze
 
 
-def _quarantine(wh: Warehouse, name: str, run_id: str, parsed: DataFrame) -> Version:
-    """Write the rejected lines of a parse with their file, line number and reason; nothing is committed."""
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+def _quarantine(wh: Warehouse, name: str, run_id: str, rejected: DataFrame) -> Version:
+    """Write rejected lines with their file, line number and reason; nothing is committed."""
+    rejected = rejected.select("file", "line_no", "line", "reason")
     return Version("quarantine", name, run_id, *wh.write_counted("quarantine", name, run_id, rejected))
 
 
@@ -82,12 +82,12 @@ def stage_table(spark: SparkSession, lines: DataFrame, wh: Warehouse, run_id: st
     has no landing file or, with ``max_rejects``, a file with more rejected lines.
     """
     start = time.perf_counter()
-    parsed = parse_table_lines(lines, table)
-    quarantine = _quarantine(wh, table, run_id, parsed)
+    accepted, rejected = split_by_outcome(parse_table_lines(lines, table))
+    quarantine = _quarantine(wh, table, run_id, rejected)
     worst = 0
     if max_rejects is not None and quarantine.row_count > max_rejects:
         worst = spark.read.parquet(quarantine.path).groupBy("file").count().agg(F.max("count")).first()[0]
-    accepted = parsed.where(F.col("reason").isNull()).select(*BRONZE[table].names)
+    accepted = accepted.select(*BRONZE[table].names)
     error = ("has no landing file" if not files else "rejected too many lines" if worst > (max_rejects or 0) else None)
     if error:
         loaded, versions = accepted.count(), [quarantine]
@@ -328,7 +328,7 @@ def apply_batch(spark: SparkSession, lines: DataFrame, wh: Warehouse, batch_id:
         new = parsed.where(F.col("reason").isNull())
         raw = wh.write_counted("bronze_batches", table, batch_id, new.select(*BRONZE[table].names))
         versions = [Version("bronze_batches", table, batch_id, *raw),
-                    _quarantine(wh, f"{table}_batches", batch_id, parsed)]
+                    _quarantine(wh, f"{table}_batches", batch_id, parsed.where(F.col("reason").isNotNull()))]
         if table == "crm_prd_info":
             layer, rows = "silver", silver_products(read_bronze(wh, table, [*bronze.get(table, []), raw[0]]), as_of)
         elif table == "crm_sales_details":
@@ -384,7 +384,7 @@ def append_sales(spark: SparkSession, wh: Warehouse, batch_lines: DataFrame, as_
         # Every batch written by this call lives in one folder and switches in one commit.
         wh.commit([Version("silver_sales_batches", "crm_sales_details", r["file"], stage, r["n"]) for r in counts]
                   + [Version("bronze_batches", "crm_sales_details", attempt, *raw),
-                     _quarantine(wh, "crm_sales_details_batches", attempt, parsed)])
+                     _quarantine(wh, "crm_sales_details_batches", attempt, parsed.where(F.col("reason").isNotNull()))])
     return read_sales_batches(spark, wh).select(*SALES_BATCH_COLUMNS)
 
 

@@ -10,6 +10,7 @@ no shuffle and splits across as many tasks as the input has.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -91,17 +92,24 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
     return parse_lines(data_lines(lines, table), BRONZE[table])
 
 
+def split_by_outcome(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) rows of a parse.
+
+    The count between parse and filter keeps Spark from copying the whole parse into the filter, where the generated
+    code would grow beyond what is compiled.
+    """
+    settled = parsed.observe(f"parsed_{uuid.uuid4().hex}", F.count("reason").alias("rejected"))
+    return settled.where(F.col("reason").isNull()), settled.where(F.col("reason").isNotNull())
+
+
 def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     """file, line_no and the typed source columns of every accepted line."""
-    parsed = parse_table_lines(lines, table)
-    cols = [f.name for f in BRONZE[table].fields]
-    return parsed.where(F.col("reason").isNull()).select("file", "line_no", *cols)
+    return split_by_outcome(parse_table_lines(lines, table))[0].select("file", "line_no", *BRONZE[table].names)
 
 
 def rejected_rows(lines: DataFrame, table: str) -> DataFrame:
     """file, line_no, the stored line and the reason of every rejected line."""
-    parsed = parse_table_lines(lines, table)
-    return parsed.where(F.col("reason").isNotNull()).select("file", "line_no", "line", "reason")
+    return split_by_outcome(parse_table_lines(lines, table))[1].select("file", "line_no", "line", "reason")
 
 
 def all_rejected_rows(lines: DataFrame) -> DataFrame:
