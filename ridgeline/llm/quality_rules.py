@@ -73,7 +73,7 @@ def text_counts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     given = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("_t"))
     split = given.select("doc_id", "_t", F.array_remove(F.split("_t", SPACES), "").alias("_w"))
     length = lambda c: F.length(c).cast("long")
-    lines = F.filter(F.split("_t", "\n"), lambda x: ~x.rlike(r"^[\x20\x09-\x0D]*$"))
+    lines = F.filter(F.split("_t", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return split.select(
         "doc_id", F.size("_w").cast("long").alias("n_words"), length(F.array_join("_w", "")).alias("word_chars"),
         (length("_t") - length(F.regexp_replace("_t", SYMBOLS, ""))).alias("n_symbols"),
