@@ -10,7 +10,9 @@ document's own probabilities, and no state of any document is kept between steps
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,6 @@ DOMAINS = ("clean", "low", "toxic")
 
 # The classifier is fitted on this many labelled documents at most, on the words that tell most.
 SAMPLE_DOCS = 20_000
-SAMPLE_CHARS = 100_000
 WORDS = 600
 
 MAX_STEPS = 25
@@ -81,14 +82,15 @@ def train_classifier(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     chosen = (labels.select(F.col(doc_id).alias("doc_id"), domain_of_labels().alias("domain"))
               .where("domain IS NOT NULL AND doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS))
     sample = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where(
-        F.length("text").between(1, SAMPLE_CHARS)).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "domain")
+        F.length("text") > 0).join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "domain")
     path = fresh_folder(spark, "mixing-sample")
     sample.write.parquet(path)
     sample = spark.read.parquet(path)
     totals = {r[0]: r[1] for r in sample.groupBy("domain").count().collect()}
     if not totals:
         return None
-    words = sample.select("domain", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("word"))
+    words = sample.select("domain", F.explode(F.array_distinct(F.split(
+        F.translate("text", ascii_uppercase, ascii_lowercase), r"[\x20\x09-\x0D]+"))).alias("word"))
     held = [F.count(F.when(F.col("domain") == d, 1)).alias(f"d{d}") for d in range(len(DOMAINS))]
     counted = words.groupBy("word").agg(*held).where(" + ".join(f"d{d}" for d in range(len(DOMAINS))) + " >= 5")
     # For each domain, the words whose presence in it departs most from the other documents (in standard errors).
@@ -103,7 +105,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     classifier = DomainClassifier([w.encode() for w in telling])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             rows = [classifier.features(t.encode())[0] for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("domain"), pa.array(rows, pa.list_(pa.int32()))], names=["domain", "found"])
 
@@ -153,6 +155,9 @@ def fit_rates(judged: DataFrame, targets: dict[str, float]) -> Column:
 
     Domains without a target are unwanted: a document's rate starts from its chance to
     belong to none of them, however rare they are, and the steps adjust the others.
+
+    Targets that no rates can reach, such as tokens of a domain that has none, give the nearest
+    mix and a warning with the tokens reached.
     """
     names = [d for d in DOMAINS if targets.get(d)]
     p = [F.col(f"p_{d}") for d in names]
@@ -166,11 +171,15 @@ def fit_rates(judged: DataFrame, targets: dict[str, float]) -> Column:
     wanted = np.array([targets[d] for d in names])
     own = judged.agg(*[F.sum(F.col("tokens") * x) for x in p]).first()
     allowed = TOLERANCE * np.maximum(1.0, [v or 0.0 for v in own])
-    for _ in range(MAX_STEPS):
+    for tried in range(MAX_STEPS + 1):
         reached = judged.agg(*[F.sum(rate * F.col("tokens") * x) for x in p]).first()
         residual = np.array([v or 0.0 for v in reached]) - wanted
         step = inverse @ residual
-        if (np.abs(residual) <= allowed).all() or np.abs(step).max() < TOLERANCE:
+        if (np.abs(residual) <= allowed).all():
+            break
+        if np.abs(step).max() < TOLERANCE or tried == MAX_STEPS:
+            mix = ", ".join(f"{d}: {r + w:.0f} of {w:.0f}" for d, r, w in zip(names, residual, wanted))
+            warnings.warn(f"The mix misses its target tokens ({mix})", stacklevel=2)
             break
         rate = F.greatest(F.lit(0.0), rate - sum((x * float(s) for x, s in zip(p, step)), F.lit(0.0)))
     return rate
@@ -181,18 +190,21 @@ def mix_to_weights(docs: DataFrame, labels: DataFrame, weights: dict[str, float]
     """(doc_id, tokens, p_<domain>..., rate, copies) for every document.
 
     ``weights`` are the domains' shares of the mix, and ``tokens`` its size; by default
-    the clean documents' expected tokens, as far as unwanted domains leave them, fill their
-    own share.  A domain with a weight of 0 or none is unwanted.  ``copies`` rounds the
-    rate up or down by a hash of the id, so that its mean is the rate.
+    it uses all tokens expected of the domain with the largest weight.  A domain with a
+    weight of 0 or none is unwanted.  ``copies`` rounds the rate up or down by a hash of the
+    id, so that its mean is the rate.  Rows with equal ids are documents of their own, each
+    with the rate of its text.
     """
+    share = sum(weights.values())
+    if share <= 0:
+        raise ValueError("a mix needs a domain with a weight above 0")
     spark = docs.sparkSession
     path = fresh_folder(spark, "mixing-domains")
     domain_probabilities(docs, train_classifier(docs, labels, doc_id, text), doc_id, text).write.parquet(path)
     judged = spark.read.parquet(path)
     if tokens is None:
-        clean = judged.agg(F.sum(F.col("tokens") * F.col("p_clean") * _wanted_chance(weights))).first()[0] or 0.0
-        tokens = clean / weights["clean"]
-    share = sum(weights.values())
+        main = max(DOMAINS, key=lambda d: weights.get(d, 0))
+        tokens = (judged.agg(F.sum(F.col("tokens") * F.col(f"p_{main}"))).first()[0] or 0.0) * share / weights[main]
     rate = fit_rates(judged, {d: tokens * w / share for d, w in weights.items()})
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     return judged.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + part).cast("int")).withColumnRenamed("doc_id", doc_id)
