@@ -58,6 +58,12 @@ def test_text_counts(docs, pairs):
                 assert found[i][name] == value, (name, text)
 
 
+def test_lines_of_unicode_breaks_are_words(spark):
+    text = "\u0085\nb\n\u0085\n\u2028\n\u2028\n \n "
+    found = quality_rules.text_counts(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found["n_dup_lines"] == plain.counts(text)["n_dup_lines"] == 2
+
+
 def test_rules_find_bad_documents_and_keep_good_ones(spark):
     # Made-up labels: texts full of symbols are bad.
     rows = [(i, " ".join(f"w{i}x{j}" + ("##" if i % 4 == 0 else "") for j in range(60))) for i in range(240)]
@@ -73,6 +79,14 @@ def test_similar_groups(docs, pairs, empty):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_dealing_buckets_in_steps_keeps_all_links(docs):
+    given = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
+    none = np.empty(0, np.uint64)
+    links = [{tuple(r) for r in jaccard_join._link_candidates(jaccard_join._signed_buckets(given, none, 40, fanout)).collect()}
+             for fanout in (64, 3)]
+    assert links[0] == links[1] and any(size is None for *_, size in links[0])
+
+
 def test_signatures_never_miss_a_similar_pair():
     rng = np.random.default_rng(4)
     none = np.empty(0, np.uint64)
@@ -158,6 +172,26 @@ def test_boilerplate_lines(spark, empty):
     assert line_dedup.drop_boilerplate(empty).count() == 0
 
 
+def test_boilerplate_follows_the_ratio_alone(spark):
+    # Made-up sites of one to forty pages; input columns have names that the operator could use inside.
+    rng = random.Random(5)
+    rows = [(i, "\n".join(rng.choice(["a", "b ", " c", "", "d", f"own {i}", f"x{rng.randrange(9)}"]) for _ in range(6)), f"s{min(i, 900) // 40 if i < 120 else i}", "kept", i)
+            for i in range(125)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string, site string, page long")
+    carried, totals = defaultdict(set), defaultdict(int)
+    for i, text, source, *_ in rows:
+        totals[source] += 1
+        for line in text.split("\n"):
+            carried[source, line.strip(" ")].add(i)
+    common = {k for k, on in carried.items() if k[1] and len(on) > 1 and len(on) > 0.3 * totals[k[0]]}
+    wanted = {i: "\n".join(x for x in text.split("\n") if (source, x.strip(" ")) not in common) for i, text, source, *_ in rows}
+    assert common
+    for max_bytes in (10**6, 0):  # with lines on every executor, and with pages shuffled
+        found = line_dedup.drop_boilerplate(pages, ratio=0.3, max_bytes=max_bytes).collect()
+        assert {r["doc_id"]: r["text"] for r in found} == wanted and len(found) == len(rows)
+        assert all(r["site"] == "kept" and r["page"] == r["doc_id"] for r in found)
+
+
 def test_repeated_passages(spark, empty):
     word = lambda i, j: hashlib.md5(f"{i}-{j}".encode()).hexdigest()[:6]
     own = lambda i, n: [word(i, j) for j in range(n)]
@@ -246,6 +280,8 @@ def test_mixing_reaches_its_targets(spark, empty):
     likely = {r["doc_id"]: max(range(3), key=lambda d: r[f"p_{mixing.DOMAINS[d]}"]) for r in mixed.collect()}
     held_out = [likely[i] == kind(i) for i in range(300, 600)]
     assert len(likely) == 600 and sum(held_out) >= 0.98 * len(held_out)
+    only_low = mixing.mix_to_weights(docs, labels, {"low": 1.0}).where("round(rate) > 0").collect()
+    assert {r["doc_id"] % 5 for r in only_low} == {1}
     assert mixing.mix_to_weights(empty, labels, {"clean": 1.0}).count() == 0
 
 
