@@ -35,8 +35,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def mix_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep documents as often as a mix without low-quality and toxic text asks for.
 
-    With all of the weight on one domain, a rate is the document's chance to belong to it,
-    whatever the others' share of the corpus; rounded to whole copies, it keeps each clean one once.
+    The mix is to hold as many tokens as the corpus is expected to have of clean text.  Rates
+    start from a document's chance to be clean and rise until that is reached; a document
+    whose rate rounds to no copy goes.  NULL and empty texts count as the classifier sees
+    them, without words; a document with a NULL id stays.
     """
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     left_out = mixing.mix_to_weights(docs, labels, {"clean": 1.0, "low": 0.0, "toxic": 0.0}).where(F.round("rate") < 1)
