@@ -159,6 +159,23 @@ def test_contamination(spark, docs, pairs, empty):
     kept = {r["doc_id"] for r in decontamination.remove_contaminated(docs, benchmark).collect()}
     assert kept == {i for i, f in found.items() if not f[4]}
     assert decontamination.find_contamination(empty, benchmark).count() == 0
+    # A benchmark above the bound is searched for in parts, with the same result.
+    whole, parts = (sorted(map(str, decontamination.find_contamination(docs, benchmark, round_bytes=b).collect())) for b in (10**6, 150))
+    assert whole == parts
+
+
+def test_longest_match_stays_within_one_item(spark):
+    word = lambda i, n: [f"w{i}x{j}" for j in range(n)]
+    items = [(1, " ".join(word(1, 40))), (2, " ".join(word(2, 15))), (3, "short one")]
+    rows = [(1, word(9, 5) + word(1, 40)[10:30] + word(2, 15)), (2, word(9, 3) + ["short", "one"]), (3, word(9, 50)), (4, word(2, 15) * 2),
+            (5, word(9, 6) + ["short", "one", "x"])]
+    found = {r["doc_id"]: r for r in decontamination.find_contamination(
+        spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"), share=0.4).collect()}
+    assert {i: r["longest"] and tuple(r["longest"]) for i, r in found.items()} == {
+        1: (20, 5, "1"), 2: (2, 3, "3"), 3: None, 4: (15, 0, "2"), 5: (2, 6, "3")}
+    assert [tuple(s) for s in found[1]["spans"]] == [(5, 40)]
+    assert {i for i, r in found.items() if r["contaminated"]} == {1, 2, 4}  # 2 of 5 words are just enough
 
 
 def test_boilerplate_lines(spark, empty):
