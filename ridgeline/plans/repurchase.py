@@ -41,6 +41,19 @@ def customer_standings(sales: DataFrame, dates: list, horizon: int = HORIZON_DAY
         F.bool_or(~past).alias("bought_again"), last.alias("_last")).where(F.col("_last").isNotNull()).drop("_last")
 
 
+def _chance(scaler, model) -> Column:
+    """The model's probability of a purchase, from the plain features.
+
+    As an expression it holds only numbers.  A fitted model also holds its session, which Spark cannot
+    send to executors once a query of that session has been observed.
+    """
+    score = F.lit(float(model.intercept))
+    for name, weight, mean, std in zip(FEATURES, model.coefficients, scaler.mean, scaler.std):
+        if std > 0:
+            score = score + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / std))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+
+
 def repurchase_prediction(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """The probability that each customer buys again within ``horizon`` days, from silver sales.
 
@@ -52,7 +65,6 @@ def repurchase_prediction(sales: DataFrame, horizon: int = HORIZON_DAYS) -> Data
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     spark = sales.sparkSession
     known = sales.where(F.col("sls_cust_id").isNotNull() & F.col("sls_order_dt").isNotNull())
@@ -72,7 +84,7 @@ def repurchase_prediction(sales: DataFrame, horizon: int = HORIZON_DAYS) -> Data
                 VectorAssembler(inputCols=FEATURES, outputCol="raw"),
                 StandardScaler(inputCol="raw", outputCol="features", withMean=True),
                 LogisticRegression(regParam=0.001, maxIter=50)]).fit(lesson)
-            rows = model.transform(rows).withColumn("chance", vector_to_array("probability")[1])
+            rows = rows.withColumn("chance", _chance(*model.stages[1:]))
         else:
             rows = rows.withColumn("chance", F.lit(1.0) - F.exp(-F.col("orders")))
         outcome = F.lit(None).cast("boolean") if date == now else F.col("bought_again")

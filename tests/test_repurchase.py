@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ridgeline.plans.repurchase import repurchase_prediction
@@ -44,3 +45,10 @@ def test_short_histories(spark):
     single = spark.createDataFrame([(1, "a", dt.date(2025, 1, 1), 5), (2, "b", dt.date(2025, 1, 1), None)], SCHEMA)
     assert [(r.score_date, r.bought_again, 0 <= r.probability <= 1) for r in repurchase_prediction(single).collect()] == [
         (dt.date(2025, 1, 1), None, True)] * 2
+
+
+def test_chances_after_an_observed_query(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert all(0 < r.probability < 1 for r in repurchase_prediction(_history(spark)).collect())
