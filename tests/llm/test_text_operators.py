@@ -101,6 +101,22 @@ def test_signatures_never_miss_a_similar_pair():
                 assert np.intersect1d(jaccard_join.signatures(a, none), jaccard_join.signatures(b, none)).size
 
 
+def test_sketches_never_part_similar_sets():
+    rng = np.random.default_rng(5)
+    for n in [*range(4, 40), 63, 64, 100, 127, 128, 500]:
+        pool = rng.permutation(np.unique(rng.integers(0, 2**64, 12 * n, dtype=np.uint64)))
+        sets = [pool[:n], pool[2 * n:3 * n]]
+        for _ in range(30):  # each made from an earlier one, so that some pairs are only just similar
+            old = rng.permutation(sets[rng.integers(len(sets))])
+            sets.append(np.union1d(old[rng.integers(0, n // 6 + 2):], rng.choice(pool, rng.integers(0, n // 6 + 2))))
+        sets.sort(key=len)
+        group = jaccard_join.may_be_similar(np.array(list(map(len, sets))), [jaccard_join.sketch(s) for s in sets])
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                both = len(np.intersect1d(a, b))
+                assert 100 * both < 80 * (len(a) + len(b) - both) or group[i] == group[j]
+
+
 def test_token_counts(docs, pairs, empty):
     tokenizer = _tokenizer()
     found = {r["doc_id"]: (r["n_bytes"], r["n_tokens"]) for r in token_counts.count_tokens(docs, default_tokenizer()).collect()}
