@@ -23,22 +23,26 @@ def _log(amount: Column) -> Column:
 def customer_standings(sales: DataFrame, dates: list, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Every customer known at each of ``dates``: features of the rows up to then, and whether a purchase followed.
 
-    Orders are reduced to one row each first and then dealt to the dates that they count for, so the history is
-    aggregated once for all dates.  Amounts and counts are on a logarithmic scale.
+    Each order is reduced to one row that holds its part in all dates, and these to one row for each customer, so
+    the lines are shuffled once however many dates there are.  Amounts and counts are on a logarithmic scale.
     """
-    orders = sales.groupBy("sls_cust_id", "sls_ord_num", "sls_order_dt").agg(F.sum("sls_sales").alias("amount"))
-    dated = orders.withColumn("score_date", F.explode(F.array(*[F.lit(d) for d in dates]))).where(
-        F.col("sls_order_dt") <= F.date_add("score_date", horizon))
-    past = F.col("sls_order_dt") <= F.col("score_date")
-    recent = past & (F.col("sls_order_dt") > F.date_sub("score_date", 2 * horizon))
-    last, first = F.max(F.when(past, F.col("sls_order_dt"))), F.min("sls_order_dt")
-    return dated.groupBy("score_date", "sls_cust_id").agg(
-        _log(F.countDistinct(F.when(past, F.col("sls_ord_num")))).alias("orders"),
-        _log(F.countDistinct(F.when(recent, F.col("sls_ord_num")))).alias("recent_orders"),
-        _log(F.date_diff(F.first("score_date"), last)).alias("days_since_last"),
-        _log(F.date_diff(F.first("score_date"), first)).alias("days_known"),
-        _log(F.sum(F.when(past, F.col("amount")))).alias("sales"),
-        F.bool_or(~past).alias("bought_again"), last.alias("_last")).where(F.col("_last").isNotNull()).drop("_last")
+    day, by_order, by_customer, standings = F.col("sls_order_dt"), [], [], []
+    for i, date in enumerate(map(F.lit, dates)):
+        last, amount, again = (F.col(f"{name}_{i}") for name in ("last", "amount", "again"))
+        by_order += [F.max(F.when(day <= date, day)).alias(f"last_{i}"),
+                     F.sum(F.when(day <= date, F.col("sls_sales"))).alias(f"amount_{i}"),
+                     F.bool_or((day > date) & (day <= F.date_add(date, horizon))).alias(f"again_{i}")]
+        numbered = F.col("sls_ord_num").isNotNull()
+        by_customer += [F.count_if(numbered & last.isNotNull()).alias(f"orders_{i}"),
+                        F.count_if(numbered & (last > F.date_sub(date, 2 * horizon))).alias(f"recent_{i}"),
+                        F.max(last).alias(f"last_{i}"), F.sum(amount).alias(f"amount_{i}"), F.bool_or(again).alias(f"again_{i}")]
+        standings.append(F.struct(
+            date.alias("score_date"), _log(F.col(f"orders_{i}")).alias("orders"), _log(F.col(f"recent_{i}")).alias("recent_orders"),
+            _log(F.date_diff(date, last)).alias("days_since_last"), _log(F.date_diff(date, F.col("first"))).alias("days_known"),
+            _log(amount).alias("sales"), again.alias("bought_again"), last.isNotNull().alias("_known")))
+    orders = sales.groupBy("sls_cust_id", "sls_ord_num").agg(F.min(day).alias("first"), *by_order)
+    customers = orders.groupBy("sls_cust_id").agg(F.min("first").alias("first"), *by_customer)
+    return customers.select("sls_cust_id", F.inline(F.array(*standings))).where("_known").drop("_known")
 
 
 def _chance(scaler, model) -> Column:

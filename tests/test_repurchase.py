@@ -1,12 +1,13 @@
 """Repurchase chances rank customers sensibly and never rest on later purchases."""
 
 import datetime as dt
+import math
 import random
 
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from ridgeline.plans.repurchase import repurchase_prediction
+from ridgeline.plans.repurchase import FEATURES, customer_standings, repurchase_prediction
 
 SCHEMA = "sls_cust_id long, sls_ord_num string, sls_order_dt date, sls_sales int"
 
@@ -52,3 +53,14 @@ def test_chances_after_an_observed_query(spark):
     spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
     assert seen.get == {"rows": 3}
     assert all(0 < r.probability < 1 for r in repurchase_prediction(_history(spark)).collect())
+
+
+def test_standings_count_orders_with_lines_on_several_days(spark):
+    days = [dt.date(2025, 1, 1), dt.date(2025, 3, 1), dt.date(2025, 8, 1)]
+    sales = spark.createDataFrame([(1, "a", days[0], 10), (1, "a", days[2], 5), (1, "b", days[1], None), (1, None, days[1], 7),
+                                   (2, "c", days[2], 1)], SCHEMA)
+    found = customer_standings(sales, [days[1], days[2]], 20)
+    rows = {(r.score_date, r.sls_cust_id): tuple(round(math.expm1(r[c])) for c in FEATURES) + (r.bought_again,) for r in found.collect()}
+    assert rows == {(days[1], 1): (2, 1, 0, 59, 17, False), (days[2], 1): (2, 1, 0, 212, 22, False), (days[2], 2): (1, 1, 0, 0, 1, False)}
+    # Neither the dates nor the distinct counts repeat the lines before they are shuffled.
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
