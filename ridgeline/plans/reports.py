@@ -188,13 +188,16 @@ def orders_per_customer_distribution(fact: DataFrame) -> DataFrame:
 
 
 def order_summary(fact: DataFrame) -> DataFrame:
-    """One row per order: date, lines, revenue, quantity and distinct products."""
+    """One row per order: date, lines, revenue, quantity and distinct products.
+
+    An order has few products, so they are gathered: a distinct count would shuffle all lines twice.
+    """
     return fact.where(F.col("order_number").isNotNull()).groupBy("order_number").agg(
         F.min("order_date").alias("order_date"),
         F.count(F.lit(1)).cast("long").alias("line_count"),
         _sum_long("sales_amount").alias("total_sales"),
         _sum_long("quantity").alias("total_quantity"),
-        F.countDistinct("product_key").cast("long").alias("product_count"))
+        F.size(F.collect_set("product_key")).cast("long").alias("product_count"))
 
 
 def customer_demographics_pivot(dim_customers: DataFrame) -> DataFrame:

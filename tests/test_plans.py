@@ -40,3 +40,11 @@ def test_report_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(reports.order_fulfilment_times_job(spark, small_dir))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas == ["struct<sls_order_dt:int,sls_ship_dt:int,sls_due_dt:int>"]
+
+
+def test_order_summary_shuffles_lines_once(spark):
+    fact = spark.createDataFrame([("a", None, 1, 5, 1), ("a", None, 1, 5, 2), ("a", None, 2, None, 1), ("b", None, None, 3, 1)],
+                                 "order_number string, order_date date, product_key long, sales_amount int, quantity int")
+    found = reports.order_summary(fact)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in found.collect()} == {("a", None, 3, 10, 4, 2), ("b", None, 1, 3, 1, 0)}
