@@ -117,6 +117,19 @@ def test_sketches_never_part_similar_sets():
                 assert 100 * both < 80 * (len(a) + len(b) - both) or group[i] == group[j]
 
 
+def test_common_passages_do_not_chain_unlike_texts(spark):
+    # Made-up texts: each shares 90 words with the one before and 90 with the next; the last two are near copies.
+    words = lambda name, n: " ".join(f"{name}w{j}" for j in range(n))
+    texts = [f"{words(f'p{i}', 90)} {words(f't{i}', 60)} {words(f'p{i + 1}', 90)}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[-1] + " more"])), "doc_id long, text string")
+    given = docs.select("doc_id", F.encode("text", "UTF-8").alias("text"))
+    mixed = jaccard_join._link_candidates(jaccard_join._signed_buckets(given, np.empty(0, np.uint64), 16))
+    assert mixed.where("size IS NULL").select("b").distinct().count() > 50
+    assert jaccard_join._candidate_links(mixed).distinct().count() == 1
+    groups = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(docs).collect()}
+    assert groups == {i: min(i, 59) for i in range(61)}
+
+
 def test_token_counts(docs, pairs, empty):
     tokenizer = _tokenizer()
     found = {r["doc_id"]: (r["n_bytes"], r["n_tokens"]) for r in token_counts.count_tokens(docs, default_tokenizer()).collect()}
