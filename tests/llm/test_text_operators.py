@@ -117,6 +117,33 @@ def test_sketches_never_part_similar_sets():
                 assert 100 * both < 80 * (len(a) + len(b) - both) or group[i] == group[j]
 
 
+def test_similar_large_sets_share_a_signature_and_a_sketch_in_one_part():
+    rng = np.random.default_rng(6)
+    none = np.empty(0, np.uint64)
+    for n in (200, 230, 256, 800, 900, 1023, 1024, 3500, 20_000):
+        pool = rng.permutation(np.unique(rng.integers(0, 2**64, 2 * n, dtype=np.uint64)))
+        for gone, new in ((n // 5, 0), (0, n // 4), (n // 10, n // 10)):
+            a, b = np.sort(pool[:n]), np.sort(pool[gone:n + new])
+            shared = np.intersect1d(jaccard_join.part_signatures(a, none), jaccard_join.part_signatures(b, none))
+            names, linked = set((shared >> jaccard_join.PART_SHIFT).tolist()), False
+            left, right = (dict(jaccard_join._sketch_rows(len(s), jaccard_join.part_sketches(s).tobytes())) for s in (a, b))
+            for name in names:
+                x, y = sorted((np.frombuffer(d[name], np.uint64) for d in (left, right)), key=lambda d: d[0])
+                linked |= len(set(jaccard_join.may_be_similar(np.array([x[0], y[0]]).astype(np.int64), [x[1:], y[1:]]).tolist())) == 1
+            assert linked
+
+
+def test_what_is_sent_with_a_signature_does_not_grow_with_the_text(spark):
+    # Made-up near copies of one long text.
+    words = [f"w{i}" for i in range(12_000)]
+    texts = [" ".join("changed" if i % 900 == 90 * k else w for i, w in enumerate(words)) for k in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    given = docs.select("doc_id", F.encode("text", "UTF-8").alias("text"))
+    mixed = jaccard_join._link_candidates(jaccard_join._signed_buckets(given, np.empty(0, np.uint64), 16))
+    assert 0 < mixed.agg(F.max(F.length("sketch"))).first()[0] <= 200
+    assert {r["component_id"] for r in jaccard_join.similar_groups(docs).collect()} == {0}
+
+
 def test_common_passages_do_not_chain_unlike_texts(spark):
     # Made-up texts: each shares 90 words with the one before and 90 with the next; the last two are near copies.
     words = lambda name, n: " ".join(f"{name}w{j}" for j in range(n))
