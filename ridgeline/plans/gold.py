@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions import match_key, prefer_known
-from ridgeline.operators.joins import text_key_join
+from ridgeline.operators.joins import sized_lookup, text_key_join
 from ridgeline.operators.keys import assign_dense_key
 from ridgeline.plans.silver import silver_from_source
 from ridgeline.schemas import DEFAULT_AS_OF, GOLD_COLUMNS
@@ -96,11 +96,12 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
     """Every cleansed sale with the surrogate keys of its current product and customer.
 
     Each lookup is a left join, so a miss keeps the sale with a NULL key and a
-    repeated business key gives one row per match.  Spark broadcasts a dimension when
-    its measured bytes allow; otherwise the lookup is a shuffle join, where adaptive
+    repeated business key gives one row per match.  Products are few beside their sales,
+    so they go to the sales (see :func:`sized_lookup`).  Spark broadcasts customers when
+    their measured bytes allow; otherwise that lookup is a shuffle join, where adaptive
     execution splits partitions skewed by hot or NULL keys.
     """
-    prod = products_dim.select("product_key", match_key("product_number").alias("_pkey"))
+    prod = sized_lookup(products_dim.select("product_key", match_key("product_number").alias("_pkey")))
     cust = customers_dim.select("customer_key", F.col("customer_id").alias("_cid"))
     s = sales.withColumn("_skey", match_key("sls_prd_key"))
     joined = (s.join(prod, F.col("_skey") == F.col("_pkey"), "left")

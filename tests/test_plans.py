@@ -2,6 +2,9 @@
 
 import re
 
+import pytest
+
+from ridgeline.operators import joins
 from ridgeline.plans import gold, reports, silver
 
 
@@ -10,6 +13,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _final_plan(df) -> str:
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables too large for Spark to broadcast on its own."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
 def test_silver_projections_do_not_shuffle(spark, small_dir):
     tables = ["crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"]
     for rows in silver.silver_from_source(spark, small_dir, tables=tables).values():
@@ -29,6 +46,18 @@ def test_fact_broadcasts_small_dimensions(spark, small_dir):
     assert plan.count("BroadcastHashJoin") >= 2 and "Python" not in plan
 
 
+def test_sales_are_not_shuffled_for_products(spark, small_dir, large_tables, monkeypatch):
+    silver_tables = silver.silver_from_source(spark, small_dir)
+    dims = gold.build_gold(silver_tables)
+    fact = gold.fact_sales(silver_tables["crm_sales_details"], dims.dim_products, dims.dim_customers)
+    assert _final_plan(fact).count("SortMergeJoin") == 1, "only customers need a shuffle join"
+    # Products beyond the bound are joined by a shuffle, with the same rows.
+    monkeypatch.setattr(joins, "LOOKUP_BYTES", 0)
+    shuffled = gold.fact_sales(silver_tables["crm_sales_details"], dims.dim_products, dims.dim_customers)
+    assert _final_plan(shuffled).count("SortMergeJoin") == 2
+    assert fact.exceptAll(shuffled).isEmpty() and shuffled.exceptAll(fact).isEmpty()
+
+
 def test_dimensions_never_pass_through_one_partition(spark, small_dir):
     s = silver.silver_from_source(spark, small_dir)
     for rows in (gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
