@@ -1,11 +1,12 @@
 """Plan shape: no Python in the hot path, no shuffle where none is needed, pruned scans."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from ridgeline.operators import joins
-from ridgeline.plans import gold, reports, silver
+from ridgeline.plans import gold, pipeline, reports, silver
 
 
 def _plan(df) -> str:
@@ -58,6 +59,21 @@ def test_sales_are_not_shuffled_for_products(spark, small_dir, large_tables, mon
     assert fact.exceptAll(shuffled).isEmpty() and shuffled.exceptAll(fact).isEmpty()
 
 
+def test_described_sales_are_shuffled_for_customers_only(spark, large_tables):
+    day = dt.date(2025, 1, 1)
+    star = gold.Gold(
+        spark.createDataFrame([(1, 10, "Italy")], "customer_key long, customer_id long, country string"),
+        spark.createDataFrame([(1, "P-1", "Bikes"), (2, "P-2", None)], "product_key long, product_number string, category string"),
+        spark.createDataFrame([("a", 1, 1, day, 5, 1, 5), ("b", None, 1, day, 6, 1, 6), ("c", 2, None, None, 7, 1, 7)],
+                              "order_number string, product_key long, customer_key long, order_date date, sales_amount int, "
+                              "quantity int, price int"))
+    found = pipeline.described_sales(star)
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", day, 5, 1, 5, "P-1", "Bikes", 10, "Italy"), ("b", day, 6, 1, 6, None, None, 10, "Italy"),
+        ("c", None, 7, 1, 7, "P-2", None, None, None)]
+    assert _final_plan(found).count("SortMergeJoin") == 1
+
+
 def test_dimensions_never_pass_through_one_partition(spark, small_dir):
     s = silver.silver_from_source(spark, small_dir)
     for rows in (gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
