@@ -132,7 +132,8 @@ def fact_sales_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame
     A version matches when its shortened key equals the sale's product key
     (ignoring case and trailing spaces), it started on or before the order date
     and has not ended before it.  NULL dates never match; a sale without a match
-    is kept once with NULL version columns.
+    is kept once with NULL version columns.  A task holds its versions in memory and
+    passes the sales by them unsorted, however many of them one product has.
     """
     versions = products.select(
         match_key("prd_key").alias("_vkey"), "prd_id", "cat_id", "prd_cost",
@@ -142,7 +143,7 @@ def fact_sales_point_in_time(sales: DataFrame, products: DataFrame) -> DataFrame
     cond = ((F.col("_skey") == F.col("_vkey"))
             & (F.col("_vstart") <= F.col("sls_order_dt"))
             & (F.col("_vend").isNull() | (F.col("_vend") >= F.col("sls_order_dt"))))
-    return s.join(versions, cond, "left").select(
+    return s.join(versions.hint("shuffle_hash"), cond, "left").select(
         "sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_sales", "prd_id", "cat_id", "prd_cost")
 
 

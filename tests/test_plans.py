@@ -74,6 +74,11 @@ def test_described_sales_are_shuffled_for_customers_only(spark, large_tables):
     assert _final_plan(found).count("SortMergeJoin") == 1
 
 
+def test_sales_are_matched_with_versions_unsorted(spark, small_dir, large_tables):
+    plan = _final_plan(gold.fact_sales_point_in_time_job(spark, small_dir))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_dimensions_never_pass_through_one_partition(spark, small_dir):
     s = silver.silver_from_source(spark, small_dir)
     for rows in (gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
