@@ -7,12 +7,13 @@ from collections import defaultdict
 import corpus_pipeline
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.llm import (decontamination, html_text, jaccard_join, line_dedup, mixing, passages, quality_rules,
                            sharding, token_counts, token_store)
-from ridgeline.llm.tokenizing import default_tokenizer
+from ridgeline.llm.tokenizing import PieceEncoder, default_tokenizer, tokenizer_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -164,6 +165,30 @@ def test_token_counts(docs, pairs, empty):
     assert token_counts.count_tokens(empty, default_tokenizer()).count() == 0
 
 
+def test_pieces_encode_like_whole_texts():
+    # Made-up texts of characters that the split pattern treats in different ways.
+    rng = random.Random(5)
+    parts = [" ", " ", " ", "\n", "\n\n", "\t", "\r\n", "\0", "\xa0", "\u3000", "\x1c", "\x85", "a", "The", "'s", "'", "\u2019", "é",
+             "e\u0301", "ß", "ру", "中文", "🙂", "12", "٣", "²", "ª", "×", "_", "--", ",", ".", "!", "<|endoftext|>", "<|", "~", "Ġ", "Ā"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(5_000)] + ["", " ", "  "]
+    encoder = PieceEncoder(tokenizer_text(default_tokenizer()))
+    expected = [np.array(e.ids, "<u4").tobytes() for e in _tokenizer().encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array(texts)) == expected
+    assert encoder.encode(pa.array(texts, pa.large_string()).slice(9, 50)) == expected[9:59]
+
+
+def test_known_words_are_not_merged_again(monkeypatch):
+    encoder, merged = PieceEncoder(tokenizer_text(default_tokenizer())), []
+    merge, whole = encoder._merge_words, encoder._whole
+    monkeypatch.setattr(encoder, "_merge_words", lambda words: merged.extend(words) or merge(words))
+    monkeypatch.setattr(encoder, "_whole", lambda texts: merged.extend(texts) or whole(texts))
+    encoder.encode(pa.array(["x éblorv Quandrel\nQuandrel, (x) 7."]))  # made-up words
+    merged.clear()
+    text = "x Quandrel.\nQuandrel éblorv, éblorv."
+    assert encoder.encode(pa.array([text])) == whole([text])
+    assert merged == []
+
+
 def test_token_store_round_trip(spark, docs, pairs, empty, scratch_dir):
     tokenizer, at = _tokenizer(), 0
     token_store.write_token_store(docs, f"{scratch_dir}/store", default_tokenizer())
